@@ -60,13 +60,15 @@ TRADE_COLUMNS = [
 def opening_prices(quotes: DataFrame) -> DataFrame:
     """First quoted mid per trade_date and symbol, with the time it was quoted.
 
-    Null mids are skipped; NaN is a value. Pre-open prints count. Aggregates map-side,
-    so a hot symbol costs one partial row per task before the shuffle.
+    Null mids are skipped; NaN is a value. Pre-open prints count. When prints at the
+    opening time disagree, the smallest mid is taken (NaN ranks above numbers), so
+    reruns always pick the same one. Aggregates map-side, so a hot symbol costs one
+    partial row per task before the shuffle.
     """
     return (
         quotes.filter(F.col("mid").isNotNull())
         .groupBy(*PRICE_KEY)
-        .agg(F.min_by("mid", "ts").alias("mid"), F.min("ts").alias("opened_at"))
+        .agg(F.min_by("mid", F.struct("ts", "mid")).alias("mid"), F.min("ts").alias("opened_at"))
     )
 
 

@@ -1,19 +1,18 @@
-"""Reference SQL for the jobs whose result SQL can state, for DuckDB over the input
-tables registered as views under their names. Tests compare each job with it."""
+"""Reference SQL by job name, for DuckDB over the input tables registered as views
+under their names."""
 
 from __future__ import annotations
 
-from importlib import resources
+from postrade.plans import reference_sql
 
 
-def sql(name: str) -> str:
-    return resources.files("postrade.plans").joinpath(f"sql/{name}.sql").read_text()
+def all_sql() -> dict[str, str]:
+    return {
+        name.lower(): value
+        for name, value in vars(reference_sql).items()
+        if name.isupper() and not name.startswith("_") and isinstance(value, str)
+    }
 
 
-def all_sql() -> dict[str, str]:
-    folder = resources.files("postrade.plans").joinpath("sql")
-    out = {}
-    for entry in sorted(folder.iterdir(), key=lambda e: e.name):
-        if entry.name.endswith(".sql") and not entry.name.startswith("_"):
-            out[entry.name[: -len(".sql")]] = entry.read_text()
-    return out
+def sql(name: str) -> str:
+    return all_sql()[name]

@@ -210,7 +210,8 @@ def pnl_as_of(spark, root):
     quotes = src.quote_ticks(spark, root).filter(
         F.col("mid").isNotNull() & (F.col("ts") <= F.lit(AS_OF_CUTOFF))
     )
-    latest = quotes.groupBy("trade_date", "symbol").agg(F.max_by("mid", "ts").alias("mid"))
+    # Latest quote at or before the cutoff; prints tied at that ts resolve to the largest mid.
+    latest = quotes.groupBy("trade_date", "symbol").agg(F.max_by("mid", F.struct("ts", "mid")).alias("mid"))
     return valuation.pnl_snapshot(trades, ledger.daily_positions(trades), latest)
 
 
