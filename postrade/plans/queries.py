@@ -28,6 +28,7 @@ from postrade.operators import (
     valuation,
 )
 from postrade.plans import settle
+from postrade.streaming import jobs as streams
 from postrade.session import fresh_folder
 from postrade.sources import published, sinks
 from postrade.sources import tables as src
@@ -430,3 +431,35 @@ def compare_runs(spark, root):
     for out in (a, b):
         settle.settle_days(spark, src.order_flow(spark, root), src.quote_ticks(spark, root), out, seed=SEED)
     return digest.compare_runs(spark, a, b)
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _stream_folders(spark, label):
+    base = fresh_folder(spark, label)
+    return f"{base}/out", f"{base}/checkpoint", base
+
+
+def stream_fills(spark, root):
+    out, ck, _ = _stream_folders(spark, "stream_fills")
+    orders = streams.read_stream(spark, f"{root}/order_flow.parquet", schemas.ORDER_FLOW)
+    return streams.run_stream_fills(spark, orders, _prices(spark, root), out, ck, seed=SEED)
+
+
+def stream_order_status(spark, root):
+    out, ck, _ = _stream_folders(spark, "stream_order_status")
+    orders = streams.read_stream(spark, f"{root}/order_flow.parquet", schemas.ORDER_FLOW)
+    return streams.run_stream_order_status(spark, orders, _prices(spark, root), out, ck)
+
+
+def stream_positions(spark, root):
+    out, ck, _ = _stream_folders(spark, "stream_positions")
+    execs = streams.read_stream(spark, f"{root}/executions.parquet", schemas.EXECUTIONS)
+    return streams.run_stream_positions(spark, execs, out, ck)
+
+
+def stream_pnl(spark, root):
+    out, ck, base = _stream_folders(spark, "stream_pnl")
+    execs = streams.read_stream(spark, f"{root}/executions.parquet", schemas.EXECUTIONS)
+    return streams.run_stream_pnl(spark, execs, src.eod_marks_once(spark, root), out, f"{base}/snapshot", ck)

@@ -531,3 +531,18 @@ SELECT ticket_id, trade_date, seq, {_uuid(42, 'blotter', 'trade_date', 'seq')} A
        symbol, side, order_type, qty, limit_px, CAST(NULL AS DOUBLE) AS slippage, ts_created
 FROM r
 """
+
+STREAM_FILLS = _ENGINE_TRADES
+
+STREAM_ORDER_STATUS = ORDER_STATUS_COUNTS
+
+STREAM_PNL = PNL_SNAPSHOT
+
+STREAM_POSITIONS = f"""
+SELECT p.trade_date, p.desk_id, p.symbol, p.shares, p.cost_basis, p.realised_pnl, k.last_seq, k.skipped
+FROM ({DAILY_POSITIONS}) p
+JOIN (SELECT trade_date, coalesce(desk_id, 'US_AGENCY') AS desk_id, symbol, max(seq) AS last_seq,
+             count(*) - count(DISTINCT seq) AS skipped
+      FROM executions GROUP BY ALL) k
+  ON k.trade_date = p.trade_date AND k.desk_id = p.desk_id AND k.symbol = p.symbol
+"""
