@@ -91,9 +91,15 @@ def write_table(
 ) -> None:
     """Replace the given dates' partitions of ``table`` with ``df``'s rows.
 
-    Dynamic partition overwrite replaces the partitions that receive rows; a date
-    that now has none has its old partition replaced by an empty one.
+    Existing partitions of those dates are first replaced by empty ones (so a date
+    that now has no rows ends up empty), then one dynamic-overwrite write replaces
+    the partitions that receive rows. Other dates are never touched.
     """
+    fields = schemas.without(df.schema, "trade_date")
+    for d in dates:
+        path = partition_path(root, table, d)
+        if fs.exists(spark, path):
+            _empty(spark, fields).write.mode("overwrite").parquet(path)
     wanted = df.filter(F.col("trade_date").isin(*dates)) if dates else df.limit(0)
     (
         wanted.write.mode("overwrite")
@@ -101,19 +107,6 @@ def write_table(
         .partitionBy("trade_date")
         .parquet(f"{root}/{table}")
     )
-    present = {
-        r["trade_date"]
-        for r in spark.read.schema(df.schema).parquet(f"{root}/{table}")
-        .filter(F.col("trade_date").isin(*dates))
-        .select("trade_date")
-        .distinct()
-        .collect()
-    } if dates else set()
-    fields = schemas.without(df.schema, "trade_date")
-    for d in dates:
-        path = partition_path(root, table, d)
-        if d not in present and fs.exists(spark, path):
-            _empty(spark, fields).write.mode("overwrite").parquet(path)
 
 
 def table_counts(spark: SparkSession, root: str, tables: list[str], dates: list[dt.date]) -> DataFrame:
