@@ -37,6 +37,9 @@ from postrade.functions.money import exact_sum
 from postrade.operators.joins import sized_lookup
 
 POS_KEY = ["trade_date", "desk_id", "symbol"]
+# Trade columns the fold reads, and with the fee, what cash needs.
+LEDGER_COLUMNS = ["trade_date", "seq", "desk_id", "symbol", "side", "qty_exec", "px_exec"]
+CASH_COLUMNS = LEDGER_COLUMNS + ["fee"]
 DESK_KEY = ["trade_date", "desk_id"]
 
 # Trades per fold group. One group's trades are held in memory by one task.

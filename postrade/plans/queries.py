@@ -54,7 +54,7 @@ def _engine_trades(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _exec_positions(spark: SparkSession, root: str) -> DataFrame:
-    return ledger.daily_positions(src.executions_once(spark, root))
+    return ledger.daily_positions(src.executions_once(spark, root, ledger.LEDGER_COLUMNS))
 
 
 def _settle_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -132,7 +132,7 @@ def daily_positions(spark, root):
 
 
 def net_shares(spark, root):
-    return ledger.net_shares(src.executions_once(spark, root))
+    return ledger.net_shares(src.executions_once(spark, root, ["desk_id", "symbol", "side", "qty_exec"]))
 
 
 def cost_basis(spark, root):
@@ -156,7 +156,7 @@ def trade_cash_flow(spark, root):
 
 
 def desk_cash(spark, root):
-    return ledger.desk_cash(src.executions_once(spark, root))
+    return ledger.desk_cash(src.executions_once(spark, root, ledger.CASH_COLUMNS + ["trade_id"]))
 
 
 def running_cash(spark, root):
@@ -195,7 +195,7 @@ def gross_exposure(spark, root):
 
 
 def pnl_snapshot(spark, root):
-    trades = src.executions_once(spark, root)
+    trades = src.executions_once(spark, root, ledger.CASH_COLUMNS + ["trade_id"])
     return valuation.pnl_snapshot(trades, ledger.daily_positions(trades), src.eod_marks_once(spark, root))
 
 
@@ -217,7 +217,7 @@ def pnl_as_of(spark, root):
 
 
 def pnl_identity_check(spark, root):
-    trades = src.executions_once(spark, root)
+    trades = src.executions_once(spark, root, ledger.CASH_COLUMNS + ["trade_id"])
     snap = valuation.pnl_snapshot(trades, ledger.daily_positions(trades), src.eod_marks_once(spark, root))
     history = ledger.position_history(trades, include_trade=True)
     closes = history.filter(
@@ -246,15 +246,17 @@ def day_summary(spark, root):
 
 
 def desk_activity(spark, root):
-    return activity.desk_activity(src.executions_once(spark, root))
+    return activity.desk_activity(src.executions_once(spark, root, ["desk_id", "side", "qty_exec", "px_exec", "fee"]))
 
 
 def symbol_turnover(spark, root):
-    return activity.symbol_turnover(src.executions_once(spark, root))
+    return activity.symbol_turnover(src.executions_once(spark, root, ["symbol", "qty_exec", "px_exec"]))
 
 
 def client_commissions(spark, root):
-    return activity.client_commissions(src.executions_once(spark, root), src.order_flow(spark, root))
+    return activity.client_commissions(
+        src.executions_once(spark, root, ["order_id", "qty_exec", "fee"]), src.order_flow(spark, root)
+    )
 
 
 def order_resends(spark, root):
@@ -262,7 +264,7 @@ def order_resends(spark, root):
 
 
 def order_time_check(spark, root):
-    return activity.order_time_check(src.orders_once(spark, root))
+    return activity.order_time_check(src.orders_once(spark, root, ["order_id", "ts_created"]))
 
 
 def approx_distinct_clients(spark, root):
@@ -270,15 +272,19 @@ def approx_distinct_clients(spark, root):
 
 
 def order_size_quantiles(spark, root):
-    return activity.order_size_quantiles(src.orders_once(spark, root))
+    return activity.order_size_quantiles(src.orders_once(spark, root, ["desk_id", "qty"]))
 
 
 def execution_slippage(spark, root):
-    return activity.execution_slippage(src.executions_once(spark, root), _prices(spark, root))
+    return activity.execution_slippage(
+        src.executions_once(spark, root, ["symbol", "side", "px_exec"]), _prices(spark, root)
+    )
 
 
 def reconcile_executions(spark, root):
-    return activity.reconcile_executions(_engine_trades(spark, root), src.executions_once(spark, root))
+    return activity.reconcile_executions(
+        _engine_trades(spark, root), src.executions_once(spark, root, ["order_id", "qty_exec"])
+    )
 
 
 # ---------------------------------------------------------------- clients
@@ -293,11 +299,13 @@ def attach_segments(spark, root):
 
 
 def client_activity(spark, root):
-    return clients.client_activity(src.orders_once(spark, root), _attached(spark, root))
+    return clients.client_activity(src.orders_once(spark, root, ["client_id"]), _attached(spark, root))
 
 
 def calibrate_segments(spark, root):
-    return clients.calibrate_segments(src.orders_once(spark, root), src.accounts_once(spark, root))
+    return clients.calibrate_segments(
+        src.orders_once(spark, root, ["client_id", "qty"]), src.accounts_once(spark, root)
+    )
 
 
 def fill_rate_by_segment(spark, root):

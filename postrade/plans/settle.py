@@ -107,7 +107,14 @@ def publish_settlement(
     sinks.begin_publish(spark, root, dates, sinks.TABLE_ORDER, overwrite)
     if not dates:
         return
-    orders = orders.filter(F.col("trade_date").isin(*dates)).dropDuplicates(ORDER_KEY)
+    # Range partitioning on the order key serves both the resend removal (copies of
+    # a key are identical rows) and the date-partitioned write, so the orders cross
+    # the network once.
+    orders = (
+        orders.filter(F.col("trade_date").isin(*dates))
+        .repartitionByRange(*ORDER_KEY)
+        .distinct()
+    )
     sinks.write_table(spark, orders.select(*schemas.ORDERS.fieldNames()), root, "orders", dates)
     written_orders = _read(spark, root, "orders", dates)
 
@@ -119,11 +126,11 @@ def publish_settlement(
     written_trades = _read(spark, root, "trades", dates)
 
     positions = ledger.daily_positions(written_trades)
-    sinks.write_table(spark, positions, root, "positions", dates)
+    sinks.write_table(spark, positions, root, "positions", dates, cluster_by=["desk_id", "symbol"])
     written_positions = _read(spark, root, "positions", dates)
 
     pnl = settled_pnl(written_trades, written_positions, prices, desk_spine(written_orders))
-    sinks.write_table(spark, pnl.select(*schemas.PNL.fieldNames()), root, "pnl", dates)
+    sinks.write_table(spark, pnl.select(*schemas.PNL.fieldNames()), root, "pnl", dates, cluster_by=["desk_id"])
     sinks.finish_publish(spark, root, dates, seed, engine_version)
 
 

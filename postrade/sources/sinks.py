@@ -87,13 +87,23 @@ def begin_publish(
 
 
 def write_table(
-    spark: SparkSession, df: DataFrame, root: str, table: str, dates: list[dt.date]
+    spark: SparkSession,
+    df: DataFrame,
+    root: str,
+    table: str,
+    dates: list[dt.date],
+    cluster_by: list[str] | None = None,
 ) -> None:
     """Replace the given dates' partitions of ``table`` with ``df``'s rows.
 
     Existing partitions of those dates are first replaced by empty ones (so a date
     that now has no rows ends up empty), then one dynamic-overwrite write replaces
     the partitions that receive rows. Other dates are never touched.
+
+    With ``cluster_by``, rows are range-partitioned on (trade_date, *cluster_by)
+    first, so each task writes a contiguous slice of one or two dates: about one
+    file per task instead of one per task and date, and a large date still spreads
+    over many tasks.
     """
     fields = schemas.without(df.schema, "trade_date")
     for d in dates:
@@ -101,6 +111,8 @@ def write_table(
         if fs.exists(spark, path):
             _empty(spark, fields).write.mode("overwrite").parquet(path)
     wanted = df.filter(F.col("trade_date").isin(*dates)) if dates else df.limit(0)
+    if cluster_by is not None:
+        wanted = wanted.repartitionByRange("trade_date", *cluster_by)
     (
         wanted.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -154,6 +166,7 @@ def finish_publish(
     if dates:
         (
             day_manifest(counts, seed, engine_version)
+            .coalesce(1)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("trade_date")

@@ -1,8 +1,11 @@
 """Readers for the raw input tables.
 
 Each reader applies the declared schema, so Parquet column pruning and filter
-pushdown reach the scan. The ``*_once`` readers drop resent copies: rows sharing a
-key are identical in these feeds, so keeping one row per key is exact.
+pushdown reach the scan. The ``*_once`` readers drop resent copies. Rows sharing a
+key are identical in these feeds, so one row per distinct row is one row per key;
+a whole-row ``distinct`` runs as a hash aggregate with map-side combining, where a
+key-only de-duplication would sort every partition to keep the first row. Passing
+``columns`` de-duplicates only the key and those columns, so the scan reads no more.
 """
 
 from __future__ import annotations
@@ -25,18 +28,24 @@ def order_flow(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "order_flow")
 
 
-def orders_once(spark: SparkSession, root: str) -> DataFrame:
+def _once(df: DataFrame, columns: list[str] | None) -> DataFrame:
+    if columns is not None:
+        df = df.select(*dict.fromkeys(ORDER_KEY + list(columns)))
+    return df.distinct()
+
+
+def orders_once(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
     """Orders with resent rows (same trade_date and seq) counted once."""
-    return order_flow(spark, root).dropDuplicates(ORDER_KEY)
+    return _once(order_flow(spark, root), columns)
 
 
 def executions(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "executions")
 
 
-def executions_once(spark: SparkSession, root: str) -> DataFrame:
+def executions_once(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
     """Executions with repeated rows (same trade_date and seq) counted once."""
-    return executions(spark, root).dropDuplicates(ORDER_KEY)
+    return _once(executions(spark, root), columns)
 
 
 def quote_ticks(spark: SparkSession, root: str) -> DataFrame:
@@ -45,12 +54,12 @@ def quote_ticks(spark: SparkSession, root: str) -> DataFrame:
 
 def eod_marks_once(spark: SparkSession, root: str) -> DataFrame:
     """Closing marks, one row per trade_date and symbol."""
-    return read_table(spark, root, "eod_marks").dropDuplicates(MARK_KEY)
+    return read_table(spark, root, "eod_marks").distinct()
 
 
 def accounts_once(spark: SparkSession, root: str) -> DataFrame:
     """Accounts, one row per client_id."""
-    return read_table(spark, root, "accounts").dropDuplicates(["client_id"])
+    return read_table(spark, root, "accounts").distinct()
 
 
 def segment_params(spark: SparkSession, root: str) -> DataFrame:

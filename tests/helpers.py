@@ -42,9 +42,21 @@ def close(a, b, rel: float = 1e-9) -> bool:
     return a == b
 
 
+def _nulls_for_missing_ints(a: pd.DataFrame, b: pd.DataFrame, cols: list[str]) -> None:
+    """An integer column holding nulls arrives as floats with NaN on one side only."""
+    for c in cols:
+        fa, fb = pd.api.types.is_float_dtype(a[c]), pd.api.types.is_float_dtype(b[c])
+        if fa and not fb:
+            a[c] = a[c].astype(object).where(a[c].notna(), None)
+        elif fb and not fa:
+            b[c] = b[c].astype(object).where(b[c].notna(), None)
+
+
 def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, cols: list[str], rel: float = 1e-9) -> None:
     """Equal as multisets of rows, doubles to a relative tolerance."""
     assert len(actual) == len(expected), f"row counts {len(actual)} != {len(expected)}"
+    actual, expected = actual.copy(), expected.copy()
+    _nulls_for_missing_ints(actual, expected, cols)
     def key(r):
         out = []
         for v in r:
