@@ -499,11 +499,13 @@ FROM f LEFT JOIN u USING (trade_date, symbol) GROUP BY ALL
 """
 
 QUOTE_QUALITY = f"""
-WITH r AS (SELECT trade_date, symbol, ts, mid, log_return, count(*) AS c FROM quote_ticks GROUP BY ALL),
+WITH r AS (SELECT trade_date, symbol, ts, mid, log_return, count(*) AS c,
+                  count(*) FILTER (WHERE isnan(mid)) AS nans
+           FROM quote_ticks GROUP BY trade_date, symbol, ts, mid, log_return),
 t AS (SELECT trade_date, symbol, ts, sum(c) AS rows, count(*) AS distinct_rows,
              count(DISTINCT mid) AS mids,
              sum(CASE WHEN mid IS NULL THEN c ELSE 0 END) AS null_mids,
-             sum(CASE WHEN isnan(mid) THEN c ELSE 0 END) AS nan_mids
+             sum(nans) AS nan_mids
       FROM r GROUP BY ALL)
 SELECT trade_date, symbol, sum(rows) AS rows, sum(rows) - sum(distinct_rows) AS exact_repeats,
        count(*) FILTER (WHERE mids >= 2) AS conflicting_ts, sum(null_mids) AS null_mids, sum(nan_mids) AS nan_mids,

@@ -52,8 +52,17 @@ def _nulls_for_missing_ints(a: pd.DataFrame, b: pd.DataFrame, cols: list[str]) -
             b[c] = b[c].astype(object).where(b[c].notna(), None)
 
 
-def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, cols: list[str], rel: float = 1e-9) -> None:
-    """Equal as multisets of rows, doubles to a relative tolerance."""
+def assert_same_rows(
+    actual: pd.DataFrame,
+    expected: pd.DataFrame,
+    cols: list[str],
+    rel: float = 1e-9,
+    atol: dict[str, float] | None = None,
+) -> None:
+    """Equal as multisets of rows, doubles to a relative tolerance.
+
+    ``atol`` gives an absolute tolerance for columns that are differences of large terms
+    (residuals), whose rounding scales with the terms rather than with the result."""
     assert len(actual) == len(expected), f"row counts {len(actual)} != {len(expected)}"
     actual, expected = actual.copy(), expected.copy()
     _nulls_for_missing_ints(actual, expected, cols)
@@ -70,5 +79,10 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, cols: list[st
 
     a = sorted(rows_of(actual, cols), key=key)
     e = sorted(rows_of(expected, cols), key=key)
+    atol = atol or {}
     for ra, re_ in zip(a, e):
-        assert all(close(x, y, rel) for x, y in zip(ra, re_)), f"{ra} != {re_}"
+        for c, x, y in zip(cols, ra, re_):
+            if c in atol and x is not None and y is not None:
+                assert abs(float(x) - float(y)) <= atol[c], f"{c}: {ra} != {re_}"
+            else:
+                assert close(x, y, rel), f"{ra} != {re_}"
