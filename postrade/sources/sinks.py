@@ -123,7 +123,7 @@ def write_table(
 
 def table_counts(spark: SparkSession, root: str, tables: list[str], dates: list[dt.date]) -> DataFrame:
     """(trade_date, table_name, rows) for the given dates, read from what was written."""
-    parts = []
+    parts: list[DataFrame] = []
     for table in tables:
         path = f"{root}/{table}"
         if not fs.exists(spark, path):
@@ -136,7 +136,12 @@ def table_counts(spark: SparkSession, root: str, tables: list[str], dates: list[
             .agg(F.count(F.lit(1)).alias("rows"))
             .withColumn("table_name", F.lit(table))
         )
-    counted = {(r["trade_date"], r["table_name"]): r["rows"] for p in parts for r in p.collect()}
+    # One job for all tables: the per-date counts are a calendar's worth of rows.
+    union = None
+    for p in parts:
+        union = p if union is None else union.unionByName(p)
+    collected = union.collect() if union is not None else []
+    counted = {(r["trade_date"], r["table_name"]): r["rows"] for r in collected}
     rows = [(d, t, int(counted.get((d, t), 0))) for d in dates for t in tables]
     return spark.createDataFrame(rows, "trade_date date, table_name string, rows bigint")
 
