@@ -194,9 +194,19 @@ def fold_positions(
     """
     chunked, split = _assign_chunks(booked(trades), chunk_rows, max_hot_keys)
     entry = _chunk_entry_shares(chunked, split)
-    chunks = _fold_chunks(chunked, entry).select(
-        *POS_KEY, F.struct(F.col("chunk").alias("chunk"), "st.*").alias("ch")
-    )
+    folded = _fold_chunks(chunked, entry)
+    if not split:
+        # Every key folded in one piece: the chunk state is the final state, and no
+        # second shuffle is needed to compose chunks.
+        return folded.select(
+            *POS_KEY,
+            F.col("st.s").alias("shares"),
+            fo.no_negative_zero(F.col("st.b")).alias("cost_basis"),
+            fo.no_negative_zero(F.col("st.r")).alias("realised_pnl"),
+            F.col("st.n").alias("trades"),
+            F.col("st.last").alias("last_seq"),
+        )
+    chunks = folded.select(*POS_KEY, F.struct(F.col("chunk").alias("chunk"), "st.*").alias("ch"))
     zero = F.struct(
         F.lit(0).cast("bigint").alias("s"),
         F.lit(0.0).alias("b"),
