@@ -16,15 +16,34 @@ from pyspark.sql import functions as F
 _SCALE = 1_000_000_000
 
 
-def exact_sum(c: Column) -> Column:
+def money_parts(c: Column) -> tuple[Column, Column, Column]:
+    """A term split for exact summing: (whole units, billionths, non-finite value).
+
+    The first two are ``decimal(38,0)`` and null for NaN or infinite terms; the third
+    is the term itself when it is NaN or infinite, else null.
+    """
     finite = ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
     whole = F.when(finite, c).cast("decimal(38,0)")
     frac = F.round((F.when(finite, c) - whole.cast("double")) * F.lit(float(_SCALE))).cast(
         "decimal(38,0)"
     )
-    units = F.sum(whole).cast("double") + F.sum(frac).cast("double") / F.lit(float(_SCALE))
-    odd = F.sum(F.when(~finite, c))
-    return F.coalesce(odd, units) + F.lit(0.0)
+    return whole, frac, F.when(~finite, c)
+
+
+def from_parts(units: Column, billionths: Column, odd: Column) -> Column:
+    """The double total from summed parts: the plain sum of non-finite terms if any."""
+    exact = units.cast("double") + billionths.cast("double") / F.lit(float(_SCALE))
+    return F.coalesce(odd, exact) + F.lit(0.0)
+
+
+def exact_sum(c: Column) -> Column:
+    whole, frac, odd = money_parts(c)
+    return from_parts(F.sum(whole), F.sum(frac), F.sum(odd))
+
+
+def sum_of_parts(units: str, billionths: str, odd: str) -> Column:
+    """``exact_sum`` of terms that were already summed into parts per group."""
+    return from_parts(F.sum(units), F.sum(billionths), F.sum(odd))
 
 
 def exact_running_sum(c: Column, window) -> Column:

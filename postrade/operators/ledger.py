@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postrade.functions import orders as fo
-from postrade.functions.money import exact_sum
+from postrade.functions.money import exact_sum, money_parts
 from postrade.operators.joins import sized_lookup
 
 POS_KEY = ["trade_date", "desk_id", "symbol"]
@@ -49,7 +49,16 @@ DEFAULT_MAX_HOT_KEYS = 100_000
 
 
 def booked(trades: DataFrame) -> DataFrame:
-    """Trades reduced to what the ledger reads, with the desk defaulted."""
+    """Trades reduced to what the ledger reads, with the desk defaulted.
+
+    When the trades carry a fee, each trade's cash flow comes along split into exact
+    parts (whole units, billionths, non-finite value), so that the fold can sum cash
+    per position exactly while applying each seq once.
+    """
+    cash = []
+    if "fee" in trades.columns:
+        units, billionths, odd = money_parts(fo.cash_flow())
+        cash = [units.alias("cu"), billionths.alias("cn"), odd.alias("co")]
     return trades.select(
         "trade_date",
         "seq",
@@ -58,9 +67,18 @@ def booked(trades: DataFrame) -> DataFrame:
         fo.is_buy("side").alias("is_buy"),
         F.col("qty_exec").alias("q"),
         F.col("px_exec").alias("p"),
+        *cash,
     )
 
 
+def _carries_cash(book: DataFrame) -> bool:
+    return "cu" in book.columns
+
+
+def _zero_units() -> Column:
+    return F.lit(0).cast("decimal(38,0)")
+
+
 def _assign_chunks(book: DataFrame, chunk_rows: int | None, max_hot_keys: int):
     """Adds ``chunk``: 0 for ordinary keys, a seq-range index for hot keys.
 
@@ -122,11 +140,21 @@ def _chunk_entry_shares(chunked: DataFrame, split: bool) -> DataFrame | None:
     )
 
 
-def _fold_step(acc: Column, x: Column) -> Column:
+def _cash_step(acc: Column, x: Column) -> list[Column]:
+    """Cash parts after adding one trade's flow (see ``booked``)."""
+    return [
+        (acc["cu"] + F.coalesce(x["cu"], _zero_units())).cast("decimal(38,0)").alias("cu"),
+        (acc["cn"] + F.coalesce(x["cn"], _zero_units())).cast("decimal(38,0)").alias("cn"),
+        F.when(x["co"].isNull(), acc["co"]).otherwise(F.coalesce(acc["co"], F.lit(0.0)) + x["co"]).alias("co"),
+    ]
+
+
+def _fold_step(acc: Column, x: Column, with_cash: bool = False) -> Column:
     s, b, r, a, c = acc["s"], acc["b"], acc["r"], acc["a"], acc["c"]
     q, p = x["q"], x["p"]
     s_buy = s + q
     s_sell = s - q
+    cash = _cash_step(acc, x) if with_cash else []
     buy = F.struct(
         s_buy.alias("s"),
         F.when(s_buy == 0, b).otherwise((b * s + p * q) / s_buy).alias("b"),
@@ -135,6 +163,7 @@ def _fold_step(acc: Column, x: Column) -> Column:
         c.alias("c"),
         x["seq"].alias("last"),
         (acc["n"] + 1).alias("n"),
+        *cash,
     )
     sell = F.struct(
         s_sell.alias("s"),
@@ -144,6 +173,7 @@ def _fold_step(acc: Column, x: Column) -> Column:
         (c - a * q).alias("c"),
         x["seq"].alias("last"),
         (acc["n"] + 1).alias("n"),
+        *cash,
     )
     step = F.when(x["is_buy"], buy).otherwise(sell)
     # Repeated rows share seq and sort next to each other: apply each seq once.
@@ -157,7 +187,14 @@ def _fold_chunks(chunked: DataFrame, entry: DataFrame | None) -> DataFrame:
         s_in = F.coalesce(F.first("s_in"), F.lit(0).cast("bigint"))
     else:
         s_in = F.lit(0).cast("bigint")
-    trades = F.array_sort(F.collect_list(F.struct("seq", "is_buy", "q", "p")))
+    with_cash = _carries_cash(chunked)
+    fields = ["seq", "is_buy", "q", "p"] + (["cu", "cn", "co"] if with_cash else [])
+    trades = F.array_sort(F.collect_list(F.struct(*fields)))
+    cash = (
+        [_zero_units().alias("cu"), _zero_units().alias("cn"), F.lit(None).cast("double").alias("co")]
+        if with_cash
+        else []
+    )
     zero = F.struct(
         s_in.alias("s"),
         F.lit(0.0).alias("b"),
@@ -166,11 +203,15 @@ def _fold_chunks(chunked: DataFrame, entry: DataFrame | None) -> DataFrame:
         F.lit(0.0).alias("c"),
         F.lit(None).cast("bigint").alias("last"),
         F.lit(0).cast("bigint").alias("n"),
+        *cash,
     )
-    return chunked.groupBy(*POS_KEY, "chunk").agg(F.aggregate(trades, zero, _fold_step).alias("st"))
+    def step(acc: Column, x: Column) -> Column:
+        return _fold_step(acc, x, with_cash)
+
+    return chunked.groupBy(*POS_KEY, "chunk").agg(F.aggregate(trades, zero, step).alias("st"))
 
 
-def _compose(acc: Column, x: Column) -> Column:
+def _compose(acc: Column, x: Column, with_cash: bool = False) -> Column:
     b_in, r_in = acc["b"], acc["r"]
     exact = b_in == F.lit(0.0)
     return F.struct(
@@ -179,9 +220,27 @@ def _compose(acc: Column, x: Column) -> Column:
         F.when(exact, r_in + x["r"]).otherwise(r_in + x["r"] + x["c"] * b_in).alias("r"),
         (acc["n"] + x["n"]).alias("n"),
         F.greatest(acc["last"], x["last"]).alias("last"),
+        *(_cash_step(acc, x) if with_cash else []),
     )
 
 
+def _outputs(state: str, with_cash: bool) -> list[Column]:
+    cols = [
+        F.col(f"{state}.s").alias("shares"),
+        fo.no_negative_zero(F.col(f"{state}.b")).alias("cost_basis"),
+        fo.no_negative_zero(F.col(f"{state}.r")).alias("realised_pnl"),
+        F.col(f"{state}.n").alias("trades"),
+        F.col(f"{state}.last").alias("last_seq"),
+    ]
+    if with_cash:
+        cols += [
+            F.col(f"{state}.cu").alias("cash_units"),
+            F.col(f"{state}.cn").alias("cash_billionths"),
+            F.col(f"{state}.co").alias("cash_odd"),
+        ]
+    return cols
+
+
 def fold_positions(
     trades: DataFrame,
     chunk_rows: int | None = DEFAULT_CHUNK_ROWS,
@@ -190,50 +249,63 @@ def fold_positions(
     """Final ledger state per position key, with trade count and last seq applied.
 
     ``trades`` needs trade_date, seq, desk_id, symbol, side, qty_exec, px_exec; rows
-    sharing trade_date and seq are applied once.
+    sharing trade_date and seq are copies and are applied once, so the input need not
+    be de-duplicated first. With a ``fee`` column the result also carries the
+    position's cash in exact parts (``cash_units``, ``cash_billionths``,
+    ``cash_odd``), summed over its distinct trades.
     """
-    chunked, split = _assign_chunks(booked(trades), chunk_rows, max_hot_keys)
+    book = booked(trades)
+    with_cash = _carries_cash(book)
+    chunked, split = _assign_chunks(book, chunk_rows, max_hot_keys)
     entry = _chunk_entry_shares(chunked, split)
     folded = _fold_chunks(chunked, entry)
     if not split:
         # Every key folded in one piece: the chunk state is the final state, and no
         # second shuffle is needed to compose chunks.
-        return folded.select(
-            *POS_KEY,
-            F.col("st.s").alias("shares"),
-            fo.no_negative_zero(F.col("st.b")).alias("cost_basis"),
-            fo.no_negative_zero(F.col("st.r")).alias("realised_pnl"),
-            F.col("st.n").alias("trades"),
-            F.col("st.last").alias("last_seq"),
-        )
+        return folded.select(*POS_KEY, *_outputs("st", with_cash))
     chunks = folded.select(*POS_KEY, F.struct(F.col("chunk").alias("chunk"), "st.*").alias("ch"))
+    cash = (
+        [_zero_units().alias("cu"), _zero_units().alias("cn"), F.lit(None).cast("double").alias("co")]
+        if with_cash
+        else []
+    )
     zero = F.struct(
         F.lit(0).cast("bigint").alias("s"),
         F.lit(0.0).alias("b"),
         F.lit(0.0).alias("r"),
         F.lit(0).cast("bigint").alias("n"),
         F.lit(None).cast("bigint").alias("last"),
+        *cash,
     )
+
+    def compose(acc: Column, x: Column) -> Column:
+        return _compose(acc, x, with_cash)
+
     final = chunks.groupBy(*POS_KEY).agg(
-        F.aggregate(F.array_sort(F.collect_list("ch")), zero, _compose).alias("f")
-    )
-    return final.select(
-        *POS_KEY,
-        F.col("f.s").alias("shares"),
-        fo.no_negative_zero(F.col("f.b")).alias("cost_basis"),
-        fo.no_negative_zero(F.col("f.r")).alias("realised_pnl"),
-        F.col("f.n").alias("trades"),
-        F.col("f.last").alias("last_seq"),
+        F.aggregate(F.array_sort(F.collect_list("ch")), zero, compose).alias("f")
     )
+    return final.select(*POS_KEY, *_outputs("f", with_cash))
 
 
 def daily_positions(trades: DataFrame, chunk_rows: int | None = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """The positions table: one row per key with a trade, flat positions included."""
-    return fold_positions(trades, chunk_rows).select(
+    return fold_positions(trades.select(*LEDGER_COLUMNS), chunk_rows).select(
         *POS_KEY, "shares", "cost_basis", "realised_pnl"
     )
 
 
+def positions_with_cash(trades: DataFrame, chunk_rows: int | None = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """The positions table with each position's cash in exact parts, from one fold.
+
+    Summing the parts per desk gives exactly ``desk_cash`` of the same trades, so a
+    P&L snapshot needs one pass over the trades, and resent copies need no separate
+    de-duplication.
+    """
+    return fold_positions(trades.select(*CASH_COLUMNS), chunk_rows).select(
+        *POS_KEY, "shares", "cost_basis", "realised_pnl", "cash_units", "cash_billionths", "cash_odd"
+    )
+
+
 def positions_as_of(
     trades: DataFrame, cutoff, chunk_rows: int | None = DEFAULT_CHUNK_ROWS
 ) -> DataFrame:
@@ -375,7 +447,7 @@ def position_history(
     replayed in one pass per partition; split keys start each chunk from the
     composed state of the chunks before it.
     """
-    book = booked(trades).join(
+    book = booked(trades.select(*LEDGER_COLUMNS)).join(
         trades.select("trade_date", "seq", "trade_id").dropDuplicates(["trade_date", "seq"]),
         ["trade_date", "seq"],
         "inner",

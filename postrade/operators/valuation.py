@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postrade.functions import orders as fo
-from postrade.functions.money import exact_sum
+from postrade.functions.money import exact_sum, sum_of_parts
 from postrade.operators import ledger
 from postrade.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, sized_lookup
 
@@ -56,7 +56,7 @@ def mark_positions(
     )
 
 
-def _position_terms(marked: DataFrame) -> DataFrame:
+def _position_terms(marked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     shares = F.col("shares")
     mark = F.col("mark")
     return marked.select(
@@ -65,27 +65,31 @@ def _position_terms(marked: DataFrame) -> DataFrame:
         F.abs(mark * shares).alias("exposure"),
         (mark * shares).alias("market_value"),
         F.col("realised_pnl"),
+        *keep,
     )
 
 
+def _valuation_aggs() -> list:
+    return [
+        exact_sum(F.col("unreal")).alias("unreal_pnl"),
+        exact_sum(F.col("realised_pnl")).alias("realised_pnl"),
+        exact_sum(F.col("exposure")).alias("gross_exposure"),
+        exact_sum(F.col("market_value")).alias("market_value"),
+        F.count(F.lit(1)).alias("num_positions"),
+    ]
+
+
 def desk_valuation(marked: DataFrame) -> DataFrame:
     """Per desk and day: unrealised, realised, exposure, market value and count."""
-    return (
-        _position_terms(marked)
-        .groupBy(*DESK_KEY)
-        .agg(
-            exact_sum(F.col("unreal")).alias("unreal_pnl"),
-            exact_sum(F.col("realised_pnl")).alias("realised_pnl"),
-            exact_sum(F.col("exposure")).alias("gross_exposure"),
-            exact_sum(F.col("market_value")).alias("market_value"),
-            F.count(F.lit(1)).alias("num_positions"),
-        )
-    )
+    return _position_terms(marked).groupBy(*DESK_KEY).agg(*_valuation_aggs())
 
 
 def pnl_from_parts(valuation: DataFrame, cash: DataFrame) -> DataFrame:
     """Join desk valuation with desk cash into the snapshot columns."""
-    joined = valuation.join(cash, DESK_KEY, "full")
+    return _snapshot_columns(valuation.join(cash, DESK_KEY, "full"))
+
+
+def _snapshot_columns(joined: DataFrame) -> DataFrame:
     zero = F.lit(0.0)
     cash_c = F.coalesce(F.col("cash"), zero)
     unreal = F.coalesce(F.col("unreal_pnl"), zero)
@@ -117,6 +121,28 @@ def pnl_snapshot(
     return pnl_from_parts(desk_valuation(marked), ledger.desk_cash(trades)).select(*PNL_COLUMNS)
 
 
+def desk_pnl(
+    trades: DataFrame,
+    marks: DataFrame,
+    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """``pnl_snapshot`` of ``trades`` in one pass: the ledger fold carries each
+    position's cash, so the trades cross the network once (grouped by position) and
+    the desk totals come from the marked positions alone.
+
+    ``trades`` may hold resent copies (rows sharing trade_date and seq); each seq is
+    booked once. Values equal ``pnl_snapshot`` over the de-duplicated trades.
+    """
+    marked = mark_positions(ledger.positions_with_cash(trades), marks, max_broadcast_rows)
+    cash_parts = ("cash_units", "cash_billionths", "cash_odd")
+    per_desk = (
+        _position_terms(marked, cash_parts)
+        .groupBy(*DESK_KEY)
+        .agg(*_valuation_aggs(), sum_of_parts(*cash_parts).alias("cash"))
+    )
+    return _snapshot_columns(per_desk).select(*PNL_COLUMNS)
+
+
 def unrealised_pnl(marked: DataFrame) -> DataFrame:
     return desk_valuation(marked).select(*DESK_KEY, "unreal_pnl")
 

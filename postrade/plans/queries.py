@@ -54,7 +54,14 @@ def _engine_trades(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _exec_positions(spark: SparkSession, root: str) -> DataFrame:
-    return ledger.daily_positions(src.executions_once(spark, root, ledger.LEDGER_COLUMNS))
+    # The fold books each seq once, so repeated rows need no de-duplication shuffle.
+    return ledger.daily_positions(src.executions(spark, root))
+
+
+def _engine_trades_with_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Filled orders with resent copies kept (one trade per copy), for the ledger,
+    which books each seq once; fills are per row, so a copy fills as its original."""
+    return fills.fill_orders(src.order_flow(spark, root), _prices(spark, root), seed=SEED)
 
 
 def _settle_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -195,17 +202,15 @@ def gross_exposure(spark, root):
 
 
 def pnl_snapshot(spark, root):
-    trades = src.executions_once(spark, root, ledger.CASH_COLUMNS + ["trade_id"])
-    return valuation.pnl_snapshot(trades, ledger.daily_positions(trades), src.eod_marks_once(spark, root))
+    return valuation.desk_pnl(src.executions(spark, root), src.eod_marks_once(spark, root))
 
 
 def pnl_at_close(spark, root):
-    trades = _engine_trades(spark, root)
-    return valuation.pnl_snapshot(trades, ledger.daily_positions(trades), src.eod_marks_once(spark, root))
+    return valuation.desk_pnl(_engine_trades_with_copies(spark, root), src.eod_marks_once(spark, root))
 
 
 def pnl_as_of(spark, root):
-    trades = src.executions_once(spark, root).filter(
+    trades = src.executions(spark, root).filter(
         F.col("ts_exec").isNotNull() & (F.col("ts_exec") <= F.lit(AS_OF_CUTOFF))
     )
     quotes = src.quote_ticks(spark, root).filter(
@@ -213,7 +218,7 @@ def pnl_as_of(spark, root):
     )
     # Latest quote at or before the cutoff; prints tied at that ts resolve to the largest mid.
     latest = quotes.groupBy("trade_date", "symbol").agg(F.max_by("mid", F.struct("ts", "mid")).alias("mid"))
-    return valuation.pnl_snapshot(trades, ledger.daily_positions(trades), latest)
+    return valuation.desk_pnl(trades, latest)
 
 
 def pnl_identity_check(spark, root):

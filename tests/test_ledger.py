@@ -162,3 +162,30 @@ def test_pnl_identity_holds_without_exact_short_closes(spark, data_dir):
     for r in q.pnl_identity_check(spark, f"{data_dir}/sf0.01").collect():
         if r["exact_short_closes"] == 0:
             assert abs(r["gap"]) <= 1e-6 * max(1.0, abs(r["fees"]) * 1e3)
+
+
+def test_cash_carried_by_the_fold_equals_desk_cash_with_copies_and_split_keys(spark, data_dir):
+    raw = src.executions(spark, f"{data_dir}/odd")
+    once = src.executions_once(spark, f"{data_dir}/odd")
+    want = {(r["trade_date"], r["desk_id"]): r["cash"] for r in ledger.desk_cash(once).collect()}
+    for chunk_rows in (None, 5):
+        parts = (
+            ledger.positions_with_cash(raw.unionByName(raw), chunk_rows=chunk_rows)
+            .groupBy("trade_date", "desk_id")
+            .agg(F.sum("cash_units").alias("u"), F.sum("cash_billionths").alias("b"), F.sum("cash_odd").alias("o"))
+            .collect()
+        )
+        got = {}
+        for r in parts:
+            exact = float(r["u"]) + float(r["b"]) / 1e9
+            got[(r["trade_date"], r["desk_id"])] = (r["o"] if r["o"] is not None else exact) + 0.0
+        assert got == want
+
+
+def test_desk_pnl_over_raw_rows_equals_snapshot_over_distinct_trades(spark, data_dir):
+    raw = src.executions(spark, f"{data_dir}/odd")
+    once = src.executions_once(spark, f"{data_dir}/odd")
+    marks = src.eod_marks_once(spark, f"{data_dir}/odd")
+    want = sorted(valuation.pnl_snapshot(once, ledger.daily_positions(once), marks).collect())
+    got = sorted(valuation.desk_pnl(raw.unionByName(raw), marks).collect())
+    assert got == want
