@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -168,9 +169,16 @@ def _position_updates(lateness_days: int):
             s, b, r, last_seq, skipped, cash = state.get
         else:
             s, b, r, last_seq, skipped, cash = 0, 0.0, 0.0, None, 0, 0.0
-        rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
+        parts = list(batches)
+        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        seqs = rows["seq"].to_numpy()
+        order = np.argsort(seqs, kind="stable")
         for seq, buy, q, p, fee in zip(
-            rows["seq"].tolist(), rows["is_buy"].tolist(), rows["q"].tolist(), rows["p"].tolist(), rows["fee"].tolist()
+            seqs[order].tolist(),
+            rows["is_buy"].to_numpy()[order].tolist(),
+            rows["q"].to_numpy()[order].tolist(),
+            rows["p"].to_numpy()[order].tolist(),
+            rows["fee"].to_numpy()[order].tolist(),
         ):
             if last_seq is not None and seq <= last_seq:
                 skipped += 1
