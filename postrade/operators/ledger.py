@@ -48,7 +48,7 @@ DEFAULT_CHUNK_ROWS = 200_000
 DEFAULT_MAX_HOT_KEYS = 100_000
 
 
-def booked(trades: DataFrame) -> DataFrame:
+def booked(trades: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Trades reduced to what the ledger reads, with the desk defaulted.
 
     When the trades carry a fee, each trade's cash flow comes along split into exact
@@ -68,6 +68,7 @@ def booked(trades: DataFrame) -> DataFrame:
         F.col("qty_exec").alias("q"),
         F.col("px_exec").alias("p"),
         *cash,
+        *keep,
     )
 
 
@@ -447,11 +448,9 @@ def position_history(
     replayed in one pass per partition; split keys start each chunk from the
     composed state of the chunks before it.
     """
-    book = booked(trades.select(*LEDGER_COLUMNS)).join(
-        trades.select("trade_date", "seq", "trade_id").dropDuplicates(["trade_date", "seq"]),
-        ["trade_date", "seq"],
-        "inner",
-    )
+    # Copies of a trade (same trade_date and seq) are identical rows, so each carries
+    # its trade_id and the replay keeps the first; no join back to the trades.
+    book = booked(trades.select(*LEDGER_COLUMNS, "trade_id"), keep=("trade_id",))
     chunked, split = _assign_chunks(book, chunk_rows, max_hot_keys)
     entry = _chunk_entry_shares(chunked, split)
     if entry is not None:

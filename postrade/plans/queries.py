@@ -151,11 +151,11 @@ def realised_pnl(spark, root):
 
 
 def position_history(spark, root):
-    return ledger.position_history(src.executions_once(spark, root))
+    return ledger.position_history(src.executions(spark, root))
 
 
 def positions_as_of(spark, root):
-    return ledger.positions_as_of(src.executions_once(spark, root), AS_OF_CUTOFF)
+    return ledger.positions_as_of(src.executions(spark, root), AS_OF_CUTOFF)
 
 
 def trade_cash_flow(spark, root):
@@ -179,7 +179,7 @@ def firm_positions(spark, root):
 
 
 def position_extremes(spark, root):
-    return activity.position_extremes(ledger.position_history(src.executions_once(spark, root)))
+    return activity.position_extremes(ledger.position_history(src.executions(spark, root)))
 
 
 # ---------------------------------------------------------------- valuation

@@ -189,3 +189,12 @@ def test_desk_pnl_over_raw_rows_equals_snapshot_over_distinct_trades(spark, data
     want = sorted(valuation.pnl_snapshot(once, ledger.daily_positions(once), marks).collect())
     got = sorted(valuation.desk_pnl(raw.unionByName(raw), marks).collect())
     assert got == want
+
+
+def test_history_over_copied_rows_equals_history_over_distinct_trades(spark, data_dir):
+    raw = src.executions(spark, f"{data_dir}/odd")
+    once = src.executions_once(spark, f"{data_dir}/odd")
+    for chunk_rows in (None, 5):
+        want = sorted(ledger.position_history(once, chunk_rows=chunk_rows).collect())
+        got = sorted(ledger.position_history(raw.unionByName(raw), chunk_rows=chunk_rows).collect())
+        assert got == want
