@@ -194,7 +194,13 @@ def test_desk_pnl_over_raw_rows_equals_snapshot_over_distinct_trades(spark, data
 def test_history_over_copied_rows_equals_history_over_distinct_trades(spark, data_dir):
     raw = src.executions(spark, f"{data_dir}/odd")
     once = src.executions_once(spark, f"{data_dir}/odd")
-    for chunk_rows in (None, 5):
-        want = sorted(ledger.position_history(once, chunk_rows=chunk_rows).collect())
-        got = sorted(ledger.position_history(raw.unionByName(raw), chunk_rows=chunk_rows).collect())
-        assert got == want
+    want = sorted(ledger.position_history(once).collect())
+    assert sorted(ledger.position_history(raw.unionByName(raw)).collect()) == want
+    # Copies raise a key's row count and so move the chunk boundaries of split keys,
+    # which then agree to rounding, as chunked folds do.
+    got = sorted(ledger.position_history(raw.unionByName(raw), chunk_rows=5).collect())
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert g[:6] == w[:6]
+        assert g["cost_basis"] == pytest.approx(w["cost_basis"], rel=1e-9, abs=1e-9)
+        assert g["realised_pnl"] == pytest.approx(w["realised_pnl"], rel=1e-9, abs=1e-6)
