@@ -6,8 +6,8 @@ else its own cost basis. Per desk and day:
 * ``cash``: the exact sum of the desk's trade cash flows;
 * ``unreal_pnl`` = Σ (mark − cost_basis) × shares;
 * ``realised_pnl`` = Σ realised P&L of the positions;
-* ``total_pnl`` = unreal + realised + cash. This is the project's own formula and not
-  a profit: buying 50 at 20 with a fee of 1 and marking at 21 gives −951;
+* ``total_pnl`` = unreal + realised + cash, kept as the established report figure; it is
+  not a profit: buying 50 at 20 with a fee of 1 and marking at 21 gives −951;
 * ``gross_exposure`` = Σ |mark × shares|;
 * ``num_positions``: positions traded that day, flat ones included;
 * ``net_pnl`` = cash + Σ mark × shares, the true mark-to-market profit.
