@@ -80,6 +80,64 @@ def _zero_units() -> Column:
     return F.lit(0).cast("decimal(38,0)")
 
 
+def _load_aggs() -> list[Column]:
+    """Per key: rows booked (copies included), lowest and highest seq."""
+    return [F.count(F.lit(1)).alias("n"), F.min("seq").alias("lo"), F.max("seq").alias("hi")]
+
+
+def _chunk_width(chunk_rows: int) -> Column:
+    """Seq width of a hot key's chunks: its seq span cut into pieces of about
+    ``chunk_rows`` rows each."""
+    return F.greatest(
+        F.lit(1).cast("bigint"),
+        F.ceil((F.col("hi") - F.col("lo") + 1) * F.lit(chunk_rows) / F.col("n")),
+    )
+
+
+def key_load(
+    trades: DataFrame,
+    chunk_rows: int | None = DEFAULT_CHUNK_ROWS,
+    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+) -> DataFrame:
+    """How the ledger's work spreads over position keys, to size ``chunk_rows``.
+
+    One row per (trade_date, desk_id, symbol): ``trades`` (distinct seq), ``rows``
+    (as booked, resent copies included), ``share_of_day`` (its trades over all trades
+    of the date), ``split`` (whether the fold cuts the key into seq ranges) and
+    ``chunks`` (how many seq ranges its span is cut into, 1 when not split; a range
+    without trades folds nothing). Splitting follows the fold exactly: keys over
+    ``chunk_rows`` rows, the ``max_hot_keys`` largest first.
+    """
+    book = booked(trades.select(*LEDGER_COLUMNS))
+    stats = book.groupBy(*POS_KEY).agg(*_load_aggs(), F.count_distinct("seq").alias("trades"))
+    days = stats.groupBy("trade_date").agg(F.sum("trades").alias("day_trades"))
+    if chunk_rows:
+        # The same bounded top list the fold splits: at most max_hot_keys rows.
+        hot = (
+            stats.filter(F.col("n") > chunk_rows)
+            .orderBy(F.desc("n"), *POS_KEY)
+            .limit(max_hot_keys)
+            .select(
+                *POS_KEY,
+                F.lit(True).alias("split"),
+                (F.floor((F.col("hi") - F.col("lo")) / _chunk_width(chunk_rows)) + 1).cast("bigint").alias("ranges"),
+            )
+        )
+        stats = stats.join(hot, POS_KEY, "left")
+        split = F.coalesce(F.col("split"), F.lit(False))
+        chunks = F.when(split, F.col("ranges")).otherwise(F.lit(1).cast("bigint"))
+    else:
+        split, chunks = F.lit(False), F.lit(1).cast("bigint")
+    return stats.join(days, "trade_date").select(
+        *POS_KEY,
+        "trades",
+        F.col("n").alias("rows"),
+        (F.col("trades") / F.col("day_trades")).alias("share_of_day"),
+        split.alias("split"),
+        chunks.alias("chunks"),
+    )
+
+
 def _assign_chunks(book: DataFrame, chunk_rows: int | None, max_hot_keys: int):
     """Adds ``chunk``: 0 for ordinary keys, a seq-range index for hot keys.
 
@@ -90,21 +148,12 @@ def _assign_chunks(book: DataFrame, chunk_rows: int | None, max_hot_keys: int):
     zero_chunk = book.withColumn("chunk", F.lit(0).cast("bigint"))
     if not chunk_rows:
         return zero_chunk, False
-    stats = book.groupBy(*POS_KEY).agg(
-        F.count(F.lit(1)).alias("n"), F.min("seq").alias("lo"), F.max("seq").alias("hi")
-    )
+    stats = book.groupBy(*POS_KEY).agg(*_load_aggs())
     hot_rows = (
         stats.filter(F.col("n") > chunk_rows)
         .orderBy(F.desc("n"), *POS_KEY)
         .limit(max_hot_keys)
-        .select(
-            *POS_KEY,
-            "lo",
-            F.greatest(
-                F.lit(1).cast("bigint"),
-                F.ceil((F.col("hi") - F.col("lo") + 1) * F.lit(chunk_rows) / F.col("n")),
-            ).alias("width"),
-        )
+        .select(*POS_KEY, "lo", _chunk_width(chunk_rows).alias("width"))
         .collect()
     )
     if not hot_rows:

@@ -178,6 +178,10 @@ def firm_positions(spark, root):
     return activity.firm_positions(_exec_positions(spark, root))
 
 
+def hot_key_profile(spark, root):
+    return ledger.key_load(src.executions(spark, root))
+
+
 def position_extremes(spark, root):
     return activity.position_extremes(ledger.position_history(src.executions(spark, root)))
 

@@ -204,3 +204,30 @@ def test_history_over_copied_rows_equals_history_over_distinct_trades(spark, dat
         assert g[:6] == w[:6]
         assert g["cost_basis"] == pytest.approx(w["cost_basis"], rel=1e-9, abs=1e-9)
         assert g["realised_pnl"] == pytest.approx(w["realised_pnl"], rel=1e-9, abs=1e-6)
+
+
+def test_key_load_reports_the_chunks_the_fold_uses(spark, data_dir):
+    raw = src.executions(spark, f"{data_dir}/odd")
+    for chunk_rows, max_hot in ((5, 100_000), (5, 3), (None, 100_000)):
+        load = {
+            (r["trade_date"], r["desk_id"], r["symbol"]): r
+            for r in ledger.key_load(raw, chunk_rows=chunk_rows, max_hot_keys=max_hot).collect()
+        }
+        chunked, _ = ledger._assign_chunks(ledger.booked(raw), chunk_rows, max_hot)
+        used = {
+            (r["trade_date"], r["desk_id"], r["symbol"]): r["k"]
+            for r in chunked.groupBy(*ledger.POS_KEY).agg(F.count_distinct("chunk").alias("k")).collect()
+        }
+        assert set(load) == set(used)
+        for key, k in used.items():
+            r = load[key]
+            # Split keys fold in at most `chunks` non-empty seq ranges; whole keys in one.
+            assert (r["chunks"] >= 2 and 1 <= k <= r["chunks"]) if r["split"] else (r["chunks"] == k == 1), key
+            assert not r["split"] or (chunk_rows is not None and r["rows"] > chunk_rows)
+        n_split = sum(r["split"] for r in load.values())
+        n_over = sum(chunk_rows is not None and r["rows"] > chunk_rows for r in load.values())
+        assert n_split == min(n_over, max_hot)
+    day_shares = {}
+    for r in load.values():
+        day_shares[r["trade_date"]] = day_shares.get(r["trade_date"], 0.0) + r["share_of_day"]
+    assert all(abs(v - 1.0) < 1e-9 for v in day_shares.values())
