@@ -20,7 +20,7 @@ from postrade import ENGINE_VERSION, schemas
 from postrade.functions import orders as fo
 from postrade.functions.money import exact_sum
 from postrade.operators import fills, ledger, valuation
-from postrade.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, sized_lookup
+from postrade.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, release_lookups, sized_lookup
 from postrade.sources import sinks
 from postrade.sources.tables import ORDER_KEY
 
@@ -132,6 +132,8 @@ def publish_settlement(
     pnl = settled_pnl(written_trades, written_positions, prices, desk_spine(written_orders))
     sinks.write_table(spark, pnl.select(*schemas.PNL.fieldNames()), root, "pnl", dates, cluster_by=["desk_id"])
     sinks.finish_publish(spark, root, dates, seed, engine_version)
+    # Everything is written; the cached price lookups are no longer needed.
+    release_lookups()
 
 
 def published_summary(spark: SparkSession, root: str, dates: list[dt.date]) -> DataFrame:

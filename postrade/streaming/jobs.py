@@ -28,6 +28,7 @@ from postrade import schemas
 from postrade.functions import orders as fo
 from postrade.operators import fills, valuation
 from postrade.operators.activity import order_status_counts
+from postrade.operators.joins import release_lookups
 from postrade.sources import fs
 
 DEFAULT_LATENESS_DAYS = 31
@@ -55,7 +56,11 @@ def _with_event_time(df: DataFrame, lateness_days: int) -> DataFrame:
 
 
 def _run(query) -> None:
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    finally:
+        # The static lookups served every micro-batch; the stream is over.
+        release_lookups()
     exc = query.exception()
     if exc is not None:
         raise exc
