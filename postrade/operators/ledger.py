@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postrade.functions import orders as fo
-from postrade.functions.money import exact_sum, money_parts
+from postrade.functions.money import exact_sum, from_parts, money_parts
 from postrade.operators.joins import sized_lookup
 
 POS_KEY = ["trade_date", "desk_id", "symbol"]
@@ -391,6 +391,14 @@ _HISTORY_SCHEMA = T.StructType(
 )
 
 
+# With marks: also each trade's cash flow and the change it makes to the position's
+# marked value (shares × the day's mark, or × the basis when the symbol has no mark).
+_VALUED_HISTORY_SCHEMA = T.StructType(
+    _HISTORY_SCHEMA.fields
+    + [T.StructField("flow", T.DoubleType()), T.StructField("mv_change", T.DoubleType())]
+)
+
+
 def _replay_partition(batches):
     """State after every trade, for a partition sorted by key, chunk and seq.
 
@@ -403,8 +411,9 @@ def _replay_partition(batches):
     s, b, r = 0, 0.0, 0.0
     for pdf in batches:
         cols = {c: pdf[c].tolist() for c in pdf.columns}
+        valued = "mark" in cols
         keep = []
-        shares, basis, realised = [], [], []
+        shares, basis, realised, changes = [], [], [], []
         groups = zip(cols["trade_date"], cols["desk_id"], cols["symbol"], cols["chunk"])
         for i, group in enumerate(groups):
             seq = cols["seq"][i]
@@ -414,6 +423,9 @@ def _replay_partition(batches):
             if seq == prev_seq:
                 continue
             prev_seq = seq
+            if valued:
+                marked = cols["has_mark"][i]
+                value_before = s * (cols["mark"][i] if marked else b)
             q, p = cols["q"][i], cols["p"][i]
             if cols["is_buy"][i]:
                 s2 = s + q
@@ -429,9 +441,16 @@ def _replay_partition(batches):
             shares.append(s)
             basis.append(b + 0.0)
             realised.append(r + 0.0)
-        out = pdf.iloc[keep][["trade_date", "seq", "trade_id", "desk_id", "symbol", "is_buy", "q"]]
+            if valued:
+                changes.append(s * (cols["mark"][i] if marked else b) - value_before)
+        picked = ["trade_date", "seq", "trade_id", "desk_id", "symbol", "is_buy", "q"]
+        out = pdf.iloc[keep][picked + (["flow"] if valued else [])]
         out = out.assign(shares=shares, cost_basis=basis, realised_pnl=realised)
-        yield out[_HISTORY_SCHEMA.fieldNames()]
+        if valued:
+            out = out.assign(mv_change=changes)
+            yield out[_VALUED_HISTORY_SCHEMA.fieldNames()]
+        else:
+            yield out[_HISTORY_SCHEMA.fieldNames()]
 
 
 _ENTRY_SCHEMA = T.StructType(
@@ -490,16 +509,25 @@ def position_history(
     chunk_rows: int | None = DEFAULT_CHUNK_ROWS,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
     include_trade: bool = False,
+    marks: DataFrame | None = None,
 ) -> DataFrame:
     """State of the position after every trade, one row per trade.
 
     Trades are hash-partitioned by (key, chunk), sorted within each partition, and
     replayed in one pass per partition; split keys start each chunk from the
     composed state of the chunks before it.
+
+    With ``marks`` (one mid per trade_date and symbol), each row also has the trade's
+    cash ``flow`` and ``mv_change``, the change in the position's marked value
+    (shares × mark, or × cost basis where the symbol has no mark).
     """
     # Copies of a trade (same trade_date and seq) are identical rows, so each carries
     # its trade_id and the replay keeps the first; no join back to the trades.
-    book = booked(trades.select(*LEDGER_COLUMNS, "trade_id"), keep=("trade_id",))
+    if marks is None:
+        book = booked(trades.select(*LEDGER_COLUMNS, "trade_id"), keep=("trade_id",))
+    else:
+        with_flow = trades.select(*LEDGER_COLUMNS, "trade_id", fo.cash_flow().alias("flow"))
+        book = booked(with_flow, keep=("trade_id", "flow"))
     chunked, split = _assign_chunks(book, chunk_rows, max_hot_keys)
     entry = _chunk_entry_shares(chunked, split)
     if entry is not None:
@@ -516,11 +544,22 @@ def position_history(
         chunked = chunked.withColumns(
             {"s_in": F.lit(0).cast("bigint"), "b_in": F.lit(0.0), "r_in": F.lit(0.0)}
         )
+    schema = _HISTORY_SCHEMA
+    if marks is not None:
+        lookup = sized_lookup(
+            marks.select("trade_date", "symbol", F.col("mid").alias("mark"), F.lit(True).alias("has_mark"))
+        )
+        chunked = chunked.join(lookup, ["trade_date", "symbol"], "left").withColumn(
+            "has_mark", F.coalesce(F.col("has_mark"), F.lit(False))
+        )
+        schema = _VALUED_HISTORY_SCHEMA
     ordered = chunked.repartition(*POS_KEY, "chunk").sortWithinPartitions(*POS_KEY, "chunk", "seq")
-    replayed = ordered.mapInPandas(_replay_partition, _HISTORY_SCHEMA)
+    replayed = ordered.mapInPandas(_replay_partition, schema)
     cols = ["trade_date", "seq", "trade_id", "desk_id", "symbol", "shares", "cost_basis", "realised_pnl"]
     if include_trade:
         cols += ["is_buy", "q"]
+    if marks is not None:
+        cols += ["flow", "mv_change"]
     return replayed.select(*cols)
 
 
@@ -580,3 +619,46 @@ def running_cash(trades: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> Dat
         F.col("om") + F.sum("m").over(within)
     ).cast("double") / F.lit(1e9)
     return joined.select("trade_date", "seq", "desk_id", "flow", (cash + F.lit(0.0)).alias("cash"))
+
+
+def running_total(rows: DataFrame, value: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """``rows`` with ``total``, the exact running sum of ``value`` per (trade_date,
+    desk_id) in seq order; rows must be one per trade_date and seq.
+
+    Cut into seq ranges of ``chunk_rows`` as ``running_cash`` is, so no window holds
+    more than one range of a desk's day. Terms are summed as exact parts, so the
+    total after the last row equals ``exact_sum`` of all terms; from the first NaN or
+    infinite term on, the total is the plain sum of those terms.
+    """
+    units, billionths, odd = money_parts(F.col(value))
+    parts = rows.withColumns(
+        {
+            "_chunk": F.floor(F.col("seq") / F.lit(chunk_rows)).cast("bigint"),
+            "_u": units,
+            "_b": billionths,
+            "_o": odd,
+        }
+    )
+    sums = parts.groupBy(*DESK_KEY, "_chunk").agg(
+        F.sum("_u").alias("tu"), F.sum("_b").alias("tb"), F.sum("_o").alias("to")
+    )
+    earlier = Window.partitionBy(*DESK_KEY).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(
+        *DESK_KEY,
+        "_chunk",
+        F.sum("tu").over(earlier).alias("ou"),
+        F.sum("tb").over(earlier).alias("ob"),
+        F.sum("to").over(earlier).alias("oo"),
+    )
+    within = Window.partitionBy(*DESK_KEY, "_chunk").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    zero = F.lit(0).cast("decimal(38,0)")
+    odd_in = F.sum("_o").over(within)
+    odd_total = F.when(F.col("oo").isNull() & odd_in.isNull(), F.lit(None).cast("double")).otherwise(
+        F.coalesce(F.col("oo"), F.lit(0.0)) + F.coalesce(odd_in, F.lit(0.0))
+    )
+    total = from_parts(
+        F.coalesce(F.col("ou"), zero) + F.coalesce(F.sum("_u").over(within), zero),
+        F.coalesce(F.col("ob"), zero) + F.coalesce(F.sum("_b").over(within), zero),
+        odd_total,
+    )
+    return parts.join(offsets, DESK_KEY + ["_chunk"], "inner").select(*rows.columns, total.alias("total"))

@@ -15,7 +15,7 @@ else its own cost basis. Per desk and day:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postrade.functions import orders as fo
@@ -143,6 +143,44 @@ def desk_pnl(
     return _snapshot_columns(per_desk).select(*PNL_COLUMNS)
 
 
+def desk_drawdown(
+    trades: DataFrame, marks: DataFrame, chunk_rows: int = ledger.DEFAULT_CHUNK_ROWS
+) -> DataFrame:
+    """Intraday path of each desk's net P&L, marked at the given marks.
+
+    After each of a desk's trades in seq order, net P&L is its cash so far plus, over
+    its positions, shares so far × the day's mark (or × the position's cost basis at
+    that moment when the symbol has no mark): ``net_pnl`` of the snapshot, taken after
+    every trade. Per trade_date and desk: ``trades``, ``low_net_pnl`` (the lowest
+    value), ``close_net_pnl`` (after the last trade) and ``max_drawdown`` (the largest
+    fall from the highest value reached before, the day starting flat at 0).
+
+    Each trade's change in marked value comes from the sorted ledger replay; the
+    running total and the running peak are cut into seq ranges with offsets from
+    earlier ranges, so a desk holding most of a day's trades spreads over many tasks.
+    """
+    steps = ledger.position_history(trades, chunk_rows=chunk_rows, marks=marks).select(
+        "trade_date", "seq", "desk_id", (F.col("flow") + F.col("mv_change")).alias("v")
+    )
+    net = ledger.running_total(steps, "v", chunk_rows).withColumn(
+        "_chunk", F.floor(F.col("seq") / F.lit(chunk_rows)).cast("bigint")
+    )
+    highs = net.groupBy(*DESK_KEY, "_chunk").agg(F.max("total").alias("high"))
+    earlier = Window.partitionBy(*DESK_KEY).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    prior = highs.select(*DESK_KEY, "_chunk", F.max("high").over(earlier).alias("prior_high"))
+    within = Window.partitionBy(*DESK_KEY, "_chunk").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    peak = F.greatest(F.lit(0.0), F.col("prior_high"), F.max("total").over(within))
+    path = net.join(prior, DESK_KEY + ["_chunk"], "inner").select(
+        *DESK_KEY, "seq", "total", (peak - F.col("total")).alias("fall")
+    )
+    return path.groupBy(*DESK_KEY).agg(
+        F.count(F.lit(1)).alias("trades"),
+        F.min("total").alias("low_net_pnl"),
+        F.max_by("total", "seq").alias("close_net_pnl"),
+        F.max("fall").alias("max_drawdown"),
+    )
+
+
 def unrealised_pnl(marked: DataFrame) -> DataFrame:
     return desk_valuation(marked).select(*DESK_KEY, "unreal_pnl")
 

@@ -225,6 +225,10 @@ def pnl_as_of(spark, root):
     return valuation.desk_pnl(trades, latest)
 
 
+def desk_drawdown(spark, root):
+    return valuation.desk_drawdown(src.executions(spark, root), src.eod_marks_once(spark, root))
+
+
 def pnl_identity_check(spark, root):
     trades = src.executions_once(spark, root, ledger.CASH_COLUMNS + ["trade_id"])
     snap = valuation.pnl_snapshot(trades, ledger.daily_positions(trades), src.eod_marks_once(spark, root))

@@ -290,6 +290,26 @@ FIRM_POSITIONS = f"""
 SELECT trade_date, symbol, sum(shares) AS shares, count(*) AS desks FROM ({DAILY_POSITIONS}) GROUP BY ALL
 """
 
+DESK_DRAWDOWN = f"""
+WITH h AS (SELECT l.trade_date, l.desk_id, l.symbol, l.seq, l.s * coalesce(m.mid, l.b) AS mv
+           FROM ({_ledger_steps(_EXEC_ONCE)}) l LEFT JOIN ({_MARKS_ONCE}) m USING (trade_date, symbol)),
+c AS (SELECT trade_date, desk_id, seq,
+             mv - coalesce(lag(mv) OVER (PARTITION BY trade_date, desk_id, symbol ORDER BY seq), 0) AS dmv
+      FROM h),
+v AS (SELECT c.trade_date, c.desk_id, c.seq, t.flow + c.dmv AS v
+      FROM c JOIN ({TRADE_CASH_FLOW}) t USING (trade_date, desk_id, seq)),
+n AS (SELECT trade_date, desk_id, seq,
+             sum(v) OVER (PARTITION BY trade_date, desk_id ORDER BY seq
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS net
+      FROM v),
+p AS (SELECT *, greatest(0.0, max(net) OVER (PARTITION BY trade_date, desk_id ORDER BY seq
+                                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS peak
+      FROM n)
+SELECT trade_date, desk_id, count(*) AS trades, min(net) AS low_net_pnl, arg_max(net, seq) AS close_net_pnl,
+       max(peak - net) AS max_drawdown
+FROM p GROUP BY ALL
+"""
+
 # The ledger's default split threshold (rows per key) and bound on split keys.
 _CHUNK_ROWS = 200_000
 _MAX_HOT_KEYS = 100_000

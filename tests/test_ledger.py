@@ -231,3 +231,40 @@ def test_key_load_reports_the_chunks_the_fold_uses(spark, data_dir):
     for r in load.values():
         day_shares[r["trade_date"]] = day_shares.get(r["trade_date"], 0.0) + r["share_of_day"]
     assert all(abs(v - 1.0) < 1e-9 for v in day_shares.values())
+
+
+def test_drawdown_closes_at_snapshot_net_pnl_and_is_independent_of_chunking(spark, data_dir):
+    raw = src.executions(spark, f"{data_dir}/odd")
+    marks = src.eod_marks_once(spark, f"{data_dir}/odd")
+    snap = {(r["trade_date"], r["desk_id"]): r for r in valuation.desk_pnl(raw, marks).collect()}
+    whole = {(r["trade_date"], r["desk_id"]): r for r in valuation.desk_drawdown(raw, marks).collect()}
+    cut = {(r["trade_date"], r["desk_id"]): r for r in valuation.desk_drawdown(raw, marks, chunk_rows=5).collect()}
+    assert set(whole) == set(snap) == set(cut)
+    for key, r in whole.items():
+        assert r["close_net_pnl"] == pytest.approx(snap[key]["net_pnl"], rel=1e-9, abs=1e-6)
+        assert r["low_net_pnl"] <= r["close_net_pnl"]
+        assert r["max_drawdown"] >= 0.0
+        for c in ("low_net_pnl", "close_net_pnl", "max_drawdown"):
+            assert cut[key][c] == pytest.approx(r[c], rel=1e-9, abs=1e-6), (key, c)
+
+
+def test_drawdown_by_brute_force_on_a_small_day(spark):
+    # Made-up trades: buy 100 at 10 (fee 1), sell 50 at 12 (fee 1), buy 10 at 9 (fee 1);
+    # closing mark 8, and a second symbol without a mark valued at its basis.
+    legs = [("BUY", 100, 10.0), ("SELL", 50, 12.0), ("BUY", 10, 9.0)]
+    trades = _trades(spark, legs).unionByName(
+        spark.createDataFrame([(DAY, 4, "t4", "o4", "US_AGENCY", "NOMARK", "BUY", 5, 20.0, 1.0, None)], schemas.TRADES)
+    )
+    marks = spark.createDataFrame([(DAY, "AAPL", 8.0)], "trade_date date, symbol string, mid double")
+    # Net after each trade: cash + shares × mark (basis for NOMARK).
+    nets = [-1001.0 + 800.0, -1001.0 + 599.0 + 400.0, -1001.0 + 599.0 - 91.0 + 480.0]
+    nets.append(nets[-1] - 101.0 + 100.0)
+    peak, fall = 0.0, 0.0
+    for n in nets:
+        peak = max(peak, n)
+        fall = max(fall, peak - n)
+    r = valuation.desk_drawdown(trades, marks).collect()[0]
+    assert r["trades"] == 4
+    assert r["low_net_pnl"] == pytest.approx(min(nets))
+    assert r["close_net_pnl"] == pytest.approx(nets[-1])
+    assert r["max_drawdown"] == pytest.approx(fall)
