@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -70,6 +71,22 @@ def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+# Emptying many dates' folders is many tiny Spark jobs; they run this many at a time.
+PARALLEL_SMALL_WRITES = 8
+
+
+def _empty_existing(spark: SparkSession, paths: list[str], schema: T.StructType, fmt: str) -> None:
+    """Replace each of ``paths`` that exists with an empty folder of ``schema`` in
+    format ``fmt``; returns once all are done, and raises the first failure."""
+
+    def empty(path: str) -> None:
+        if fs.exists(spark, path):
+            _empty(spark, schema).write.mode("overwrite").format(fmt).save(path)
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_SMALL_WRITES) as pool:
+        list(pool.map(empty, paths))
+
+
 def begin_publish(
     spark: SparkSession, root: str, dates: list[dt.date], tables: list[str], overwrite: bool
 ) -> None:
@@ -80,10 +97,7 @@ def begin_publish(
             f"{root} already holds {', '.join(d.isoformat() for d in clash)} (use overwrite=True)"
         )
     manifest_fields = schemas.without(schemas.MANIFEST, "trade_date")
-    for d in clash:
-        path = partition_path(root, MANIFEST, d)
-        if fs.exists(spark, path):
-            _empty(spark, manifest_fields).write.mode("overwrite").json(path)
+    _empty_existing(spark, [partition_path(root, MANIFEST, d) for d in clash], manifest_fields, "json")
 
 
 def write_table(
@@ -106,10 +120,7 @@ def write_table(
     over many tasks.
     """
     fields = schemas.without(df.schema, "trade_date")
-    for d in dates:
-        path = partition_path(root, table, d)
-        if fs.exists(spark, path):
-            _empty(spark, fields).write.mode("overwrite").parquet(path)
+    _empty_existing(spark, [partition_path(root, table, d) for d in dates], fields, "parquet")
     wanted = df.filter(F.col("trade_date").isin(*dates)) if dates else df.limit(0)
     if cluster_by is not None:
         wanted = wanted.repartitionByRange("trade_date", *cluster_by)
