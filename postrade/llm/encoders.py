@@ -11,16 +11,22 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
+import sys
+from array import array
 from collections.abc import Iterable
 from dataclasses import dataclass
-
-import numpy as np
+from itertools import chain
 
 # Words remembered by one worker process, about 200 bytes each.
 MAX_KNOWN_WORDS = 600_000
 # A split pattern whose pieces hold no white space, so that words are encoded apart.
 _PIECES_WITHOUT_SPACES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _SPACE_SAFE_NORMALIZERS = {"NFC", "Lowercase"}
+# Western European words of plain characters, which normalise to their lower case, and
+# the same pieces of them as above. They share many more pieces than whole words.
+_PLAIN_WORD = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
+_PLAIN_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\sa-z0-9ß-öø-ÿ]+")
 
 _open: dict[str, "Encoder"] = {}
 
@@ -70,12 +76,20 @@ class TokenizerFile:
         return _open[key]
 
 
+def _packed(ids: list[int]) -> bytes:
+    packed = array("I", ids)
+    if sys.byteorder == "big":
+        packed.byteswap()
+    return packed.tobytes()
+
+
 class Encoder:
     """Token ids of texts, without begin, end or added special tokens."""
 
     def __init__(self, file: TokenizerFile):
         self.by_word = file.drops_spaces
         self._known: dict[bytes, bytes] = {}
+        self._pieces: dict[str, bytes] = {}
         if file.kind == ".model":
             from sentencepiece import SentencePieceProcessor
 
@@ -93,19 +107,30 @@ class Encoder:
     def ids(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         if not self.by_word:
-            return [np.array(i, "<u4").tobytes() for i in self._encode([t or "" for t in texts])]
-        known, out = self._known, []
-        for text in texts:
-            words = (text or "").encode().split()
-            new = [w for w in set(words) if w not in known]
-            if new:
-                if len(known) + len(new) > MAX_KNOWN_WORDS:
-                    known.clear()
-                    new = list(set(words))
-                for word, ids in zip(new, self._encode([w.decode() for w in new])):
-                    known[word] = np.array(ids, "<u4").tobytes()
-            out.append(b"".join(map(known.__getitem__, words)))
-        return out
+            return [_packed(i) for i in self._encode([t or "" for t in texts])]
+        known = self._known
+        words = [(t or "").encode().split() for t in texts]
+        distinct = set(chain.from_iterable(words))
+        if new := distinct.difference(known):
+            if len(known) + len(new) > MAX_KNOWN_WORDS:
+                known.clear()
+                self._pieces.clear()
+                new = distinct
+            self._learn(new)
+        return [b"".join(map(known.__getitem__, w)) for w in words]
+
+    def _learn(self, words: set[bytes]) -> None:
+        known, pieces, parts = self._known, self._pieces, {}
+        for word in words:
+            text = word.decode()
+            # "<|" may start a special token.
+            plain = _PLAIN_WORD.fullmatch(text) and "<|" not in text
+            parts[word] = _PLAIN_PIECES.findall(text.lower()) if plain else [text]
+        new = list(set(chain.from_iterable(parts.values())).difference(pieces))
+        for piece, ids in zip(new, self._encode(new)):
+            pieces[piece] = _packed(ids)
+        for word, p in parts.items():
+            known[word] = pieces[p[0]] if len(p) == 1 else b"".join(map(pieces.__getitem__, p))
 
     def counts(self, texts: Iterable[str | None]) -> list[int]:
         return [len(ids) // 4 for ids in self.ids(texts)]

@@ -17,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postrade.llm.stages import stored
+
 MAX_COPIES = 3
 SLOTS = 4096
 
@@ -131,7 +133,9 @@ def mix_sources(
     sources = F.coalesce("sources", F.array(F.lit(None).cast("string")))
     drawn = docs.withColumns(
         {"group": F.to_json(F.array_sort(F.array_distinct(sources))), "draw": F.xxhash64(F.lit(seed), "doc_id", "size")}
-    ).withColumn("slot", F.shiftrightunsigned("draw", 52))
+    )
+    # Sizes often come from whole texts, so they are worked out once.
+    drawn = stored(drawn.withColumn("slot", F.shiftrightunsigned("draw", 52)), "mix-sizes")
 
     sizes = {r.group: r.size for r in drawn.groupBy("group").agg(F.sum("size").alias("size")).collect()}
     groups = {tuple(json.loads(g)): g for g in sizes}
