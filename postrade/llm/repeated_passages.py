@@ -2,8 +2,8 @@
 
 Every window of 13 words has an anchor, the five words in it with the smallest hash, so
 equal windows have equal anchors wherever they stand. Stretches of text around anchors
-that several documents share are gathered by anchor. There the windows that really recur
-are confirmed and compiled into Aho-Corasick automata, one for each shard of anchors, and
+that several documents share are gathered by anchor. There the passages that really
+recur are confirmed and compiled into Aho-Corasick automata, one for each shard of anchors, and
 all stretches are streamed through their shard's automaton, which finds every occurrence.
 """
 
@@ -98,47 +98,60 @@ def _marked_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.RecordBatch.from_arrays(columns, ["anchor", "doc_id", "at", "stretch", "words"])
 
 
-def recurring_windows(texts: pa.Array, first_ids: np.ndarray, last_ids: np.ndarray) -> list[list[tuple[int, int]]]:
-    """For each text, the windows that more than one document has, as (place, smallest id
-    that has it). Each text stands in documents from its first to its last id."""
+def recurring_passages(texts: pa.Array, first_ids: np.ndarray, last_ids: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Where passages of several documents stand in distinct texts: text, first word, word
+    after the last, and the smallest id of a document that has the passage.
+
+    Each text stands in documents from its first to its last id. A text that recurs as a
+    whole is one passage; a window that also stands in another text, of an earlier
+    document, is one of its own. Every window that recurs for some document lies in one
+    of these.
+    """
     words = words_of(texts)
     starts = words.run_starts(WINDOW_WORDS)
-    found: list[list[tuple[int, int]]] = [[] for _ in range(len(texts))]
     if not len(starts):
-        return found
+        return (np.zeros(0, np.int64),) * 4
     hashes, text = words.run_hashes(starts, WINDOW_WORDS), words.text_of[starts]
     order = np.argsort(hashes, kind="stable")
     groups = np.flatnonzero(np.concatenate(([True], np.diff(hashes[order]) != 0)))
     first = np.minimum.reduceat(first_ids[text][order], groups)
-    recurs = first < np.maximum.reduceat(last_ids[text][order], groups)
-    if not recurs.any():
-        return found
-    first = first[recurs]
-    symbols = (np.unique(words.hashes, return_inverse=True)[1].ravel() + 1).tolist()
+    apart = first < np.maximum.reduceat(first_ids[text][order], groups)
+    whole = np.flatnonzero((first_ids < last_ids) & (words.counts >= WINDOW_WORDS))
+    begins = np.concatenate((words.offsets[whole], starts[order[groups[apart]]]))
+    lengths = np.concatenate((words.counts[whole], np.full(apart.sum(), WINDOW_WORDS)))
+    earliest = np.concatenate((first_ids[whole], first[apart]))
+
+    symbols = np.unique(words.hashes, return_inverse=True)[1].ravel() + 1
+    # A zero between the texts keeps passages from running over their ends.
+    line = np.zeros(len(symbols) + len(texts), np.int64)
+    line[np.arange(len(symbols)) + words.text_of] = symbols
+    line, symbols = tuple(line.tolist()), tuple(symbols.tolist())
     automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
-    for i, start in enumerate(starts[order[groups[recurs]]].tolist()):
-        automaton.add_word(tuple(symbols[start : start + WINDOW_WORDS]), i)
+    for i, (a, b) in enumerate(zip(begins.tolist(), (begins + lengths).tolist())):
+        automaton.add_word(symbols[a:b], i)
+    if not len(automaton):
+        return (np.zeros(0, np.int64),) * 4
     automaton.make_automaton()
-    for i, (a, b) in enumerate(zip(words.offsets.tolist(), words.offsets[1:].tolist())):
-        found[i] = [(end - WINDOW_WORDS + 1, int(first[k])) for end, k in automaton.iter(tuple(symbols[a:b]))]
-    return found
+    found = np.fromiter(automaton.iter(line), np.dtype((np.int64, 2)))
+    ends, passage = found[:, 0] + 1, found[:, 1]
+    text = np.searchsorted(words.offsets[1:] + np.arange(len(texts)), ends)
+    ends = ends - words.offsets[text] - text
+    return text, ends - lengths[passage], ends, earliest[passage]
 
 
 def _located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Recurring windows of each distinct stretch. Rows come in order of anchor; whole
+    """Recurring passages of each distinct stretch. Rows come in order of anchor; whole
     anchors are taken together until they make up an automaton."""
 
     def searched(rows: pa.Table) -> pa.RecordBatch:
         rows = rows.combine_chunks()
-        texts = rows["words"].combine_chunks()
-        found = recurring_windows(texts, rows["first_id"].to_numpy(), rows["last_id"].to_numpy())
-        kept = [i for i, f in enumerate(found) if f]
-        columns = [
-            rows["stretch"].combine_chunks().take(pa.array(kept, pa.int64())),
-            pa.array([[place for place, _ in found[i]] for i in kept], pa.list_(pa.int64())),
-            pa.array([[first for _, first in found[i]] for i in kept], pa.list_(pa.int64())),
-        ]
-        return pa.RecordBatch.from_arrays(columns, ["stretch", "places", "first_ids"])
+        columns = recurring_passages(rows["words"].combine_chunks(), rows["first_id"].to_numpy(), rows["last_id"].to_numpy())
+        text, *places = columns
+        order = np.argsort(text, kind="stable")
+        kept, at = np.unique(text[order], return_index=True)
+        offsets = pa.array(np.append(at, len(text)), pa.int32())
+        lists = [pa.ListArray.from_arrays(offsets, pa.array(c[order], pa.int64())) for c in places]
+        return pa.RecordBatch.from_arrays([rows["stretch"].combine_chunks().take(pa.array(kept)), *lists], ["stretch", "starts", "ends", "first_ids"])
 
     held: list[pa.RecordBatch] = []
     for batch in slices(batches, "words", AUTOMATON_BYTES):
@@ -157,8 +170,8 @@ def _located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``doc_id, places``: the words at which windows start whose 13 words also stand in
-    a document with a smaller id. Documents without such windows have no row."""
+    """``doc_id, spans``: ranges of words, as start and end, whose 13-word windows also stand
+    in a document with a smaller id. Documents without such windows have no row."""
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
     anchors = docs.mapInArrow(_anchors, "anchor long, doc_id long")
     shared = anchors.repartitionByRange("anchor", "doc_id").sortWithinPartitions("anchor", "doc_id").mapInArrow(_shared, anchors.schema)
@@ -174,30 +187,30 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.first("words").alias("words")
     )
     located = distinct.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        _located, "stretch long, places array<long>, first_ids array<long>"
+        _located, "stretch long, starts array<long>, ends array<long>, first_ids array<long>"
     )
-    earlier = F.filter(F.arrays_zip("places", "first_ids"), lambda w: w["first_ids"] < F.col("doc_id"))
+    earlier = F.filter(F.arrays_zip("starts", "ends", "first_ids"), lambda p: p["first_ids"] < F.col("doc_id"))
+    spans = F.flatten(F.transform(earlier, lambda p: F.array(p["starts"] + F.col("at"), p["ends"] + F.col("at"))))
     return (
         stretches.select("doc_id", "at", "stretch")
         .join(located, "stretch")
-        .select("doc_id", F.transform(earlier, lambda w: w["places"] + F.col("at")).alias("places"))
-        .where(F.size("places") > 0)
+        .select("doc_id", spans.alias("spans"))
+        .where(F.size("spans") > 0)
         .groupBy("doc_id")
-        .agg(F.flatten(F.collect_list("places")).alias("places"))
+        .agg(F.flatten(F.collect_list("spans")).alias("spans"))
     )
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        texts, places = batch.column("text").cast(pa.binary()).to_pylist(), batch.column("places")
+        texts, spans = batch.column("text").cast(pa.binary()).to_pylist(), batch.column("spans")
         kept, n_words, n_removed = [], [], []
         for i, text in enumerate(texts):
             words = (text or b"").split()
-            if places[i].is_valid:
-                steps = np.zeros(len(words) + 1, np.int64)
-                starts = np.unique(places[i].values.to_numpy())
-                steps[starts] += 1
-                steps[starts + WINDOW_WORDS] -= 1
+            if spans[i].is_valid:
+                starts, ends = spans[i].values.to_numpy().reshape(-1, 2).T
+                size = len(words) + 1
+                steps = np.bincount(starts, minlength=size) - np.bincount(ends, minlength=size)
                 left = [w for w, covered in zip(words, np.cumsum(steps).tolist()) if not covered]
             else:
                 left = words

@@ -14,5 +14,5 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     computing everything before them again.
     """
     path = fresh_folder(frame.sparkSession, label)
-    frame.write.parquet(path)
+    frame.write.option("compression", "zstd").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
