@@ -120,7 +120,8 @@ def order_status_counts(labelled: DataFrame) -> DataFrame:
 def execution_slippage(
     trades: DataFrame, prices: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS
 ) -> DataFrame:
-    """Each execution's price against its symbol's opening mid: px / mid − 1."""
+    """Each execution's price against its symbol's opening mid: px / mid − 1, null where
+    the mid is zero."""
     lookup = sized_lookup(prices.select("trade_date", "symbol", "mid"), max_broadcast_rows)
     joined = trades.join(lookup, ["trade_date", "symbol"], "left")
     return joined.select(
@@ -130,7 +131,7 @@ def execution_slippage(
         "side",
         "px_exec",
         "mid",
-        (F.col("px_exec") / F.col("mid") - F.lit(1.0)).alias("rel_diff"),
+        (F.try_divide("px_exec", "mid") - F.lit(1.0)).alias("rel_diff"),
     )
 
 

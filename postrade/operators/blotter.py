@@ -76,7 +76,7 @@ def blotter_orders(tickets: DataFrame, seed: int = 0) -> DataFrame:
         "limit_px",
         F.lit(None).cast("double").alias("slippage"),
     )
-    ranked = rank_within(shaped, ["trade_date"], ["ts_created", "ticket_id"], "seq")
+    ranked = rank_within(shaped, ["trade_date"], "ts_created", "ticket_id", "seq")
     return ranked.withColumn(
         "order_id", uuid_from_key(seed, "blotter", "trade_date", "seq")
     ).select("ticket_id", *ORDER_COLUMNS)

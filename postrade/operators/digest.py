@@ -1,7 +1,7 @@
 """Order-free content digests and run comparison of published tables.
 
 Each row is written in one canonical text form: JSON of its columns in name order,
-nulls written out, -0.0 read as 0.0. A table-date's digest combines the row count
+nulls written out, times to the microsecond, -0.0 read as 0.0. A table-date's digest combines the row count
 with two sums of 60-bit slices of the rows' SHA-256, so row order, files and
 partitioning never matter while different multisets collide with negligible
 chance. ``compare_runs`` compares the canonical rows themselves, exactly.
@@ -26,7 +26,9 @@ def canonical_row(df: DataFrame, exclude: tuple[str, ...] = ("trade_date",)) ->
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
             c = c + F.lit(0.0)
         cols.append(c.alias(f.name))
-    return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
+    micros = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    options = {"ignoreNullFields": "false", "timestampFormat": micros + "XXX", "timestampNTZFormat": micros}
+    return F.to_json(F.struct(*cols), options)
 
 
 def _published(spark: SparkSession, root: str) -> list[tuple[str, DataFrame]]:

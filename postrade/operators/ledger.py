@@ -44,8 +44,6 @@ DESK_KEY = ["trade_date", "desk_id"]
 
 # Trades per fold group. One group's trades are held in memory by one task.
 DEFAULT_CHUNK_ROWS = 200_000
-# Upper bound on the number of keys split into chunks; the list is broadcast.
-DEFAULT_MAX_HOT_KEYS = 100_000
 
 
 def booked(trades: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -80,97 +78,69 @@ def _zero_units() -> Column:
     return F.lit(0).cast("decimal(38,0)")
 
 
-def _load_aggs() -> list[Column]:
-    """Per key: rows booked (copies included), lowest and highest seq."""
-    return [F.count(F.lit(1)).alias("n"), F.min("seq").alias("lo"), F.max("seq").alias("hi")]
+def _chunk_plan(book: DataFrame, chunk_rows: int) -> DataFrame:
+    """Where the fold cuts its large position keys: (key, slot, chunk).
 
-
-def _chunk_width(chunk_rows: int) -> Column:
-    """Seq width of a hot key's chunks: its seq span cut into pieces of about
-    ``chunk_rows`` rows each."""
-    return F.greatest(
-        F.lit(1).cast("bigint"),
-        F.ceil((F.col("hi") - F.col("lo") + 1) * F.lit(chunk_rows) / F.col("n")),
+    A slot is a range of ``chunk_rows`` seqs, which holds as many trades at most, since
+    copies share their seq. Neighbouring slots make up a chunk until it has about
+    ``chunk_rows`` trades and twice that at most, wherever the seqs lie. Only keys with
+    more than ``chunk_rows`` trades are listed, and copies don't count.
+    """
+    slot = F.floor(F.col("seq") / F.lit(chunk_rows)).cast("bigint")
+    slots = book.groupBy(*POS_KEY, slot.alias("slot")).agg(F.count_distinct("seq").alias("n"))
+    key = Window.partitionBy(*POS_KEY)
+    before = F.sum("n").over(key.orderBy("slot").rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")
+    return (
+        slots.withColumns({"trades": F.sum("n").over(key), "before": before})
+        .where(F.col("trades") > chunk_rows)
+        .select(*POS_KEY, "slot", F.floor(F.col("before") / F.lit(chunk_rows)).cast("bigint").alias("chunk"))
     )
 
 
-def key_load(
-    trades: DataFrame,
-    chunk_rows: int | None = DEFAULT_CHUNK_ROWS,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
-) -> DataFrame:
+def key_load(trades: DataFrame, chunk_rows: int | None = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """How the ledger's work spreads over position keys, to size ``chunk_rows``.
 
     One row per (trade_date, desk_id, symbol): ``trades`` (distinct seq), ``rows``
     (as booked, resent copies included), ``share_of_day`` (its trades over all trades
     of the date), ``split`` (whether the fold cuts the key into seq ranges) and
-    ``chunks`` (how many seq ranges its span is cut into, 1 when not split; a range
-    without trades folds nothing). Splitting follows the fold exactly: keys over
-    ``chunk_rows`` rows, the ``max_hot_keys`` largest first.
+    ``chunks`` (into how many).
     """
     book = booked(trades.select(*LEDGER_COLUMNS))
-    stats = book.groupBy(*POS_KEY).agg(*_load_aggs(), F.count_distinct("seq").alias("trades"))
+    stats = book.groupBy(*POS_KEY).agg(F.count(F.lit(1)).alias("n"), F.count_distinct("seq").alias("trades"))
     days = stats.groupBy("trade_date").agg(F.sum("trades").alias("day_trades"))
     if chunk_rows:
-        # The same bounded top list the fold splits: at most max_hot_keys rows.
-        hot = (
-            stats.filter(F.col("n") > chunk_rows)
-            .orderBy(F.desc("n"), *POS_KEY)
-            .limit(max_hot_keys)
-            .select(
-                *POS_KEY,
-                F.lit(True).alias("split"),
-                (F.floor((F.col("hi") - F.col("lo")) / _chunk_width(chunk_rows)) + 1).cast("bigint").alias("ranges"),
-            )
-        )
-        stats = stats.join(hot, POS_KEY, "left")
-        split = F.coalesce(F.col("split"), F.lit(False))
-        chunks = F.when(split, F.col("ranges")).otherwise(F.lit(1).cast("bigint"))
+        cut = _chunk_plan(book, chunk_rows).groupBy(*POS_KEY).agg(F.count_distinct("chunk").alias("cut"))
+        stats = stats.join(cut, POS_KEY, "left")
     else:
-        split, chunks = F.lit(False), F.lit(1).cast("bigint")
+        stats = stats.withColumn("cut", F.lit(None).cast("bigint"))
     return stats.join(days, "trade_date").select(
         *POS_KEY,
         "trades",
         F.col("n").alias("rows"),
         (F.col("trades") / F.col("day_trades")).alias("share_of_day"),
-        split.alias("split"),
-        chunks.alias("chunks"),
+        F.col("cut").isNotNull().alias("split"),
+        F.coalesce("cut", F.lit(1).cast("bigint")).alias("chunks"),
     )
 
 
-def _assign_chunks(book: DataFrame, chunk_rows: int | None, max_hot_keys: int):
-    """Adds ``chunk``: 0 for ordinary keys, a seq-range index for hot keys.
+def _assign_chunks(book: DataFrame, chunk_rows: int | None) -> tuple[DataFrame, bool]:
+    """Adds ``chunk``: 0 for ordinary keys, a seq-range index for large ones. Returns the
+    chunked trades and whether any key was split.
 
-    Returns the chunked trades and whether any key was split. The hot-key list is
-    at most ``max_hot_keys`` rows, so collecting and broadcasting it is bounded;
-    keys past that bound fold in one piece, which is still exact.
+    A count of rows per key comes first; it is a single pass without the trades' values
+    and settles the usual case, in which no key is large.
     """
-    zero_chunk = book.withColumn("chunk", F.lit(0).cast("bigint"))
+    whole = book.withColumn("chunk", F.lit(0).cast("bigint"))
     if not chunk_rows:
-        return zero_chunk, False
-    stats = book.groupBy(*POS_KEY).agg(*_load_aggs())
-    hot_rows = (
-        stats.filter(F.col("n") > chunk_rows)
-        .orderBy(F.desc("n"), *POS_KEY)
-        .limit(max_hot_keys)
-        .select(*POS_KEY, "lo", _chunk_width(chunk_rows).alias("width"))
-        .collect()
-    )
-    if not hot_rows:
-        return zero_chunk, False
-    spark = book.sparkSession
-    hot = spark.createDataFrame(
-        hot_rows,
-        "trade_date date, desk_id string, symbol string, lo bigint, width bigint",
-    )
-    out = book.join(F.broadcast(hot), POS_KEY, "left")
-    chunked = out.withColumn(
-        "chunk",
-        F.when(F.col("width").isNull(), F.lit(0).cast("bigint")).otherwise(
-            F.floor((F.col("seq") - F.col("lo")) / F.col("width")).cast("bigint")
-        ),
-    ).drop("lo", "width")
-    return chunked, True
+        return whole, False
+    large = book.groupBy(*POS_KEY).count().where(F.col("count") > chunk_rows).select(*POS_KEY)
+    if large.isEmpty():
+        return whole, False
+    plan = _chunk_plan(book.join(large, POS_KEY, "left_semi"), chunk_rows)
+    slot = F.floor(F.col("seq") / F.lit(chunk_rows)).cast("bigint")
+    placed = book.withColumn("slot", slot).join(plan, [*POS_KEY, "slot"], "left")
+    chunk = F.coalesce("chunk", F.lit(0).cast("bigint"))
+    return placed.select(*book.columns, chunk.alias("chunk")), True
 
 
 def _chunk_entry_shares(chunked: DataFrame, split: bool) -> DataFrame | None:
@@ -294,7 +264,6 @@ def _outputs(state: str, with_cash: bool) -> list[Column]:
 def fold_positions(
     trades: DataFrame,
     chunk_rows: int | None = DEFAULT_CHUNK_ROWS,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
 ) -> DataFrame:
     """Final ledger state per position key, with trade count and last seq applied.
 
@@ -306,7 +275,7 @@ def fold_positions(
     """
     book = booked(trades)
     with_cash = _carries_cash(book)
-    chunked, split = _assign_chunks(book, chunk_rows, max_hot_keys)
+    chunked, split = _assign_chunks(book, chunk_rows)
     entry = _chunk_entry_shares(chunked, split)
     folded = _fold_chunks(chunked, entry)
     if not split:
@@ -507,7 +476,6 @@ def _entry_states(chunked: DataFrame, entry: DataFrame) -> DataFrame:
 def position_history(
     trades: DataFrame,
     chunk_rows: int | None = DEFAULT_CHUNK_ROWS,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
     include_trade: bool = False,
     marks: DataFrame | None = None,
 ) -> DataFrame:
@@ -528,7 +496,7 @@ def position_history(
     else:
         with_flow = trades.select(*LEDGER_COLUMNS, "trade_id", fo.cash_flow().alias("flow"))
         book = booked(with_flow, keep=("trade_id", "flow"))
-    chunked, split = _assign_chunks(book, chunk_rows, max_hot_keys)
+    chunked, split = _assign_chunks(book, chunk_rows)
     entry = _chunk_entry_shares(chunked, split)
     if entry is not None:
         states = entry.join(_entry_states(chunked, entry), POS_KEY + ["chunk"], "left")
@@ -590,35 +558,11 @@ def running_cash(trades: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> Dat
 
     A desk-day can hold half of a day's trades, so the running sum is cut into seq
     ranges of ``chunk_rows``: each range gets the exact total of the ranges before it,
-    then a bounded window adds its own trades. Sums are exact decimals, so the last
-    row of a desk-day equals ``desk_cash``.
+    then a bounded window adds its own trades. Sums are exact, so the last row of a
+    desk-day equals ``desk_cash``; from a NaN price on, cash is NaN.
     """
-    flows = trade_cash_flow(trades).withColumn(
-        "chunk", F.floor(F.col("seq") / F.lit(chunk_rows)).cast("bigint")
-    )
-    whole = F.col("flow").cast("decimal(38,0)")
-    flows = flows.withColumns(
-        {
-            "w": whole,
-            "m": F.round((F.col("flow") - whole.cast("double")) * F.lit(1e9)).cast("decimal(38,0)"),
-        }
-    )
-    totals = flows.groupBy(*DESK_KEY, "chunk").agg(F.sum("w").alias("tw"), F.sum("m").alias("tm"))
-    earlier = Window.partitionBy(*DESK_KEY).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *DESK_KEY,
-        "chunk",
-        F.coalesce(F.sum("tw").over(earlier), F.lit(0).cast("decimal(38,0)")).alias("ow"),
-        F.coalesce(F.sum("tm").over(earlier), F.lit(0).cast("decimal(38,0)")).alias("om"),
-    )
-    within = Window.partitionBy(*DESK_KEY, "chunk").orderBy("seq").rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    joined = flows.join(offsets, DESK_KEY + ["chunk"], "inner")
-    cash = (F.col("ow") + F.sum("w").over(within)).cast("double") + (
-        F.col("om") + F.sum("m").over(within)
-    ).cast("double") / F.lit(1e9)
-    return joined.select("trade_date", "seq", "desk_id", "flow", (cash + F.lit(0.0)).alias("cash"))
+    flows = running_total(trade_cash_flow(trades), "flow", chunk_rows)
+    return flows.select("trade_date", "seq", "desk_id", "flow", F.col("total").alias("cash"))
 
 
 def running_total(rows: DataFrame, value: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
@@ -628,7 +572,7 @@ def running_total(rows: DataFrame, value: str, chunk_rows: int = DEFAULT_CHUNK_R
     Cut into seq ranges of ``chunk_rows`` as ``running_cash`` is, so no window holds
     more than one range of a desk's day. Terms are summed as exact parts, so the
     total after the last row equals ``exact_sum`` of all terms; from the first NaN or
-    infinite term on, the total is the plain sum of those terms.
+    infinite term on, the total is that, too.
     """
     units, billionths, odd = money_parts(F.col(value))
     parts = rows.withColumns(

@@ -1,10 +1,4 @@
-"""Row numbers within large groups without sending a group to one task.
-
-``row_number()`` over ``Window.partitionBy(group)`` sorts each whole group in one
-task. ``rank_within`` range-partitions by ``(group, order)`` instead: every Spark
-partition holds a contiguous slice of the sort order, each slice is numbered
-locally, and each slice's start is the count of rows of its group in earlier slices.
-"""
+"""Row numbers within large groups without sending a group to one task."""
 
 from __future__ import annotations
 
@@ -12,26 +6,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def rank_within(
-    df: DataFrame, group: list[str], order: list[str], name: str = "rank", partitions: int | None = None
-) -> DataFrame:
-    """Adds ``name``: the 1-based position of each row within ``group`` by ``order``.
+def rank_within(df: DataFrame, group: list[str], time: str, tie: str, name: str = "rank") -> DataFrame:
+    """Adds ``name``: the 1-based position of each row within ``group`` by ``time``, then
+    ``tie``, which is unique among rows of one time.
 
-    ``order`` must be unique within a group for the numbering to be deterministic.
+    Rows are numbered within each time, after as many rows as all earlier times hold.
+    The numbering depends on the rows alone, not on how they are partitioned.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sliced = df.repartitionByRange(n, *group, *order).withColumn("_slice", F.spark_partition_id())
-    local = sliced.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_slice", *group).orderBy(*order))
-    )
-    counts = sliced.groupBy(*group, "_slice").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        *group, "_slice", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
-    )
+    counts = df.groupBy(*group, time).agg(F.count(F.lit(1)).alias("_n"))
+    until = Window.partitionBy(*group).orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
+    before = counts.select(*group, time, (F.sum("_n").over(until) - F.col("_n")).alias("_before"))
+    local = F.row_number().over(Window.partitionBy(*group, time).orderBy(tie))
     return (
-        local.join(offsets, group + ["_slice"], "inner")
-        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
-        .drop("_slice", "_local", "_offset")
+        df.withColumn("_local", local)
+        .join(before, [*group, time])
+        .withColumn(name, (F.col("_before") + F.col("_local")).cast("bigint"))
+        .select(*df.columns, name)
     )

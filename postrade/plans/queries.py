@@ -64,12 +64,19 @@ def _engine_trades_with_copies(spark: SparkSession, root: str) -> DataFrame:
     return fills.fill_orders(src.order_flow(spark, root), _prices(spark, root), seed=SEED)
 
 
+def _stored(frame: DataFrame, label: str) -> DataFrame:
+    path = fresh_folder(frame.sparkSession, label)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def _settle_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Orders, trades, positions and P&L as a settlement run builds them."""
     orders = src.orders_once(spark, root)
     prices = _prices(spark, root)
-    trades = fills.fill_orders(orders, prices, seed=SEED)
-    positions = ledger.daily_positions(trades)
+    # Several tables and the list of dates are worked out from these, so they are stored.
+    trades = _stored(fills.fill_orders(orders, prices, seed=SEED), "trades")
+    positions = _stored(ledger.daily_positions(trades), "positions")
     pnl = settle.settled_pnl(trades, positions, prices, settle.desk_spine(orders))
     return {
         "orders": orders.select(*schemas.ORDERS.fieldNames()),
@@ -481,6 +488,6 @@ def stream_positions(spark, root):
 
 
 def stream_pnl(spark, root):
-    out, ck, base = _stream_folders(spark, "stream_pnl")
+    out, ck, _ = _stream_folders(spark, "stream_pnl")
     execs = streams.read_stream(spark, f"{root}/executions.parquet", schemas.EXECUTIONS)
-    return streams.run_stream_pnl(spark, execs, src.eod_marks_once(spark, root), out, f"{base}/snapshot", ck)
+    return streams.run_stream_pnl(spark, execs, src.eod_marks_once(spark, root), out, ck)

@@ -310,23 +310,22 @@ SELECT trade_date, desk_id, count(*) AS trades, min(net) AS low_net_pnl, arg_max
 FROM p GROUP BY ALL
 """
 
-# The ledger's default split threshold (rows per key) and bound on split keys.
+# The ledger's default number of trades that one task folds.
 _CHUNK_ROWS = 200_000
-_MAX_HOT_KEYS = 100_000
 
 HOT_KEY_PROFILE = f"""
 WITH b AS (SELECT trade_date, coalesce(desk_id, 'US_AGENCY') AS desk_id, symbol, seq FROM executions),
-s AS (SELECT trade_date, desk_id, symbol, count(*) AS n, min(seq) AS lo, max(seq) AS hi,
-             count(DISTINCT seq) AS trades
-      FROM b GROUP BY ALL),
+s AS (SELECT trade_date, desk_id, symbol, count(*) AS n, count(DISTINCT seq) AS trades FROM b GROUP BY ALL),
 d AS (SELECT trade_date, sum(trades) AS day_trades FROM s GROUP BY ALL),
-h AS (SELECT trade_date, desk_id, symbol,
-             CAST(floor((hi - lo) / greatest(1, ceil((hi - lo + 1) * {_CHUNK_ROWS} / n))) + 1 AS BIGINT) AS ranges
-      FROM s WHERE n > {_CHUNK_ROWS}
-      ORDER BY n DESC, trade_date, desk_id, symbol LIMIT {_MAX_HOT_KEYS})
+slots AS (SELECT trade_date, desk_id, symbol, seq // {_CHUNK_ROWS} AS slot, count(DISTINCT seq) AS n
+          FROM b GROUP BY ALL),
+c AS (SELECT trade_date, desk_id, symbol,
+             (sum(n) OVER (PARTITION BY trade_date, desk_id, symbol ORDER BY slot) - n) // {_CHUNK_ROWS} AS chunk
+      FROM slots),
+h AS (SELECT trade_date, desk_id, symbol, count(DISTINCT chunk) AS chunks FROM c GROUP BY ALL)
 SELECT s.trade_date, s.desk_id, s.symbol, s.trades, s.n AS rows, s.trades / d.day_trades AS share_of_day,
-       h.ranges IS NOT NULL AS split, coalesce(h.ranges, 1) AS chunks
-FROM s JOIN d USING (trade_date) LEFT JOIN h USING (trade_date, desk_id, symbol)
+       s.trades > {_CHUNK_ROWS} AS split, if(s.trades > {_CHUNK_ROWS}, h.chunks, 1) AS chunks
+FROM s JOIN d USING (trade_date) JOIN h USING (trade_date, desk_id, symbol)
 """
 
 POSITION_EXTREMES = f"""

@@ -24,12 +24,12 @@ from postrade.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, release_lookups
 from postrade.sources import sinks
 from postrade.sources.tables import ORDER_KEY
 
-_DATE_ARG = re.compile(r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$")
+_DATE_ARG = re.compile(r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})")
 
 
 def parse_trade_date(text: str) -> dt.date:
     """A trade date given as text: four-digit year, one- or two-digit month and day."""
-    m = _DATE_ARG.match(text or "")
+    m = _DATE_ARG.fullmatch(text or "")
     if not m:
         raise ValueError(f"invalid trade date {text!r}: expected YYYY-MM-DD")
     try:

@@ -7,11 +7,14 @@ pnl.csv, meta.json}``. Only dates with a manifest are read; others are skipped.
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postrade import schemas
 from postrade.sources import fs
@@ -43,6 +46,39 @@ def read_days(
     return _read_day_folders(spark, root, table, first, last)
 
 
+def _read_csv_by_name(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
+    """Rows of CSV files whose headers may differ: columns go by name, absent ones are
+    null, and a file without columns has no rows. Files with one header are read together,
+    and the driver sees one header line for each file."""
+    lines = spark.read.text(paths).where("_metadata.file_block_start = 0").select(
+        F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("line")
+    )
+    by_header: dict[str, list[str]] = {}
+    for r in lines.groupBy("file").agg(F.min_by("value", "line").alias("header")).collect():
+        if r.header.strip(' ,"'):
+            by_header.setdefault(r.header, []).append(r.file)
+    parts = []
+    for header, files in sorted(by_header.items()):
+        names = next(csv.reader([header]))
+        # Read as text under the file's own names, then cast.
+        found = T.StructType([T.StructField(n, T.StringType()) for n in names])
+        rows = spark.read.schema(found).option("header", "true").option("escape", '"').csv(files)
+        parts.append(
+            rows.select(
+                *[
+                    (F.col(f"`{f.name}`") if f.name in names else F.lit(None)).cast(f.dataType).alias(f.name)
+                    for f in schema.fields
+                    if f.name != "trade_date"
+                ],
+                F.col("_metadata"),
+            )
+        )
+    if not parts:
+        empty = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name != "trade_date")
+        return spark.createDataFrame([], f"{empty}, _metadata struct<file_path string>")
+    return reduce(DataFrame.unionAll, parts)
+
+
 def _read_day_folders(spark: SparkSession, root: str, table: str, first: dt.date, last: dt.date) -> DataFrame:
     schema = schemas.DAY_TABLES[table]
     days = [
@@ -65,19 +101,6 @@ def _read_day_folders(spark: SparkSession, root: str, table: str, first: dt.date
         raw = line_numbers(raw, F.col("_metadata.file_path"), "_line")
         out = raw.withColumn("seq", F.coalesce(F.col("seq"), F.col("_line")))
     else:
-        # Columns are matched by header name; absent ones read as null.
-        raw = (
-            spark.read.option("header", "true").option("escape", '"').csv(paths)
-            .withColumn("_folder_date", folder_date)
-        )
-        present = set(raw.columns)
-        out = raw.select(
-            "_folder_date",
-            *[
-                (F.col(f"`{f.name}`") if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
-                for f in schema.fields
-                if f.name != "trade_date"
-            ],
-        )
+        out = _read_csv_by_name(spark, paths, schema).withColumn("_folder_date", folder_date)
     out = out.withColumn("trade_date", F.col("_folder_date"))
     return out.select(*schema.fieldNames())

@@ -244,8 +244,8 @@ def write_jsonl(df: DataFrame, folder: str, partitions: int | None = None) -> No
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ready = _jsonl_ready(df).withColumn("_day", F.col("trade_date"))
     (
-        ready.repartitionByRange(n, "trade_date", "seq")
-        .sortWithinPartitions("trade_date", "seq")
+        ready.repartitionByRange(n, "_day", "seq")
+        .sortWithinPartitions("_day", "seq")
         .write.mode("overwrite")
         .option("ignoreNullFields", "false")
         .option("encoding", "UTF-8")
@@ -347,14 +347,17 @@ def export_day_folders(
     """Write ``<root>/YYYY-MM-DD/`` folders; returns (trade_date, file_name, rows).
 
     Each table is written once for all dates into a scratch folder under ``root``,
-    then each date's output is moved into its day folder; meta.json comes last.
+    then each date's output is moved into its day folder; meta.json comes last. With
+    ``overwrite``, what a day folder held before is moved to ``<root>/_replaced-…/``,
+    where it stays until someone deletes it.
     """
     dates = dates_of(list(tables.values()))
     existing = [d for d in dates if fs.exists(spark, f"{root}/{d.isoformat()}")]
     if existing and not overwrite:
         raise FileExistsError(
-            f"{root} already holds {', '.join(d.isoformat() for d in existing)} (use overwrite=True)"
+            f"day folders exist under {root} for {', '.join(d.isoformat() for d in existing)}; pass overwrite to replace them"
         )
+    replaced = f"{root}/_replaced-{uuid.uuid4().hex}"
     scratch = f"{root}/_export-{uuid.uuid4().hex}"
     counts: dict[tuple[dt.date, str], int] = {}
     for table in TABLE_ORDER:
@@ -373,17 +376,14 @@ def export_day_folders(
     manifest = day_manifest(manifest_counts, seed, engine_version)
     for d in dates:
         day = f"{root}/{d.isoformat()}"
-        if fs.exists(spark, f"{day}/meta.json"):
-            # Withdraw the old manifest before replacing the day's files.
-            _empty(spark, schemas.MANIFEST).write.mode("overwrite").json(f"{day}/meta.json")
+        if fs.exists(spark, day):
+            # The folder goes as a whole, so a half-replaced day has no manifest.
+            fs.rename(spark, day, f"{replaced}/{d.isoformat()}")
         for table in TABLE_ORDER:
             src = f"{scratch}/{table}/_day={d.isoformat()}"
             dst = f"{day}/{DAY_FILES[table]}"
-            if not fs.exists(spark, dst) and fs.exists(spark, src):
+            if fs.exists(spark, src):
                 fs.rename(spark, src, dst)
-            elif fs.exists(spark, src):
-                # Replacing an existing day: Spark's overwrite swaps the folder's content.
-                spark.read.text(src).write.mode("overwrite").text(dst)
             else:
                 empty = _empty(spark, tables[table].schema)
                 if DAY_FILES[table].endswith(".jsonl"):

@@ -2,37 +2,33 @@
 position ledger and the desk P&L snapshot.
 
 Orders and executions are read as file streams with their declared schemas; quotes
-and marks are static. Progress lives in each query's checkpoint, so a stopped job
-restarts where it left off without losing or repeating rows.
-
-Event time is the booking date. Rows may arrive days after their date (resends,
-late venue reports), so the watermark delay ``lateness`` must cover the feed's
-longest delay: state for a date is dropped only once the watermark passes the end
-of that date plus ``lateness``, and rows older than the watermark would be
-dropped. The default covers a calendar month.
+and marks are static. Each micro-batch first enters a log of what arrived, by booking
+date. Results then follow from the log: new rows are those whose (trade_date, seq) no
+earlier batch has, and dates that a batch touched are worked out anew by the batch
+operators. So late and resent rows need no time limit, nothing is kept in memory
+between batches, and results don't depend on batch boundaries or the order of arrival.
+
+A batch costs as much as the dates that it touches, however many batches came before.
+Progress lives in each query's checkpoint; a batch that is delivered again after a
+restart replaces its own part of the log.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from postrade import schemas
 from postrade.functions import orders as fo
-from postrade.operators import fills, valuation
+from postrade.operators import fills, ledger, valuation
 from postrade.operators.activity import order_status_counts
 from postrade.operators.joins import release_lookups
 from postrade.sources import fs
 
-DEFAULT_LATENESS_DAYS = 31
-EVENT = "_event"
+KEY = ["trade_date", "seq"]
 
 
 def read_stream(
@@ -49,10 +45,9 @@ def read_stream(
     return reader.parquet(source)
 
 
-def _with_event_time(df: DataFrame, lateness_days: int) -> DataFrame:
-    return df.withColumn(EVENT, F.col("trade_date").cast("timestamp")).withWatermark(
-        EVENT, f"{int(lateness_days)} days"
-    )
+def _start(rows: DataFrame, each_batch: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool):
+    writer = rows.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def _run(query) -> None:
@@ -66,33 +61,87 @@ def _run(query) -> None:
         raise exc
 
 
+class ArrivalLog:
+    """Rows as they arrived: one for each (trade_date, seq) of a batch, with ``arrivals``,
+    the number of its copies there. Stored by batch, then by date."""
+
+    def __init__(self, path: str, schema: T.StructType):
+        self.path = path
+        self.schema = T.StructType([*schema.fields, T.StructField("arrivals", T.LongType()), T.StructField("batch_id", T.LongType())])
+
+    def add(self, batch: DataFrame, batch_id: int) -> list:
+        """Store a batch and return its dates."""
+        rest = [c for c in batch.columns if c not in KEY]
+        rows = batch.groupBy(*KEY).agg(F.first(F.struct(*rest)).alias("row"), F.count(F.lit(1)).alias("arrivals"))
+        folder = f"{self.path}/batch_id={batch_id}"
+        (
+            rows.select(*KEY, "row.*", "arrivals")
+            .repartition("trade_date", F.pmod("seq", F.lit(8)))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy("trade_date")
+            .parquet(folder)
+        )
+        names = fs.list_dir_names(batch.sparkSession, folder)
+        return [n.partition("=")[2] for n in names if n.startswith("trade_date=")]
+
+    def rows(self, spark: SparkSession, dates: list) -> DataFrame:
+        """All arrivals of some dates, read from these dates' files."""
+        if not dates:
+            return spark.createDataFrame([], self.schema)
+        log = spark.read.schema(self.schema).parquet(self.path)
+        return log.where(F.col("trade_date").isin([F.lit(d).cast("date") for d in dates]))
+
+    def new_rows(self, spark: SparkSession, dates: list, batch_id: int) -> DataFrame:
+        """Rows of a batch that no earlier batch had."""
+        rows = self.rows(spark, dates)
+        earlier = rows.where(F.col("batch_id") < batch_id).select(*KEY)
+        return rows.where(F.col("batch_id") == batch_id).join(earlier, KEY, "left_anti")
+
+
+def _replace_dates(result: DataFrame, output: str) -> None:
+    """Put new rows in place of those that ``output`` holds for the same dates."""
+    (
+        result.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("trade_date")
+        .parquet(output)
+    )
+
+
+def _refreshed(
+    rows: DataFrame, schema: T.StructType, log: str, output: str, checkpoint: str, work_out: Callable[[DataFrame], DataFrame], available_now: bool
+):
+    """After each batch, ``output`` holds ``work_out`` of all arrivals of every date."""
+    arrivals = ArrivalLog(log, schema)
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        dates = arrivals.add(batch, batch_id)
+        if dates:
+            _replace_dates(work_out(arrivals.rows(batch.sparkSession, dates)), output)
+
+    return _start(rows, refresh, checkpoint, available_now)
+
+
 # ---------------------------------------------------------------- fills
 
 
 def stream_fills(
-    orders: DataFrame,
-    prices: DataFrame,
-    output: str,
-    checkpoint: str,
-    seed: int = 0,
-    lateness_days: int = DEFAULT_LATENESS_DAYS,
-    available_now: bool = True,
+    orders: DataFrame, prices: DataFrame, output: str, checkpoint: str, seed: int = 0, available_now: bool = True
 ):
     """Fill streamed orders against static opening prices; append trades to ``output``.
 
-    Resent rows (same trade_date and seq) are dropped across batches and restarts.
-    Returns the started query.
+    An order that came before, however long ago, is not filled again. Returns the
+    started query.
     """
-    once = _with_event_time(orders, lateness_days).dropDuplicates([EVENT, "seq"]).drop(EVENT)
-    trades = fills.fill_orders(once, prices, seed=seed)
-    writer = (
-        trades.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    log = ArrivalLog(f"{output}-arrived", schemas.ORDER_FLOW)
+
+    def fill(batch: DataFrame, batch_id: int) -> None:
+        dates = log.add(batch, batch_id)
+        new = log.new_rows(batch.sparkSession, dates, batch_id).select(*schemas.ORDER_FLOW.fieldNames())
+        fills.fill_orders(new, prices, seed=seed).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+
+    return _start(orders, fill, checkpoint, available_now)
 
 
 def run_stream_fills(spark: SparkSession, orders: DataFrame, prices: DataFrame, output: str, checkpoint: str, seed: int = 0) -> DataFrame:
@@ -103,29 +152,13 @@ def run_stream_fills(spark: SparkSession, orders: DataFrame, prices: DataFrame,
 # ---------------------------------------------------------------- status counts
 
 
-def stream_order_status(
-    orders: DataFrame,
-    prices: DataFrame,
-    output: str,
-    checkpoint: str,
-    lateness_days: int = DEFAULT_LATENESS_DAYS,
-    available_now: bool = True,
-):
-    """Running order counts per date, desk and fill status; ``output`` is rewritten
-    with the full counts after every micro-batch."""
-    once = _with_event_time(orders, lateness_days).dropDuplicates([EVENT, "seq"]).drop(EVENT)
-    counts = order_status_counts(fills.label_orders(once, prices))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
-
-    writer = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+def stream_order_status(orders: DataFrame, prices: DataFrame, output: str, checkpoint: str, available_now: bool = True):
+    """Order counts per date, desk and fill status in ``output``, kept up to date."""
+
+    def counts(arrived: DataFrame) -> DataFrame:
+        return order_status_counts(fills.label_orders(arrived.dropDuplicates(KEY), prices))
+
+    return _refreshed(orders, schemas.ORDER_FLOW, f"{output}-arrived", output, checkpoint, counts, available_now)
 
 
 def run_stream_order_status(spark: SparkSession, orders: DataFrame, prices: DataFrame, output: str, checkpoint: str) -> DataFrame:
@@ -135,154 +168,28 @@ def run_stream_order_status(spark: SparkSession, orders: DataFrame, prices: Data
 
 # ---------------------------------------------------------------- positions
 
-_STATE = T.StructType(
-    [
-        T.StructField("s", T.LongType()),
-        T.StructField("b", T.DoubleType()),
-        T.StructField("r", T.DoubleType()),
-        T.StructField("last_seq", T.LongType()),
-        T.StructField("skipped", T.LongType()),
-        T.StructField("cash", T.DoubleType()),
-    ]
-)
-
-POSITION_STATE = T.StructType(
-    [
-        T.StructField("trade_date", T.DateType()),
-        T.StructField("desk_id", T.StringType()),
-        T.StructField("symbol", T.StringType()),
-        T.StructField("shares", T.LongType()),
-        T.StructField("cost_basis", T.DoubleType()),
-        T.StructField("realised_pnl", T.DoubleType()),
-        T.StructField("last_seq", T.LongType()),
-        T.StructField("skipped", T.LongType()),
-        T.StructField("cash", T.DoubleType()),
-    ]
-)
-
-
-def _position_updates(lateness_days: int):
-    lateness_ms = int(lateness_days) * 86_400_000
-
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            # The day is closed: its final state is already in the output table.
-            state.remove()
-            return
-        trade_date, desk_id, symbol = key
-        if state.exists:
-            s, b, r, last_seq, skipped, cash = state.get
-        else:
-            s, b, r, last_seq, skipped, cash = 0, 0.0, 0.0, None, 0, 0.0
-        parts = list(batches)
-        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        seqs = rows["seq"].to_numpy()
-        order = np.argsort(seqs, kind="stable")
-        for seq, buy, q, p, fee in zip(
-            seqs[order].tolist(),
-            rows["is_buy"].to_numpy()[order].tolist(),
-            rows["q"].to_numpy()[order].tolist(),
-            rows["p"].to_numpy()[order].tolist(),
-            rows["fee"].to_numpy()[order].tolist(),
-        ):
-            if last_seq is not None and seq <= last_seq:
-                skipped += 1
-                continue
-            if buy:
-                s2 = s + q
-                if s2 != 0:
-                    b = (b * s + p * q) / s2
-                cash = cash + (-(p * q) - fee)
-            else:
-                s2 = s - q
-                r = r + (p - b) * q
-                if s2 == 0:
-                    b = 0.0
-                cash = cash + (p * q - fee)
-            s = s2
-            last_seq = seq
-        state.update((s, b, r, last_seq, skipped, cash))
-        day_end = dt.datetime.combine(trade_date + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
-        state.setTimeoutTimestamp(int(day_end.timestamp() * 1000) + lateness_ms)
-        yield pd.DataFrame(
-            {
-                "trade_date": [trade_date],
-                "desk_id": [desk_id],
-                "symbol": [symbol],
-                "shares": [s],
-                "cost_basis": [b + 0.0],
-                "realised_pnl": [r + 0.0],
-                "last_seq": [last_seq],
-                "skipped": [skipped],
-                "cash": [cash + 0.0],
-            }
-        )
-
-    return update
-
-
-def position_states(executions: DataFrame, lateness_days: int = DEFAULT_LATENESS_DAYS) -> DataFrame:
-    """Streaming DataFrame of the latest ledger state of every key a batch touched."""
-    book = _with_event_time(
-        executions.select(
-            "trade_date",
-            "seq",
-            fo.desk_or_default().alias("desk_id"),
-            "symbol",
-            fo.is_buy("side").alias("is_buy"),
-            F.col("qty_exec").alias("q"),
-            F.col("px_exec").alias("p"),
-            "fee",
-        ),
-        lateness_days,
-    )
-    return book.groupBy("trade_date", "desk_id", "symbol").applyInPandasWithState(
-        _position_updates(lateness_days),
-        POSITION_STATE,
-        _STATE,
-        "update",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-
-
-def latest_positions(spark: SparkSession, updates: str) -> DataFrame:
-    """The position table: the newest state of every key in the per-batch update log."""
-    log_schema = T.StructType(POSITION_STATE.fields + [T.StructField("batch_id", T.LongType())])
-    log = spark.read.schema(log_schema).parquet(updates)
-    latest = log.groupBy("trade_date", "desk_id", "symbol").agg(
-        F.max_by(F.struct(*[c for c in POSITION_STATE.fieldNames() if c not in ("trade_date", "desk_id", "symbol")]), "batch_id").alias("st")
-    )
-    return latest.select("trade_date", "desk_id", "symbol", "st.*")
-
 
-def _write_updates(batch: DataFrame, batch_id: int, updates: str) -> None:
-    # One folder per batch id, replaced on replay, so a batch delivered twice is harmless.
-    batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-        f"{updates}/batch_id={batch_id}"
+def current_positions(arrived: DataFrame) -> DataFrame:
+    """``daily_positions`` of all arrivals, with each key's highest seq and the number of
+    copies that were not booked again."""
+    key = ["trade_date", "desk_id", "symbol"]
+    seen = arrived.withColumn("desk_id", fo.desk_or_default()).groupBy(*key).agg(
+        F.max("seq").alias("last_seq"), (F.sum("arrivals") - F.count_distinct("seq")).alias("skipped")
     )
+    positions = ledger.daily_positions(arrived.select(*schemas.EXECUTIONS.fieldNames()).dropDuplicates(KEY))
+    seen = seen.select(*[F.col(c).alias(f"_{c}") for c in key], "last_seq", "skipped")
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key]
+    return positions.join(seen, same).drop(*[f"_{c}" for c in key])
 
 
-def stream_positions(
-    executions: DataFrame,
-    updates: str,
-    checkpoint: str,
-    lateness_days: int = DEFAULT_LATENESS_DAYS,
-    available_now: bool = True,
-):
-    """Keep per-key ledger state as executions stream in; upsert into ``updates``."""
-    states = position_states(executions, lateness_days)
-    writer = (
-        states.writeStream.outputMode("update")
-        .foreachBatch(lambda b, i: _write_updates(b, i, updates))
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+def stream_positions(executions: DataFrame, output: str, checkpoint: str, available_now: bool = True):
+    """One row per position key in ``output``, corrected by late trades at any time."""
+    return _refreshed(executions, schemas.EXECUTIONS, f"{output}-arrived", output, checkpoint, current_positions, available_now)
 
 
-def run_stream_positions(spark: SparkSession, executions: DataFrame, updates: str, checkpoint: str) -> DataFrame:
-    _run(stream_positions(executions, updates, checkpoint))
-    return latest_positions(spark, updates).select(
+def run_stream_positions(spark: SparkSession, executions: DataFrame, output: str, checkpoint: str) -> DataFrame:
+    _run(stream_positions(executions, output, checkpoint))
+    return spark.read.parquet(output).select(
         "trade_date", "desk_id", "symbol", "shares", "cost_basis", "realised_pnl", "last_seq", "skipped"
     )
 
@@ -290,42 +197,15 @@ def run_stream_positions(spark: SparkSession, executions: DataFrame, updates: st
 # ---------------------------------------------------------------- P&L
 
 
-def snapshot_from_states(positions: DataFrame, marks: DataFrame) -> DataFrame:
-    """Desk P&L from ledger states carrying each key's cash."""
-    cash = positions.groupBy("trade_date", "desk_id").agg(F.sum("cash").alias("cash"))
-    marked = valuation.mark_positions(positions.drop("cash", "last_seq", "skipped"), marks)
-    return valuation.pnl_from_parts(valuation.desk_valuation(marked), cash).select(*valuation.PNL_COLUMNS)
-
+def stream_pnl(executions: DataFrame, marks: DataFrame, output: str, checkpoint: str, available_now: bool = True):
+    """Every desk's P&L of every date so far in ``output``, kept up to date."""
 
-def stream_pnl(
-    executions: DataFrame,
-    marks: DataFrame,
-    updates: str,
-    snapshot: str,
-    checkpoint: str,
-    lateness_days: int = DEFAULT_LATENESS_DAYS,
-    available_now: bool = True,
-):
-    """After every micro-batch, rewrite ``snapshot`` with every desk-day's P&L so far."""
-    states = position_states(executions, lateness_days)
+    def snapshot(arrived: DataFrame) -> DataFrame:
+        return valuation.desk_pnl(arrived.select(*schemas.EXECUTIONS.fieldNames()).dropDuplicates(KEY), marks)
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        _write_updates(batch, batch_id, updates)
-        snap = snapshot_from_states(latest_positions(spark, updates), marks)
-        snap.write.mode("overwrite").parquet(snapshot)
-
-    writer = (
-        states.writeStream.outputMode("update")
-        .foreachBatch(refresh)
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _refreshed(executions, schemas.EXECUTIONS, f"{output}-arrived", output, checkpoint, snapshot, available_now)
 
 
-def run_stream_pnl(
-    spark: SparkSession, executions: DataFrame, marks: DataFrame, updates: str, snapshot: str, checkpoint: str
-) -> DataFrame:
-    _run(stream_pnl(executions, marks, updates, snapshot, checkpoint))
-    return spark.read.parquet(snapshot).select(*valuation.PNL_COLUMNS)
+def run_stream_pnl(spark: SparkSession, executions: DataFrame, marks: DataFrame, output: str, checkpoint: str) -> DataFrame:
+    _run(stream_pnl(executions, marks, output, checkpoint))
+    return spark.read.parquet(output).select(*valuation.PNL_COLUMNS)

@@ -71,12 +71,15 @@ def test_blotter_orders_number_within_date(spark):
     assert len({r["order_id"] for r in got}) == 4 and all(len(r["order_id"]) == 36 for r in got)
 
 
-def test_rank_within_spans_partitions(spark):
-    df = spark.range(0, 5000).select((F.col("id") % 3).alias("g"), (F.col("id") * 7 % 5000).alias("k"))
-    ranked = rank_within(df, ["g"], ["k"], partitions=9).collect()
+def test_rank_within_equals_a_row_number(spark):
+    df = spark.range(0, 5000, 1, 7).select(
+        (F.col("id") % 3).alias("g"), (F.col("id") * 7 % 40).alias("t"), (F.col("id") * 11 % 5000).alias("k")
+    )
+    ranked = rank_within(df, ["g"], "t", "k").collect()
+    assert len(ranked) == 5000
     for g in range(3):
-        ks = sorted((r["k"], r["rank"]) for r in ranked if r["g"] == g)
-        assert [rk for _, rk in ks] == list(range(1, len(ks) + 1))
+        rows = sorted((r["t"], r["k"], r["rank"]) for r in ranked if r["g"] == g)
+        assert [rank for _, _, rank in rows] == list(range(1, len(rows) + 1))
 
 
 def _quotes(spark, rows):

@@ -3,9 +3,11 @@
 import datetime as dt
 import random
 
+from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from postrade.functions.money import exact_sum
 from postrade import schemas
 from postrade.operators import ledger, valuation
 from postrade.sources import tables as src
@@ -208,25 +210,15 @@ def test_history_over_copied_rows_equals_history_over_distinct_trades(spark, dat
 
 def test_key_load_reports_the_chunks_the_fold_uses(spark, data_dir):
     raw = src.executions(spark, f"{data_dir}/odd")
-    for chunk_rows, max_hot in ((5, 100_000), (5, 3), (None, 100_000)):
-        load = {
-            (r["trade_date"], r["desk_id"], r["symbol"]): r
-            for r in ledger.key_load(raw, chunk_rows=chunk_rows, max_hot_keys=max_hot).collect()
-        }
-        chunked, _ = ledger._assign_chunks(ledger.booked(raw), chunk_rows, max_hot)
+    for chunk_rows in (5, None):
+        load = {(r["trade_date"], r["desk_id"], r["symbol"]): r for r in ledger.key_load(raw, chunk_rows).collect()}
+        chunked, _ = ledger._assign_chunks(ledger.booked(raw), chunk_rows)
         used = {
             (r["trade_date"], r["desk_id"], r["symbol"]): r["k"]
             for r in chunked.groupBy(*ledger.POS_KEY).agg(F.count_distinct("chunk").alias("k")).collect()
         }
-        assert set(load) == set(used)
-        for key, k in used.items():
-            r = load[key]
-            # Split keys fold in at most `chunks` non-empty seq ranges; whole keys in one.
-            assert (r["chunks"] >= 2 and 1 <= k <= r["chunks"]) if r["split"] else (r["chunks"] == k == 1), key
-            assert not r["split"] or (chunk_rows is not None and r["rows"] > chunk_rows)
-        n_split = sum(r["split"] for r in load.values())
-        n_over = sum(chunk_rows is not None and r["rows"] > chunk_rows for r in load.values())
-        assert n_split == min(n_over, max_hot)
+        assert {key: r["chunks"] for key, r in load.items()} == used
+        assert all(r["split"] == (chunk_rows is not None and r["trades"] > chunk_rows) for r in load.values())
     day_shares = {}
     for r in load.values():
         day_shares[r["trade_date"]] = day_shares.get(r["trade_date"], 0.0) + r["share_of_day"]
@@ -268,3 +260,29 @@ def test_drawdown_by_brute_force_on_a_small_day(spark):
     assert r["low_net_pnl"] == pytest.approx(min(nets))
     assert r["close_net_pnl"] == pytest.approx(nets[-1])
     assert r["max_drawdown"] == pytest.approx(fall)
+
+
+def test_chunks_stay_small_wherever_the_seqs_lie(spark):
+    """Clustered seqs, one far outlier and copies of every other trade."""
+    seqs = [*range(100), *range(5000, 5300), 10**12]
+    columns = "trade_date date, seq long, desk_id string, symbol string, side string, qty_exec long, px_exec double"
+    day = dt.date(2026, 3, 2)
+    trades = spark.createDataFrame([(day, s, "D", "S", "BUY", 1, 1.0) for s in seqs], columns)
+    copied = trades.unionAll(trades.where("seq % 2 = 0"))
+    plans = []
+    for rows in (trades, copied):
+        chunked, split = ledger._assign_chunks(ledger.booked(rows), 50)
+        assert split
+        plans.append({r["seq"]: r["chunk"] for r in chunked.select("seq", "chunk").collect()})
+    sizes = Counter(plans[0].values())
+    assert plans[0] == plans[1] and max(sizes.values()) <= 100 and len(sizes) <= 9
+
+
+def test_money_sums_survive_any_size(spark):
+    big = [1e45, -3.5, 2.25, 1e30, float("nan")]
+    frame = spark.createDataFrame([(k, v) for k, n in (("a", 2), ("b", 4), ("c", 5)) for v in big[-n - 1 if n == 5 else 0 : n]], "k string, v double")
+    got = {r["k"]: r["s"] for r in frame.groupBy("k").agg(exact_sum(F.col("v")).alias("s")).collect()}
+    assert got["a"] == 1e45 and got["b"] == 1e45 + 1e30 and got["c"] != got["c"]
+    positions = spark.createDataFrame([(dt.date(2026, 3, 2), "D", s, 10, 1.0, 1e39) for s in "xy"], schemas.POSITIONS)
+    marks = spark.createDataFrame([], schemas.EOD_MARKS)
+    assert valuation.desk_valuation(valuation.mark_positions(positions, marks)).first()["realised_pnl"] == 2e39

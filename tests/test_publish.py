@@ -150,3 +150,70 @@ def test_digest_ignores_layout_and_compare_runs_sees_changes(spark, data_dir, ou
     assert any(not r["same"] for r in cmp)
     dc = {(r["trade_date"], r["table_name"]): r["digest"] for r in digest.table_digest(spark, c).collect()}
     assert any(dc[k] != da[k] for k in da if k[1] == "orders")
+
+
+def test_day_folders_with_other_headers(spark, out_dir):
+    """Columns swapped on one day, missing on another, and a first day without any."""
+    days = {"2026-03-02": "\n", "2026-03-03": "symbol,desk_id,realised_pnl,cost_basis,shares\nS,D,1.5,2.5,3\n", "2026-03-04": "desk_id,symbol,shares\nD,S,4\n"}
+    for day, text in days.items():
+        os.makedirs(f"{out_dir}/{day}")
+        for name, content in (("positions.csv", text), ("meta.json", "{}")):
+            with open(f"{out_dir}/{day}/{name}", "w") as f:
+                f.write(content)
+    found = published.read_days(spark, out_dir, "positions", "2026-03-01", "2026-03-31").orderBy("trade_date").collect()
+    assert [tuple(r) for r in found] == [
+        (dt.date(2026, 3, 3), "D", "S", 3, 2.5, 1.5),
+        (dt.date(2026, 3, 4), "D", "S", 4, None, None),
+    ]
+
+
+def test_exported_lines_stay_in_order_after_an_overwrite(spark, out_dir):
+    tables = _day_tables(spark, [D1, D2])
+    row = tables["trades"].limit(1)
+    tables["trades"] = row.drop("seq").crossJoin(spark.range(0, 4000, 1, 5).withColumnRenamed("id", "seq")).withColumn(
+        "trade_date", F.when(F.col("seq") % 3 == 0, F.lit(D1)).otherwise(F.lit(D2))
+    ).select(*schemas.TRADES.fieldNames())
+    for overwrite in (False, True):
+        sinks.export_day_folders(spark, tables, out_dir, overwrite=overwrite)
+        for d in (D1, D2):
+            folder, seqs = f"{out_dir}/{d}/trades.jsonl", []
+            for name in sorted(n for n in os.listdir(folder) if n.startswith("part-")):
+                with open(f"{folder}/{name}") as f:
+                    seqs += [json.loads(line)["seq"] for line in f]
+            assert seqs == sorted(seqs) and len(seqs) == len(set(seqs)) > 1000
+    with pytest.raises(FileExistsError):
+        sinks.export_day_folders(spark, tables, out_dir)
+
+
+def test_one_microsecond_changes_the_digest(spark, out_dir):
+    for run, micro in (("a", 1), ("b", 2)):
+        tables = _day_tables(spark, [D1])
+        tables["trades"] = tables["trades"].withColumn("ts_exec", F.lit(dt.datetime(2026, 3, 2, 10, 0, 0, micro)).cast("timestamp_ntz"))
+        sinks.publish_days(spark, tables, f"{out_dir}/{run}")
+    same = {r["table_name"]: r["same"] for r in digest.compare_runs(spark, f"{out_dir}/a", f"{out_dir}/b").collect()}
+    assert not same["trades"] and same["orders"]
+    a, b = ({r["table_name"]: r["digest"] for r in digest.table_digest(spark, f"{out_dir}/{x}").collect()} for x in "ab")
+    assert a["trades"] != b["trades"] and a["orders"] == b["orders"]
+
+
+def test_resuming_redoes_a_half_written_date_only(spark, data_dir, out_dir):
+    root = f"{data_dir}/odd"
+    days = F.col("trade_date") <= dt.date(2026, 3, 4)
+    orders, quotes = src.order_flow(spark, root).where(days), src.quote_ticks(spark, root).where(days)
+    whole = settle.settle_days(spark, orders, quotes, f"{out_dir}/run", seed=1).collect()
+    half = whole[0]["trade_date"]
+    # The run stopped before this date's manifest: one table is there, with foreign rows.
+    os.rename(f"{out_dir}/run/manifest/trade_date={half}", f"{out_dir}/withdrawn")
+    os.rename(f"{out_dir}/run/positions/trade_date={half}", f"{out_dir}/lost")
+    files = {f: os.stat(os.path.join(f)).st_mtime_ns for d, _, names in os.walk(f"{out_dir}/run") for f in (os.path.join(d, n) for n in names) if f"={half}" not in d and "trade_date=" in d}
+    settle.resume_settle_days(spark, orders, quotes, f"{out_dir}/run", seed=1).collect()
+    assert all(os.stat(f).st_mtime_ns == t for f, t in files.items())
+    settle.settle_days(spark, orders, quotes, f"{out_dir}/again", seed=1)
+    assert all(r["same"] for r in digest.compare_runs(spark, f"{out_dir}/run", f"{out_dir}/again").collect())
+
+
+def test_trade_date_text_ends_with_the_day():
+    assert settle.parse_trade_date("2026-3-5") == dt.date(2026, 3, 5)
+    for text in ("2026-3-5\n", " 2026-3-5", "2026-3-5 "):
+        with pytest.raises(ValueError):
+            settle.parse_trade_date(text)

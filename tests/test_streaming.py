@@ -5,6 +5,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from postrade import schemas
 from postrade.operators import fills, ledger, valuation
@@ -78,28 +79,37 @@ def test_stream_order_status_equal_batch(spark, feed, out_dir):
     _same(got, want.select("trade_date", "desk_id", "status", "orders"))
 
 
-@pytest.mark.parametrize("feed", ["sf0.01"], indirect=True)
 def test_stream_positions_and_pnl_equal_batch(spark, feed, out_dir):
-    # Executions arrive in seq order per key here, apart from resends, so applying
-    # each key's rows above its last seq reproduces the batch ledger.
+    # Executions arrive out of order and with copies here.
     root, make = feed
-    paths, staged = make("executions", parts=4)
+    paths, staged = make("executions", parts=3)
     marks = src.eod_marks_once(spark, root)
-    updates, snap, ck = f"{out_dir}/updates", f"{out_dir}/snapshot", f"{out_dir}/pnl-ck"
     for upto in (2, len(paths)):
         _stage(paths, staged, upto)
         stream = jobs.read_stream(spark, staged, schemas.EXECUTIONS, max_files_per_trigger=1)
-        got = jobs.run_stream_pnl(spark, stream, marks, updates, snap, ck)
+        positions = jobs.run_stream_positions(spark, stream, f"{out_dir}/positions", f"{out_dir}/positions-ck")
+        pnl = jobs.run_stream_pnl(spark, stream, marks, f"{out_dir}/pnl", f"{out_dir}/pnl-ck")
     trades = src.executions_once(spark, root)
-    positions = ledger.daily_positions(trades)
-    streamed = jobs.latest_positions(spark, updates)
-    _same(streamed.select(*positions.columns), positions)
-    raw = src.executions(spark, root)
-    assert streamed.agg({"skipped": "sum"}).first()[0] == raw.count() - trades.count()
-    want = {(r["trade_date"], r["desk_id"]): r for r in valuation.pnl_snapshot(trades, positions, marks).collect()}
-    rows = got.collect()
-    assert len(rows) == len(want)
-    for r in rows:
-        w = want[(r["trade_date"], r["desk_id"])]
-        for c in valuation.PNL_COLUMNS[2:]:
-            assert r[c] == pytest.approx(w[c], rel=1e-9, abs=1e-6), c
+    want = ledger.daily_positions(trades)
+    _same(positions.select(*want.columns), want)
+    assert positions.agg({"skipped": "sum"}).first()[0] == src.executions(spark, root).count() - trades.count()
+    assert positions.agg({"last_seq": "max"}).first()[0] == trades.agg({"seq": "max"}).first()[0]
+    _same(pnl, valuation.desk_pnl(trades, marks).select(*valuation.PNL_COLUMNS))
+
+
+def test_orders_that_arrive_months_late_still_count(spark, data_dir, out_dir):
+    """An order dated three months before all others, in its own batch after a restart."""
+    root = f"{data_dir}/odd"
+    prices = fills.opening_prices(src.quote_ticks(spark, root))
+    orders = src.order_flow(spark, root)
+    late = orders.where("trade_date = DATE'2026-03-02'")
+    newer = orders.where("trade_date = DATE'2026-03-03'").withColumn("trade_date", F.lit("2026-06-01").cast("date"))
+    for batch in (newer, late):
+        batch.select(*schemas.ORDER_FLOW.fieldNames()).coalesce(1).write.mode("append").parquet(f"{out_dir}/orders")
+        stream = jobs.read_stream(spark, f"{out_dir}/orders", schemas.ORDER_FLOW)
+        trades = jobs.run_stream_fills(spark, stream, prices, f"{out_dir}/fills", f"{out_dir}/fills-ck")
+        status = jobs.run_stream_order_status(spark, stream, prices, f"{out_dir}/status", f"{out_dir}/status-ck")
+    everything = newer.unionByName(late).dropDuplicates(["trade_date", "seq"])
+    _same(trades, fills.fill_orders(everything, prices).select(*schemas.TRADES.fieldNames()))
+    _same(status, order_status_counts(fills.label_orders(everything, prices)))
+    assert trades.where("trade_date = DATE'2026-03-02'").count() > 0
