@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postrade.llm.stages import stored
+from postrade.llm.stages import free_finished_shuffles, stored
 from postrade.llm.words import Words, slices, words_of
 
 WINDOW_WORDS = 13
@@ -182,6 +182,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         ),
         "shared-stretches",
     )
+    free_finished_shuffles(docs.sparkSession)
     # Copies of a stretch are merged before they travel, so a common one is no burden.
     distinct = stretches.groupBy("anchor", "stretch").agg(
         F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.first("words").alias("words")
@@ -231,7 +232,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     taken to be unique; a row without an id keeps its text and removes no other's.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    spans = repeated_spans(docs)
+    spans = stored(repeated_spans(docs), "repeated-spans")
+    free_finished_shuffles(docs.sparkSession)
     return docs.join(spans.hint("shuffle_hash"), "doc_id", "left").mapInArrow(
         _cut, "doc_id long, text string, n_words long, n_removed long"
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from postrade.session import fresh_folder
 
@@ -16,3 +16,12 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     path = fresh_folder(frame.sparkSession, label)
     frame.write.option("compression", "zstd").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def free_finished_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of jobs that are over.
+
+    It does so once the driver's garbage collector finds such a job gone, which may take
+    half an hour in a quiet driver. Worth a call between stages that shuffle whole texts.
+    """
+    spark.sparkContext._jvm.System.gc()
