@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from postrade.llm.stages import stored
 
 MAX_COPIES = 3
-SLOTS = 4096
 
 
 def capped_targets(sizes: dict[str | None, int], weights: dict[str | None, float], total: float, max_copies: int = MAX_COPIES) -> dict[str | None, float]:
