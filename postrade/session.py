@@ -11,18 +11,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job here relies on: adaptive execution (partition coalescing and
-# skew-join splitting), a UTC session zone so zone-less times never shift, and the
-# RocksDB state store, which keeps streaming ledger state off the JVM heap and
-# checkpoints it incrementally (it applies to streams started after it is set).
+# skew-join splitting) and a UTC session zone, so that zone-less times never shift.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 
