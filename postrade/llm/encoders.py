@@ -18,8 +18,10 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import chain
 
-# Words remembered by one worker process, about 200 bytes each.
-MAX_KNOWN_WORDS = 600_000
+# Words and pieces of words that one worker process remembers, up to 200 bytes each.
+# Pieces recur more and take longer to encode, so more of them are kept.
+MAX_KNOWN_WORDS = 400_000
+MAX_KNOWN_PIECES = 800_000
 # A split pattern whose pieces hold no white space, so that words are encoded apart.
 _PIECES_WITHOUT_SPACES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _SPACE_SAFE_NORMALIZERS = {"NFC", "Lowercase"}
@@ -114,7 +116,6 @@ class Encoder:
         if new := distinct.difference(known):
             if len(known) + len(new) > MAX_KNOWN_WORDS:
                 known.clear()
-                self._pieces.clear()
                 new = distinct
             self._learn(new)
         return [b"".join(map(known.__getitem__, w)) for w in words]
@@ -126,7 +127,11 @@ class Encoder:
             # "<|" may start a special token.
             plain = _PLAIN_WORD.fullmatch(text) and "<|" not in text
             parts[word] = _PLAIN_PIECES.findall(text.lower()) if plain else [text]
-        new = list(set(chain.from_iterable(parts.values())).difference(pieces))
+        needed = set(chain.from_iterable(parts.values()))
+        new = list(needed.difference(pieces))
+        if len(pieces) + len(new) > MAX_KNOWN_PIECES:
+            pieces.clear()
+            new = list(needed)
         for piece, ids in zip(new, self._encode(new)):
             pieces[piece] = _packed(ids)
         for word, p in parts.items():
