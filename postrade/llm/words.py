@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 SPACES = b" \t\n\x0b\x0c\r"
 # Texts are taken this many bytes at a time; one longer text makes a slice of its own.
 SLICE_BYTES = 2_000_000
+# What a row counts for besides its text, so that slices of short texts stay small, too.
+ROW_BYTES = 1000
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[list(SPACES)] = True
@@ -130,7 +132,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: i
         if not batch.num_rows:
             continue
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        piece = np.cumsum(sizes, dtype=np.int64) // max_bytes
+        piece = np.cumsum(sizes + ROW_BYTES, dtype=np.int64) // max_bytes
         cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
             yield batch.slice(a, b - a)
