@@ -1,9 +1,9 @@
 """Public tokenizer files as encoders that run inside Spark tasks.
 
 The file is read once where the job is built and travels with the tasks, so executors
-need no copy of it. Tokenizers that drop white space encode each space-separated word on
-its own; such words are remembered, which makes encoding a large corpus several times
-faster with the same ids.
+need no copy of it. Tokenizers that drop white space encode each piece of a word on its
+own; such pieces are remembered, which makes encoding a large corpus several times faster
+with the same ids.
 """
 
 from __future__ import annotations
@@ -18,18 +18,28 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import chain
 
-# Words and pieces of words that one worker process remembers, up to 200 bytes each.
-# Pieces recur more and take longer to encode, so more of them are kept.
-MAX_KNOWN_WORDS = 400_000
-MAX_KNOWN_PIECES = 800_000
+# Pieces of words that one worker process remembers, about 200 bytes each.
+MAX_KNOWN_PIECES = 600_000
 # A split pattern whose pieces hold no white space, so that words are encoded apart.
 _PIECES_WITHOUT_SPACES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _SPACE_SAFE_NORMALIZERS = {"NFC", "Lowercase"}
-# Western European words of plain characters, which normalise to their lower case, and
-# the same pieces of them as above. They share many more pieces than whole words.
-_PLAIN_WORD = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
+# Western European text of plain characters, which normalises to its lower case, and the
+# same pieces of it as above.
+_PLAIN_TEXT = re.compile(r"[\t-\r -~À-ÖØ-öø-ÿ]*")
+_WORD = re.compile(r"[^\t-\r ]+")
 _PLAIN_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\sa-z0-9ß-öø-ÿ]+")
 
+
+def _pieces_of(text: str) -> list[str]:
+    """The parts of a text that a tokenizer which drops white space encodes apart: pieces
+    of its words, or a whole word where it holds other characters."""
+    # "<|" may start a special token.
+    if "<|" not in text and _PLAIN_TEXT.fullmatch(text):
+        return _PLAIN_PIECES.findall(text.lower())
+    words = _WORD.findall(text)
+    return list(chain.from_iterable(map(_pieces_of, words))) if words != [text] else words
+
+
 _open: dict[str, "Encoder"] = {}
 
 
@@ -89,8 +99,7 @@ class Encoder:
     """Token ids of texts, without begin, end or added special tokens."""
 
     def __init__(self, file: TokenizerFile):
-        self.by_word = file.drops_spaces
-        self._known: dict[bytes, bytes] = {}
+        self.by_piece = file.drops_spaces
         self._pieces: dict[str, bytes] = {}
         if file.kind == ".model":
             from sentencepiece import SentencePieceProcessor
@@ -108,34 +117,18 @@ class Encoder:
 
     def ids(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        if not self.by_word:
+        if not self.by_piece:
             return [_packed(i) for i in self._encode([t or "" for t in texts])]
-        known = self._known
-        words = [(t or "").encode().split() for t in texts]
-        distinct = set(chain.from_iterable(words))
-        if new := distinct.difference(known):
-            if len(known) + len(new) > MAX_KNOWN_WORDS:
-                known.clear()
-                new = distinct
-            self._learn(new)
-        return [b"".join(map(known.__getitem__, w)) for w in words]
-
-    def _learn(self, words: set[bytes]) -> None:
-        known, pieces, parts = self._known, self._pieces, {}
-        for word in words:
-            text = word.decode()
-            # "<|" may start a special token.
-            plain = _PLAIN_WORD.fullmatch(text) and "<|" not in text
-            parts[word] = _PLAIN_PIECES.findall(text.lower()) if plain else [text]
-        needed = set(chain.from_iterable(parts.values()))
-        new = list(needed.difference(pieces))
-        if len(pieces) + len(new) > MAX_KNOWN_PIECES:
-            pieces.clear()
-            new = list(needed)
+        known, pieces = self._pieces, [_pieces_of(t or "") for t in texts]
+        needed = set(chain.from_iterable(pieces))
+        new = needed.difference(known)
+        if len(known) + len(new) > MAX_KNOWN_PIECES:
+            known.clear()
+            new = needed
+        new = list(new)
         for piece, ids in zip(new, self._encode(new)):
-            pieces[piece] = _packed(ids)
-        for word, p in parts.items():
-            known[word] = pieces[p[0]] if len(p) == 1 else b"".join(map(pieces.__getitem__, p))
+            known[piece] = _packed(ids)
+        return [b"".join(map(known.__getitem__, p)) for p in pieces]
 
     def counts(self, texts: Iterable[str | None]) -> list[int]:
         return [len(ids) // 4 for ids in self.ids(texts)]

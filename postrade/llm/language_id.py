@@ -22,6 +22,8 @@ from postrade.llm.words import mixed, slices, words_of
 
 N_FEATURES = 2048
 UNKNOWN = "und"
+# Texts are counted this many bytes at a time; each byte needs about a hundred while it is.
+SLICE_BYTES = 500_000
 # Labelled rows that a model learns from, for each language.
 SAMPLE_PER_LANGUAGE = 1000
 # Below this share of the loss between the two nearest codewords a text is ambiguous.
@@ -103,7 +105,7 @@ def fit_languages(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LAN
         return LanguageModel([], np.zeros((0, 1)), np.zeros((N_FEATURES + 1, 1)))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=SLICE_BYTES):
             values = features(batch.column("text"))[0].astype("<f4")
             yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array([v.tobytes() for v in values], pa.binary())], ["lang", "values"])
 
@@ -131,7 +133,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     kept = docs.drop(*added)
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=SLICE_BYTES):
             rows, has_letter = features(batch.column("text"))
             if model.languages:
                 best, score, gap = model.decode(rows)
