@@ -1,8 +1,8 @@
 """Secret scanning with built-in SQL functions only.
 
 Known forms of secrets are found by patterns. Other candidate strings are judged by the
-Shannon entropy of a window that slides over them: random keys reach an entropy that
-words and identifiers do not. The counts behind the entropy change by one character in
+Shannon entropy of a window that slides over them, against what random keys of their alphabet
+reach; words run together are told apart by their pairs of letters. The counts behind the entropy change by one character in
 and one out at each step.
 """
 
@@ -37,14 +37,24 @@ class CharacterClass:
     min_entropy: float
 
 
-# The first class that fits a candidate judges it. A window of 20 random hexadecimal
-# digits has about 3.4 bits a character, one of random letters and digits about 4.1, and
-# one of words run together about 3.5.
+# The first class that fits a candidate judges it. About 99 of 100 windows of random
+# characters reach the limit of their alphabet: hexadecimal digits, letters and digits,
+# letters of both cases, base32, letters of one case. Digits alone are numbers.
 CLASSES = [
-    CharacterClass("[0-9a-fA-F]+", ("[0-9]", "[a-fA-F]"), 3.0),
-    CharacterClass("[A-Za-z0-9+/_=-]+", ("[0-9]", "[a-z]", "[A-Z]"), 3.7),
-    CharacterClass("[A-Za-z0-9+/_=-]+", ("[0-9]", "[A-Za-z]"), 3.8),
+    CharacterClass("[0-9a-fA-F]+", ("[0-9]", "[a-fA-F]"), 2.9),
+    CharacterClass("[A-Za-z0-9+/_=-]+", ("[0-9]", "[a-z]", "[A-Z]"), 3.64),
+    CharacterClass("[A-Za-z0-9+/_=-]+", ("[a-z]", "[A-Z]"), 3.55),
+    CharacterClass("[A-Za-z0-9+/_=-]+", ("[0-9]", "[A-Za-z]"), 3.34),
+    CharacterClass("[A-Za-z0-9+/_=-]+", ("[A-Za-z]",), 3.2),
 ]
+# Words run together reach these limits too, but most of their neighbouring letters are
+# pairs that are common in European languages; of random letters one pair in six is.
+COMMON_PAIRS = (
+    "th he in on er te re at es ti en se ed nt io me al ar an or st le it de ct nd ec ta et ce ra as co ri is ss pe ne ha tr "
+    "si la nc fo ns ca ll am li na ic no em ma ro un ut ve ac di us el ng ch ou ei ie ue ea eu au qu ai ge be ho sh ly "
+    "lo il ur om ol id ad do to wi so mo po pr su ul ni ig ir os ht sc"
+).split()
+WORDLIKE_PAIRS = 8
 # Whole candidates that are no secrets: UUIDs, dated or numbered names, runs of the
 # alphabet, and placeholders.
 ALLOWED = [
@@ -95,9 +105,18 @@ def max_window_entropy(text: Column, window: int = WINDOW) -> Column:
     return F.when(F.length(text) >= window, bits).otherwise(0.0)
 
 
+def reads_as_words(text: Column, window: int = WINDOW) -> Column:
+    """Whether every stretch of ``window`` characters holds many common pairs of letters,
+    so that a key between words still stands out."""
+    last = F.greatest(F.length(text) - window + 1, F.lit(1))
+    starts = F.array_append(F.sequence(F.lit(1), last, F.lit(window // 4)), last)
+    pairs = F.lit(f"(?i)(?={'|'.join(COMMON_PAIRS)})")
+    return F.forall(starts, lambda at: F.regexp_count(F.substring(text, at, F.lit(window)), pairs) >= WORDLIKE_PAIRS)
+
+
 def _random_looking(candidates: DataFrame, allowed: list[str]) -> DataFrame:
-    """The candidates (row, start, end, hit) that no allowed form covers and whose
-    entropy reaches the limit of their class."""
+    """The candidates (row, start, end, hit) that no allowed form covers, that don't read
+    as words and whose entropy reaches the limit of their class."""
     limit = F.lit(None).cast("double")
     for c in reversed(CLASSES):
         fits = F.col("hit").rlike(f"^{c.members}$")
@@ -107,6 +126,7 @@ def _random_looking(candidates: DataFrame, allowed: list[str]) -> DataFrame:
     judged = candidates.withColumn("limit", limit).where("limit IS NOT NULL")
     for form in allowed:
         judged = judged.where(~F.col("hit").rlike(f"^(?:{form})$"))
+    judged = judged.where(~reads_as_words(F.col("hit")))
     starts = F.sequence(F.lit(1), F.greatest(F.length("hit") - WINDOW + 1, F.lit(1)), F.lit(PIECE - WINDOW + 1))
     pieces = judged.withColumn("at", F.explode(starts)).withColumn("piece", F.substring("hit", F.col("at"), F.lit(PIECE)))
     high = pieces.where(max_window_entropy(F.col("piece")) >= F.col("limit"))

@@ -41,6 +41,30 @@ def test_secrets_by_form_and_by_entropy(documents, odd_texts):
     assert find_secrets(documents([])).collect() == []
 
 
+def test_random_keys_of_every_alphabet_are_found(documents):
+    # Keys invented at random for this test.
+    r = random.Random(11)
+    lower, upper, digits = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    alphabets = [lower + digits, upper + "234567", digits + "ABCDEF", lower + upper + digits, lower + upper, lower, upper]
+    keys = [(a, n, "".join(r.choices(a, k=n))) for a in alphabets for n in (20, 32) for _ in range(400)]
+    found = {f.doc_id for f in find_secrets(documents([(i, k) for i, (_, _, k) in enumerate(keys)])).collect() if f.spans}
+    share = Counter((a, n) for i, (a, n, _) in enumerate(keys) if i in found)
+    assert {k: n for k in ((a, n) for a in alphabets for n in (20, 32)) if (n := share[k]) < 0.96 * 400} == {}
+
+
+def test_words_run_together_are_no_secrets(documents):
+    words = [
+        "internationalizationsupport", "getUserAccountByIdentifier", "AbstractTransactionManagerFactory", "thequickanswertoallquestions",
+        "Rechtsschutzversicherungsgesellschaft", "anticonstitutionnellement", "CONNECTIONTIMEOUTSECONDS", "src/main/resources/templates",
+        "documentation2ndeditionchapter", "=" * 40, "12345678901234567890123",
+    ]
+    found = find_secrets(documents(list(enumerate(words)))).collect()
+    assert [words[f.doc_id] for f in found if f.spans] == []
+    # A key invented for this test, between words.
+    mixed = "internationalization" + "x7kq2vz9wj4hb8fpt3gm" + "documentation"
+    assert [s.kind for s in find_secrets(documents([(1, mixed)])).first().spans] == ["entropy"]
+
+
 def test_nearest_neighbours_reach_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = np.repeat(rng.standard_normal((8, 16)) * 3, 50, 0) + rng.standard_normal((400, 16))
