@@ -5,6 +5,10 @@ equal windows have equal anchors wherever they stand. Stretches of text around a
 that several documents share are gathered by anchor. There the passages that really
 recur are confirmed and compiled into Aho-Corasick automata, one for each shard of anchors, and
 all stretches are streamed through their shard's automaton, which finds every occurrence.
+
+At the edges of a common passage each document has a stretch of its own, with its own
+neighbouring words. Anchors with that many stretches are dealt over several shards, and
+windows that recur across those are added to each shard that holds them.
 """
 
 from __future__ import annotations
@@ -139,9 +143,51 @@ def recurring_passages(texts: pa.Array, first_ids: np.ndarray, last_ids: np.ndar
     return text, ends - lengths[passage], ends, earliest[passage]
 
 
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every window of the stretches, with the ids of its stretch."""
+    for batch in slices(batches, "words"):
+        words = words_of(batch.column("words"))
+        starts = words.run_starts(WINDOW_WORDS)
+        data, rows = words.data.tobytes(), pa.array(words.text_of[starts])
+        begins, ends = words.starts[starts], words.ends[starts + WINDOW_WORDS - 1]
+        columns = [
+            pa.array(words.run_hashes(starts, WINDOW_WORDS).view(np.int64)),
+            *(batch.column(name).take(rows) for name in ("shard", "first_id", "last_id")),
+            pa.array([data[a:b] for a, b in zip(begins.tolist(), ends.tolist())], pa.binary()),
+        ]
+        yield pa.RecordBatch.from_arrays(columns, ["window", "shard", "first_id", "last_id", "words"])
+
+
+def sharded(stretches: DataFrame) -> DataFrame:
+    """``shard, stretch, first_id, last_id, words``: the distinct stretches, so dealt that a
+    shard is enough to find what recurs in it. Rows without ``stretch`` are windows that
+    its stretches share with other shards, with the ids of all documents that have them.
+    """
+    size = F.sum(F.octet_length("words"))
+    large = stretches.groupBy("anchor").agg(F.ceil(size / AUTOMATON_BYTES).alias("shards")).where("shards > 1")
+    dealt = stretches.join(F.broadcast(stored(large, "large-anchors")), "anchor", "left")
+    own = F.xxhash64("anchor", F.pmod("stretch", "shards"))
+    dealt = dealt.withColumn("shard", F.when(F.col("shards").isNull(), F.col("anchor")).otherwise(own))
+
+    def distinct(rows: DataFrame) -> DataFrame:
+        """Copies of a stretch are merged before they travel, so a common one is no burden."""
+        return rows.groupBy("shard", "stretch").agg(
+            F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.first("words").alias("words")
+        )
+
+    windows = distinct(dealt.where("shards IS NOT NULL")).mapInArrow(
+        _windows, "window long, shard long, first_id long, last_id long, words binary"
+    )
+    across = windows.groupBy("window").agg(
+        F.min("first_id").alias("first_id"), F.max("last_id").alias("last_id"), F.first("words").alias("words"), F.collect_set("shard").alias("held")
+    ).where("first_id < last_id AND size(held) > 1")
+    across = across.select(F.explode("held").alias("shard"), F.lit(None).cast("long").alias("stretch"), "first_id", "last_id", "words")
+    return distinct(dealt).unionAll(across)
+
+
 def _located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Recurring passages of each distinct stretch. Rows come in order of anchor; whole
-    anchors are taken together until they make up an automaton."""
+    """Recurring passages of each distinct stretch. Rows come in order of shard; whole
+    shards are taken together until they make up an automaton."""
 
     def searched(rows: pa.Table) -> pa.RecordBatch:
         rows = rows.combine_chunks()
@@ -155,12 +201,12 @@ def _located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     held: list[pa.RecordBatch] = []
     for batch in slices(batches, "words", AUTOMATON_BYTES):
-        anchors = batch.column("anchor").to_numpy()
+        shards = batch.column("shard").to_numpy()
         if held:
-            # The anchor that ended the rows before may go on here.
-            going_on = int(np.argmax(np.append(anchors != held[-1].column("anchor")[-1].as_py(), True)))
+            # The shard that ended the rows before may go on here.
+            going_on = int(np.argmax(np.append(shards != held[-1].column("shard")[-1].as_py(), True)))
             held.append(batch.slice(0, going_on))
-            if going_on == len(anchors):
+            if going_on == len(shards):
                 continue
             yield searched(pa.Table.from_batches(held))
             batch = batch.slice(going_on)
@@ -182,11 +228,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         ),
         "shared-stretches",
     )
-    # Copies of a stretch are merged before they travel, so a common one is no burden.
-    distinct = stretches.groupBy("anchor", "stretch").agg(
-        F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.first("words").alias("words")
-    )
-    located = distinct.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+    located = sharded(stretches).repartition("shard").sortWithinPartitions("shard").mapInArrow(
         _located, "stretch long, starts array<long>, ends array<long>, first_ids array<long>"
     )
     earlier = F.filter(F.arrays_zip("starts", "ends", "first_ids"), lambda p: p["first_ids"] < F.col("doc_id"))

@@ -94,6 +94,26 @@ def test_repeated_passages(documents, odd_texts, monkeypatch):
     assert found == kept_by_brute_force(rows)
 
 
+def test_edges_of_a_common_passage_are_dealt_over_shards(spark, documents, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "AUTOMATON_BYTES", 3000)
+    r, shards = random.Random(12), []
+
+    def watched(stretches, dealt=repeated_passages.sharded):
+        shards.append(dealt(stretches))
+        return shards[-1]
+
+    monkeypatch.setattr(repeated_passages, "sharded", watched)
+    passage = " ".join(f"p{i}" for i in range(30))
+    texts = [" ".join(f"v{r.randrange(10**6)}" for _ in range(15)) for _ in range(300)]
+    texts = [f"{t} {passage} {u}" for t, u in zip(texts, texts[1:] + texts[:1])]
+    texts += [t.replace("p29", "p29 x") for t in texts[:40]]
+    rows = list(zip(r.sample(range(1000), len(texts)), texts))
+    found = {f.doc_id: (f.text, f.n_words, f.n_removed) for f in remove_repeated_passages(documents(rows)).collect()}
+    assert found == kept_by_brute_force(rows)
+    sizes = shards[0].groupBy("shard").agg({"words": "count"}).collect()
+    assert max(s[1] for s in sizes) < 100
+
+
 def test_repeated_passages_of_empty_tables_and_rows_without_ids(documents):
     assert remove_repeated_passages(documents([])).collect() == []
     text = " ".join(f"v{i}" for i in range(20))
