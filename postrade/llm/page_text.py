@@ -47,6 +47,9 @@ TEMPLATE_NAMES = set(
     "promoted related reply replies respond search share sharing sidebar signup social sponsor sponsored subscribe "
     "widget".split()
 )
+COMMENT_NAMES = set("comment comments disqus replies reply respond".split())
+# Names of wrappers that say what a page has, not what the element is.
+_LAYOUT = re.compile(r"(?<![\w-])(?:(?:has|with|without|no)[-_][\w-]+|comments?[-_](?:open|closed)(?![\w-]))")
 # Neighbours that share more than this part of a page's lines are copies of it, not siblings.
 MAX_SHARED = 0.9
 
@@ -59,11 +62,29 @@ class Line:
 
 def page_lines(html: str) -> list[Line]:
     """Lines of text in page order, without those in elements that are template by their
-    tag or name. White space in a line is one space; empty lines are left out."""
+    tag or name. White space in a line is one space; empty lines are left out.
+
+    A form or a named element may wrap the whole page. If every article lies in such
+    elements, those around the outermost articles don't count, unless the page has more
+    text outside them.
+    """
+    lines, wrappers = _lines(html, 0)
+    if wrappers:
+        inner = [line for line in _lines(html, wrappers)[0] if line.in_article]
+        if sum(len(line.text) for line in inner) > sum(len(line.text) for line in lines):
+            return inner
+    return lines
+
+
+def _lines(html: str, wrappers: int) -> tuple[list[Line], int]:
+    """The lines, where articles in just so many template elements are free of them, and
+    the smallest number of such elements around an article."""
     lines: list[Line] = []
     held: list[str] = []
-    # Open containers: tag, whether they are template, whether they are in an article.
-    open_: list[tuple[str, bool, bool]] = [("", False, False)]
+    # Open containers: tag, number of template elements around their text, whether they are
+    # in an article, whether they are in a part that never wraps a page's article.
+    open_: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+    around: list[int] = []
     at = 0
 
     def end_line() -> None:
@@ -88,14 +109,19 @@ def page_lines(html: str) -> list[Line]:
             if depth is not None:
                 del open_[depth:]
         else:
-            _, template, article = open_[-1]
-            names = {w for n in _NAMES.findall(tag[4]) for w in re.split(r"[^a-z]+", n.lower())} if tag[4] else set()
-            template = template or name in TEMPLATE_ELEMENTS or name == "header" and not article or bool(names & TEMPLATE_NAMES)
-            open_.append((name, template, article or name in ARTICLE_ELEMENTS))
+            _, marks, article, apart = open_[-1]
+            names = {w for n in _NAMES.findall(tag[4]) for w in re.split(r"[^a-z]+", _LAYOUT.sub(" ", n.lower()))} if tag[4] else set()
+            element = name in TEMPLATE_ELEMENTS or name == "header" and not article
+            template = element or bool(names & TEMPLATE_NAMES)
+            apart = apart or element and name != "form" or bool(names & COMMENT_NAMES)
+            if name in ARTICLE_ELEMENTS and not (article or apart or template):
+                around.append(marks)
+                marks = 0 if marks == wrappers else marks
+            open_.append((name, marks + template, article or name in ARTICLE_ELEMENTS, apart))
     if at < len(html) and not open_[-1][1]:
         held.append(html[at:])
     end_line()
-    return lines
+    return lines, min(around, default=0)
 
 
 def shared_lines(a: list[str], b: list[str]) -> set[int]:

@@ -154,6 +154,20 @@ def test_lines_of_an_article():
     assert [x.text for x in page_lines(ARTICLE) if x.in_article] == ["A & b", "One two three", "<four> 1 < 2"]
 
 
+def test_wrappers_of_the_whole_page_keep_its_article():
+    for wrapper in ('<div class="page has-sidebar">', '<form id="aspnetForm">', '<div class="sidebar-right">', '<div class="comments-open">'):
+        for skip in ("", "<p>Skip</p>"):
+            html = skip + wrapper + '<div class="sidebar"><article>Teaser</article></div>' + ARTICLE
+            assert [x.text for x in page_lines(html) if x.in_article] == ["A & b", "One two three", "<four> 1 < 2"]
+
+
+def test_articles_in_parts_of_a_page_are_not_its_text():
+    for part in ('<section class="comments">', "<aside>", '<div class="related">'):
+        html = f"<div>The text of the page</div>{part}<article>First!</article>"
+        assert [(x.text, x.in_article) for x in page_lines(html)] == [("The text of the page", False)]
+    assert page_lines('<ol class="comment-list"><li><article>First!</article></ol>') == []
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     def length(a, b):
         row = [0] * (len(b) + 1)
