@@ -50,7 +50,8 @@ TEMPLATE_NAMES = set(
 COMMENT_NAMES = set("comment comments disqus replies reply respond".split())
 # Names of wrappers that say what a page has, not what the element is.
 _LAYOUT = re.compile(r"(?<![\w-])(?:(?:has|with|without|no)[-_][\w-]+|comments?[-_](?:open|closed)(?![\w-]))")
-# Neighbours that share more than this part of a page's lines are copies of it, not siblings.
+# A neighbour that shares more than this part of a page's lines may be an edited copy of it,
+# so one with less in common is preferred.
 MAX_SHARED = 0.9
 
 
@@ -150,15 +151,18 @@ def shared_lines(a: list[str], b: list[str]) -> set[int]:
 
 def main_text(lines: list[Line], neighbours: list[list[Line]]) -> str:
     """The lines that are the page's own, joined by blank lines. ``neighbours`` come
-    nearest first; the first that isn't a copy of the page is compared with it."""
+    nearest first. The page is compared with the first that differs in a fair part of its
+    lines, else with the one that leaves most; a neighbour that leaves none is a copy."""
     if any(line.in_article for line in lines):
         return "\n\n".join(line.text for line in lines if line.in_article)
     texts = [line.text for line in lines]
+    own: list[str] = []
     for neighbour in neighbours:
         shared = shared_lines(texts, [line.text for line in neighbour])
+        own = max(own, [t for i, t in enumerate(texts) if i not in shared], key=len)
         if len(shared) <= MAX_SHARED * len(texts):
-            return "\n\n".join(t for i, t in enumerate(texts) if i not in shared)
-    return "\n\n".join(texts)
+            break
+    return "\n\n".join(own or texts)
 
 
 def _common_start(a: str, b: str) -> int:
@@ -166,14 +170,17 @@ def _common_start(a: str, b: str) -> int:
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pages come in order of host and path; each waits for the page after it."""
+    """Pages come in order of host and path; each waits for the next page of other content.
+    Of copies in a row only the ids and URLs are held."""
     before = page = None
     rows: list[tuple] = []
 
     def finish(after: tuple | None) -> None:
-        near = [p for p in (before, after) if p is not None and p[2] == page[2] and p[2] is not None]
-        near.sort(key=lambda p: -_common_start(p[3], page[3]))
-        rows.append((page[0], page[1], main_text(page[4], [p[4] for p in near])))
+        copies, host, path, lines = page
+        near = [p for p in (before, after) if p is not None and p[1] == host and host is not None]
+        near.sort(key=lambda p: -_common_start(p[2], path))
+        text = main_text(lines, [p[3] for p in near])
+        rows.extend((*copy, text) for copy in copies)
 
     def batch_of(rows: list[tuple]) -> pa.RecordBatch:
         ids, urls, texts = zip(*rows)
@@ -182,7 +189,10 @@ def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in slices(batches, "html"):
         for page_id, url, host, path, html in zip(*(c.to_pylist() for c in batch.columns)):
-            following = (page_id, url, host, path, page_lines(html or ""))
+            following = ([(page_id, url)], host, path, page_lines(html or ""))
+            if page is not None and host is not None and page[1] == host and page[3] == following[3]:
+                page[0].append((page_id, url))
+                continue
             if page is not None:
                 finish(following)
             before, page = page, following

@@ -187,6 +187,14 @@ def test_shared_lines_are_a_longest_common_subsequence():
         assert len(shared) == length(a, b) and all(x in rest for x in shared)
 
 
+def test_short_articles_among_copies_lose_a_long_template(spark):
+    page = "".join(f"<div>Template line {i}</div>" for i in range(20)) + "<div>{}</div>"
+    # Three copies of each page stand in a row.
+    rows = [(i, f"http://example.com/p/{i // 3}?v={i}", page.format(f"Item {i // 3}")) for i in range(12)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    assert {r.page_id: r.text for r in extract_main_text(pages).collect()} == {i: f"Item {i // 3}" for i in range(12)}
+
+
 def test_pages_without_markup_lose_what_their_neighbours_share(spark):
     page = "<div>Shop of things</div><div>{}</div><div>{}</div><div>Call us</div>"
     rows = [(i, f"http://Example.com/p/{i}?x=1", page.format(f"Item {i}", f"It costs {i}")) for i in range(6)]
