@@ -32,9 +32,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of every group of near duplicates keep the document with the smallest id."""
-    copies = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Of every group of near duplicates keep one row, that with the smallest id.
+
+    Rows are told apart by a number of their own, since ids may be missing or repeated.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(docs.columns).alias("doc")), "numbered-documents")
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text")).select(F.col("doc_id").alias("row"), "component_id")
+    ids = rows.select("row", F.col("doc.doc_id").alias("doc_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    kept = groups.join(ids, "row").groupBy("component_id").agg(first.alias("first")).select("first.row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -47,9 +54,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def balance_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat documents of small sources, up to three times, so that large sources weigh
     less; every document stays at least once."""
-    sized = docs.select(
-        "doc_id", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"), F.array("source").alias("sources")
-    )
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    # The whole row goes along, since ids may be missing or repeated.
+    sized = docs.select("doc_id", size.alias("size"), F.array("source").alias("sources"), F.struct(docs.columns).alias("doc"))
 
     def weights(sizes: dict) -> dict:
         return {s: max(n, 1) ** SIZE_POWER for s, n in sizes.items()}
@@ -60,9 +67,8 @@ def balance_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
         return sum(shares.values()) * max((n / shares[s] for s, n in sizes.items()), default=0)
 
     chosen, _ = mix_sources(sized, weights, total, MAX_COPIES)
-    copies = chosen.select("doc_id", F.greatest("copies", F.lit(1)).alias("copies"))
-    repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select(docs.columns)
+    copies = F.sequence(F.lit(1), F.greatest("copies", F.lit(1)))
+    return chosen.select("doc", F.explode(copies)).select("doc.*")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

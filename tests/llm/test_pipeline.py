@@ -2,6 +2,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 
+DOCUMENTS = "doc_id long, text string, lang string, source string"
+
 
 def test_stages_keep_clean_documents_and_drop_the_rest(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
@@ -18,3 +20,16 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark, data_dir):
             assert docs.select("doc_id").distinct().count() == before.count()
     assert counts["language"] >= counts["near-duplicates"] >= counts["benchmark"] > 0
     assert counts["tokens"] == counts["mix"]
+
+
+def test_rows_with_missing_and_repeated_ids_pass_all_stages(spark, data_dir):
+    texts = [" ".join(f"word{k}x{i}" for i in range(20)) for k in range(6)]
+    ids = [None, None, 7, 7, 7, 8, None, None, 9]
+    rows = [(i, texts[k], "en", "s") for i, k in zip(ids, [0, 1, 2, 2, 3, 4, 4, 5, 5])]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    expected = sorted([(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[4]), (9, texts[5])], key=str)
+    for name, stage in corpus_pipeline.STAGES:
+        docs = corpus_pipeline.stored(stage(spark, docs, f"{data_dir}/sf0.001"), name)
+        if name in ("near-duplicates", "benchmark", "mix"):
+            assert sorted(((r.doc_id, r.text) for r in docs.collect()), key=str) == expected
+    assert sorted((r.doc_id for r in docs.collect()), key=str) == [7, 7, 8, 9, None, None]
