@@ -25,9 +25,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """Drop documents without a recognisable language: those without text or letters.
 
     The labels that the documents carry teach the model; a document between two languages
-    is flagged by the operator but stays.
+    is flagged by the operator but stays. Without any label there is nothing to learn
+    from, and every text with a letter stays.
     """
-    found = identify_language(docs, fit_languages(docs))
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_language(docs, model)
     return found.where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
 
 

@@ -33,3 +33,9 @@ def test_rows_with_missing_and_repeated_ids_pass_all_stages(spark, data_dir):
         if name in ("near-duplicates", "benchmark", "mix"):
             assert sorted(((r.doc_id, r.text) for r in docs.collect()), key=str) == expected
     assert sorted((r.doc_id for r in docs.collect()), key=str) == [7, 7, 8, 9, None, None]
+
+
+def test_documents_without_language_labels_stay(spark, data_dir):
+    rows = [(1, "a text", None, "s"), (2, "\u6f22", None, "s"), (3, "12 ...", None, "s"), (4, None, None, "s")]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, DOCUMENTS), data_dir)
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
