@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postrade.llm.decontamination import find_benchmark_phrases
+from postrade.llm.decontamination import PHRASE_WORDS, find_benchmark_phrases
 from postrade.llm.language_id import UNKNOWN, fit_languages, identify_language
 from postrade.llm.mixing import MAX_COPIES, mix_sources
 from postrade.llm.near_duplicates import near_duplicates
@@ -19,6 +19,8 @@ from postrade.llm.stages import stored
 
 # Sources are weighted by their size to this power, which lifts small ones.
 SIZE_POWER = 0.7
+# A word as benchmark phrases count it: ASCII letters and digits, or characters beyond ASCII.
+BENCHMARK_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -50,8 +52,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item, since the text around such
-    a passage often gives its answer away."""
-    found = find_benchmark_phrases(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    a passage often gives its answer away. Items shorter than a passage, such as a name or
+    a yes, also stand in clean documents and drop none."""
+    items = spark.read.parquet(f"{folder}/benchmark.parquet")
+    long = items.where(F.regexp_count("text", F.lit(BENCHMARK_WORD)) >= PHRASE_WORDS)
+    found = find_benchmark_phrases(docs, long)
     return found.where(F.size("spans") == 0).select(docs.columns)
 
 

@@ -39,3 +39,12 @@ def test_documents_without_language_labels_stay(spark, data_dir):
     rows = [(1, "a text", None, "s"), (2, "\u6f22", None, "s"), (3, "12 ...", None, "s"), (4, None, None, "s")]
     kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, DOCUMENTS), data_dir)
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
+def test_short_benchmark_items_drop_no_documents(spark, out_dir):
+    passage = "which of these ten words, then, would a clean document hold"
+    items = [(1, "Yes"), (2, "New York"), (3, passage), (4, None)]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{out_dir}/benchmark.parquet")
+    rows = [(1, "yes, New York is large", "en", "s"), (2, f"Asked: {passage}?", "en", "s")]
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, spark.createDataFrame(rows, DOCUMENTS), out_dir)
+    assert [r.doc_id for r in kept.collect()] == [1]
