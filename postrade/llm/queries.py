@@ -14,6 +14,7 @@ from postrade.llm.mixing import mix_sources
 from postrade.llm.near_duplicates import near_duplicates
 from postrade.llm.nearest import nearest_neighbours
 from postrade.llm.page_text import extract_main_text
+from postrade.llm.quality_rules import fit_quality_rules, judge_quality
 from postrade.llm.repeated_passages import remove_repeated_passages
 from postrade.llm.secret_scan import find_secrets
 from postrade.llm.token_counts import count_tokens
@@ -23,6 +24,9 @@ from postrade.session import fresh_folder
 CONTEXT_TOKENS = 2048
 END_OF_TEXT = 2
 WORD = r"[^\x20\x09-\x0D]+"
+# Documents with fewer words, or a larger share of repeated ones, are dropped unread.
+MIN_WORDS = 50
+MAX_REPEATED_PERCENT = 50
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -140,3 +144,17 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.size("spans") > 0).alias("contaminated"),
     )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document and whether it is good enough to keep: not if it
+    is short or mostly repeats itself, and not if a rule learnt from ``labels`` rejects it."""
+    docs = _table(spark, folder, "documents")
+    judged = judge_quality(docs.select("doc_id", "text"), fit_quality_rules(docs, _table(spark, folder, "labels")))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
+    return (
+        judged.select("doc_id", *(f"statistics.{c}" for c in counts), "rejected_by")
+        .withColumn("base_failed", failed)
+        .withColumn("kept", ~F.col("base_failed") & F.col("rejected_by").isNull())
+    )
