@@ -115,18 +115,23 @@ def market_price(mid: Column, slippage: Column) -> Column:
 
 
 def label_orders(
-    orders: DataFrame, prices: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS
+    orders: DataFrame,
+    prices: DataFrame,
+    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    slippage: Column | None = None,
 ) -> DataFrame:
     """Normalised orders with ``mid``, ``status`` and the fill price ``px_fill``.
 
-    ``orders`` must hold one row per (trade_date, seq).
+    ``orders`` must hold one row per (trade_date, seq). ``slippage`` is any expression or
+    user function of the normalised order and its ``mid``; by default the order's own.
     """
+    slippage = F.col("slippage") if slippage is None else slippage
     lookup = sized_lookup(prices.select(*PRICE_KEY, "mid"), max_broadcast_rows)
     labelled = normalize_orders(orders).join(lookup, PRICE_KEY, "left")
     status = status_column(F.col("order_type"), F.col("side"), F.col("limit_px"), F.col("mid"))
     return labelled.withColumn("status", status).withColumn(
         "px_fill",
-        F.when(F.col("status") == "FILLED_MARKET", market_price(F.col("mid"), F.col("slippage")))
+        F.when(F.col("status") == "FILLED_MARKET", market_price(F.col("mid"), slippage))
         .when(F.col("status") == "FILLED_LIMIT", F.col("mid")),
     )
 
@@ -173,18 +178,24 @@ def to_trades(
     labelled: DataFrame,
     rate: float = fo.COMMISSION_RATE,
     minimum: float = fo.COMMISSION_MINIMUM,
+    fee: Column | None = None,
 ) -> DataFrame:
-    """Filled orders shaped as trade records, without an id."""
-    return labelled.filter(F.col("status").isin(*FILLED)).select(
+    """Filled orders shaped as trade records, without an id.
+
+    ``fee`` is any expression or user function of the order's columns, ``qty_exec`` and
+    ``px_exec``; by default the rate a share with its minimum.
+    """
+    filled = labelled.filter(F.col("status").isin(*FILLED)).withColumns({"qty_exec": F.col("qty"), "px_exec": F.col("px_fill")})
+    return filled.select(
         "trade_date",
         "seq",
         "order_id",
         "desk_id",
         "symbol",
         "side",
-        F.col("qty").alias("qty_exec"),
-        F.col("px_fill").alias("px_exec"),
-        fo.commission(F.col("qty"), rate, minimum).alias("fee"),
+        "qty_exec",
+        "px_exec",
+        (fo.commission("qty_exec", rate, minimum) if fee is None else fee).alias("fee"),
         F.col("ts_created").alias("ts_exec"),
     )
 
@@ -200,12 +211,61 @@ def fill_orders(
     prices: DataFrame,
     seed: int = 0,
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    slippage: Column | None = None,
+    fee: Column | None = None,
 ) -> DataFrame:
-    """Orders (one row per trade_date and seq) → trades against the given prices."""
-    return with_trade_ids(to_trades(label_orders(orders, prices, max_broadcast_rows)), seed)
+    """Orders (one row per trade_date and seq) → trades against the given prices, with the
+    caller's own rules for slippage (``label_orders``) and fees (``to_trades``) if given."""
+    labelled = label_orders(orders, prices, max_broadcast_rows, slippage)
+    return with_trade_ids(to_trades(labelled, fee=fee), seed)
 
 
 def commission_of(trades: DataFrame, rate: float = fo.COMMISSION_RATE, minimum: float = fo.COMMISSION_MINIMUM) -> DataFrame:
     return trades.select(
         "trade_date", "seq", "qty_exec", fo.commission(F.col("qty_exec"), rate, minimum).alias("fee")
     )
+
+
+def replay_orders(orders: DataFrame, bars: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS // 50) -> DataFrame:
+    """Orders replayed against the day's minute bars (``price_bars``) instead of one price.
+
+    An order sees the bar of the minute it was created in and all later ones. Market orders
+    fill at the first bar they see, with their slippage; limit orders at the first one whose
+    mid reaches the limit. Returns each order's ``status`` (NO_PRICE, BAD_TYPE, BAD_SIDE,
+    FILLED or EXPIRED) and, where it filled, its price, fee and time.
+
+    A symbol-day's bars travel as one array of about 390 prices, so each order meets one
+    row, not every bar.
+    """
+    paths = bars.groupBy(*PRICE_KEY).agg(F.sort_array(F.collect_list(F.struct("ts", "mid"))).alias("path"))
+    priced = normalize_orders(orders).join(sized_lookup(paths, max_broadcast_rows), PRICE_KEY, "left")
+    minute = F.date_trunc("minute", F.col("ts_created")).cast("timestamp_ntz")
+    unseen = F.when(F.col("ts_created").isNull(), 0).otherwise(F.size(F.filter("path", lambda b: b["ts"] < F.col("minute"))))
+    limit = F.col("limit_px")
+
+    def reached(bar: Column) -> Column:
+        at_limit = F.when(F.col("side") == "BUY", bar["mid"] <= limit).otherwise(bar["mid"] >= limit)
+        return F.when(F.col("at_market"), True).otherwise(~F.isnan(limit) & at_limit)
+
+    seen = priced.withColumn("minute", minute).withColumns(
+        {"seen": F.slice("path", unseen + 1, F.size("path")), "at_market": (F.col("order_type") == "MKT") | ((F.col("order_type") == "LMT") & limit.isNull())}
+    )
+    bar = seen.withColumn("bar", F.get(F.filter("seen", reached), F.lit(0)))
+    status = (
+        F.when(F.col("path").isNull(), "NO_PRICE")
+        .when(~F.col("at_market") & (F.col("order_type") != "LMT"), "BAD_TYPE")
+        .when(~F.col("at_market") & ~F.col("side").isin("BUY", "SELL"), "BAD_SIDE")
+        .when(F.col("bar").isNull(), "EXPIRED")
+        .otherwise("FILLED")
+    )
+    filled = F.col("status") == "FILLED"
+    price = F.when(F.col("at_market"), market_price(F.col("bar.mid"), F.col("slippage"))).otherwise(F.col("bar.mid"))
+    return bar.withColumn("status", status).select(
+        "trade_date",
+        "seq",
+        "order_id",
+        "status",
+        F.when(filled, price).alias("px_exec"),
+        F.when(filled, fo.commission("qty")).alias("fee"),
+        F.when(filled, F.greatest(F.col("bar.ts"), F.col("ts_created"))).alias("ts_exec"),
+    )

@@ -41,6 +41,8 @@ POS_KEY = ["trade_date", "desk_id", "symbol"]
 LEDGER_COLUMNS = ["trade_date", "seq", "desk_id", "symbol", "side", "qty_exec", "px_exec"]
 CASH_COLUMNS = LEDGER_COLUMNS + ["fee"]
 DESK_KEY = ["trade_date", "desk_id"]
+# A position that runs on overnight.
+BOOK_KEY = ["desk_id", "symbol"]
 
 # Trades per fold group. One group's trades are held in memory by one task.
 DEFAULT_CHUNK_ROWS = 200_000
@@ -531,6 +533,44 @@ def position_history(
     return replayed.select(*cols)
 
 
+# ---------------------------------------------------------------- carried overnight
+
+
+def carried_positions(trades: DataFrame, chunk_rows: int | None = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Shares and cost basis of every position after each date on which it traded, carried
+    over all dates, with that day's cash in exact parts.
+
+    Rows of ``trades`` that share trade_date and seq are copies and count once.
+    """
+    book = booked(trades.select(*CASH_COLUMNS))
+    chunked, _ = _assign_chunks(book, chunk_rows)
+    signed = F.when(F.col("is_buy"), F.col("q")).otherwise(-F.col("q"))
+    moved = (
+        chunked.select(*POS_KEY, "chunk", "seq", signed.alias("dq"))
+        .distinct()
+        .groupBy(*POS_KEY, "chunk")
+        .agg(F.sum("dq").alias("dq"))
+    )
+    earlier = Window.partitionBy(*BOOK_KEY).orderBy("trade_date", "chunk").rowsBetween(Window.unboundedPreceding, -1)
+    entry = moved.select(*POS_KEY, "chunk", F.coalesce(F.sum("dq").over(earlier), F.lit(0)).cast("bigint").alias("s_in"))
+    folded = _fold_chunks(chunked, entry)
+
+    pieces = F.sort_array(F.collect_list(F.struct("trade_date", "chunk", "st.s", "st.b", "st.a")))
+    start = F.struct(F.lit(0.0).alias("basis"), F.array().cast("array<struct<trade_date:date,shares:bigint,cost_basis:double>>").alias("days"))
+
+    def carry(acc: Column, x: Column) -> Column:
+        basis = F.when(acc["basis"] == 0.0, x["b"]).otherwise(x["b"] + x["a"] * acc["basis"])
+        day = F.struct(x["trade_date"].alias("trade_date"), x["s"].alias("shares"), basis.alias("cost_basis"))
+        return F.struct(basis.alias("basis"), F.array_append(acc["days"], day).alias("days"))
+
+    states = folded.groupBy(*BOOK_KEY).agg(F.aggregate(pieces, start, carry, lambda acc: acc["days"]).alias("states"))
+    # Of a date's pieces the last one holds its close.
+    closes = F.filter("states", lambda x, i: ~x["trade_date"].eqNullSafe(F.get("states", i + 1)["trade_date"]))
+    positions = states.select(*BOOK_KEY, F.explode(closes).alias("state")).select(*BOOK_KEY, "state.*")
+    cash = folded.groupBy(*POS_KEY).agg(*(F.sum(f"st.{c}").alias(c) for c in ("cu", "cn", "co")))
+    return positions.join(cash, POS_KEY)
+
+
 # ---------------------------------------------------------------- cash
 
 

@@ -176,3 +176,52 @@ def quote_quality(quotes: DataFrame) -> DataFrame:
         F.sum("nan_mids").cast("bigint").alias("nan_mids"),
         F.sum(F.when(outside, F.col("rows")).otherwise(0)).cast("bigint").alias("outside_session"),
     )
+
+
+def usable(mid: Column) -> Column:
+    """A mid that can price something: neither null nor NaN."""
+    return mid.isNotNull() & ~F.isnan(mid)
+
+
+def price_bars(quotes: DataFrame) -> DataFrame:
+    """The complete minute frame of every symbol-day with a usable quote: 390 bars.
+
+    A bar takes the latest usable quote of its date at or before its time, pre-open quotes
+    included; bars before the first one take that first quote. Quotes at the same time
+    resolve to the largest mid. ``quoted_at`` is the time of the quote taken.
+
+    Quotes are first reduced to the last one for each bar, map-side, so a symbol-day
+    crosses the network as some 390 rows however often it was quoted; each of these then
+    fills the bars up to the next.
+    """
+    seconds = F.timestamp_diff("SECOND", session_time(F.col("trade_date"), F.lit(0)), F.col("ts"))
+    # A fraction of a second past the minute belongs to the next bar, too.
+    late = F.col("ts") > F.timestamp_add("SECOND", F.floor(seconds / 60).cast("int") * 60, session_time(F.col("trade_date"), F.lit(0)))
+    bar = F.least(F.greatest(F.floor(seconds / 60) + late.cast("int"), F.lit(0)), F.lit(SESSION_MINUTES)).cast("int")
+    per_bar = (
+        quotes.where(usable(F.col("mid")))
+        .select(*DAY_KEY, bar.alias("bar"), "ts", "mid")
+        .groupBy(*DAY_KEY, "bar")
+        .agg(
+            F.max(F.struct("ts", "mid")).alias("latest"),
+            F.min(F.struct("ts", (-F.col("mid")).alias("down"))).alias("first"),
+        )
+    )
+    by_time = Window.partitionBy(*DAY_KEY).orderBy("bar")
+    ordered = per_bar.withColumns(
+        {"next_bar": F.lead("bar").over(by_time), "opening": F.row_number().over(by_time) == 1}
+    )
+    first = F.struct(F.col("first.ts").alias("ts"), (-F.col("first.down")).alias("mid"))
+    before = F.struct(F.lit(0).alias("from"), F.col("bar").alias("to"), first.alias("quote"))
+    until = F.coalesce("next_bar", F.lit(SESSION_MINUTES))
+    after = F.struct(F.col("bar").alias("from"), until.alias("to"), F.col("latest").alias("quote"))
+    spans = ordered.select(*DAY_KEY, F.explode(F.when(F.col("opening"), F.array(before, after)).otherwise(F.array(after))).alias("span"))
+    bars = spans.where("span.from < span.to").select(
+        *DAY_KEY, "span.quote", F.explode(F.sequence(F.col("span.from"), F.col("span.to") - 1)).alias("bar")
+    )
+    return bars.select(
+        *DAY_KEY,
+        session_time(F.col("trade_date"), F.col("bar")).alias("ts"),
+        F.col("quote.mid").alias("mid"),
+        F.col("quote.ts").alias("quoted_at"),
+    )

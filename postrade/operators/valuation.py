@@ -15,12 +15,14 @@ else its own cost basis. Per desk and day:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postrade.functions import orders as fo
 from postrade.functions.money import exact_sum, sum_of_parts
-from postrade.operators import ledger
+from postrade.operators import fills, ledger
 from postrade.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, sized_lookup
 
 MARK_KEY = ["trade_date", "symbol"]
@@ -196,3 +198,23 @@ def position_count(trades: DataFrame) -> DataFrame:
         .groupBy(*DESK_KEY)
         .agg(F.count_distinct("symbol").alias("num_positions"))
     )
+
+
+# How an order is priced and charged in a what-if run; None keeps the usual rule.
+CostRule = tuple[Column | None, Column | None]
+
+
+def cost_scenarios(orders: DataFrame, prices: DataFrame, marks: DataFrame, scenarios: dict[str, CostRule]) -> DataFrame:
+    """Trades, fees and net P&L of every desk and day if the same orders were settled under
+    each scenario's rules for slippage and fees (see ``fills.fill_orders``). The rules
+    change no decision on which orders fill."""
+
+    def settled(name: str, slippage: Column | None, fee: Column | None) -> DataFrame:
+        trades = fills.to_trades(fills.label_orders(orders, prices, slippage=slippage), fee=fee)
+        charged = trades.groupBy("trade_date", fo.desk_or_default().alias("desk_id")).agg(
+            F.count(F.lit(1)).alias("trades"), exact_sum(F.col("fee")).alias("fees")
+        )
+        net = desk_pnl(trades, marks).select(*DESK_KEY, "net_pnl")
+        return charged.join(net, DESK_KEY).select(F.lit(name).alias("scenario"), *DESK_KEY, "trades", "fees", "net_pnl")
+
+    return reduce(DataFrame.unionAll, [settled(name, *rules) for name, rules in scenarios.items()])

@@ -3,13 +3,14 @@ under their names."""
 
 from __future__ import annotations
 
-from postrade.plans import reference_sql
+from postrade.plans import books_sql, reference_sql
 
 
 def all_sql() -> dict[str, str]:
     return {
         name.lower(): value
-        for name, value in vars(reference_sql).items()
+        for module in (reference_sql, books_sql)
+        for name, value in vars(module).items()
         if name.isupper() and not name.startswith("_") and isinstance(value, str)
     }
 

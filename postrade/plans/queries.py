@@ -20,6 +20,7 @@ from postrade.functions.money import exact_sum
 from postrade.operators import (
     activity,
     blotter,
+    books,
     clients,
     digest,
     fills,
@@ -262,6 +263,26 @@ def day_summary(spark, root):
     return settle.day_summary(t["orders"], t["trades"], t["pnl"])
 
 
+def carried_books(spark, root):
+    return books.carried_books(src.executions(spark, root), src.eod_marks_once(spark, root))
+
+
+def value_at_risk(spark, root):
+    return books.value_at_risk(src.executions(spark, root), src.eod_marks_once(spark, root))
+
+
+def cost_scenarios(spark, root):
+    """The usual costs beside slippage that always hurts and a fee that falls with size."""
+    against = F.abs(F.coalesce("slippage", F.lit(0.0)))
+    adverse = F.when(F.col("side") == "BUY", against).otherwise(-against)
+    qty = F.col("qty_exec")
+    tiered = F.greatest(0.0025 * F.least(qty, F.lit(1000)) + 0.001 * F.greatest(qty - 1000, F.lit(0)), F.lit(1.0))
+    rules = {"base": (None, None), "adverse": (adverse, None), "tiered": (None, tiered)}
+    # Every scenario reads the orders once.
+    orders = _stored(src.orders_once(spark, root), "scenario-orders")
+    return valuation.cost_scenarios(orders, _prices(spark, root), src.eod_marks_once(spark, root), rules)
+
+
 # ---------------------------------------------------------------- activity
 
 
@@ -332,9 +353,26 @@ def fill_rate_by_segment(spark, root):
     return clients.fill_rate_by_segment(_labelled(spark, root), src.accounts_once(spark, root))
 
 
+def client_statements(spark, root):
+    return clients.client_statements(src.executions_once(spark, root), src.order_flow(spark, root), src.eod_marks_once(spark, root))
+
+
+def infer_segments(spark, root):
+    orders = src.orders_once(spark, root, ["client_id", "qty"])
+    return clients.infer_segments(orders, src.accounts_once(spark, root), src.segment_params(spark, root))
+
+
 # ---------------------------------------------------------------- market
 
 
+def price_bars(spark, root):
+    return market.price_bars(src.quote_ticks(spark, root))
+
+
+def replay_orders(spark, root):
+    return fills.replay_orders(src.orders_once(spark, root), price_bars(spark, root))
+
+
 def compound_returns(spark, root):
     return market.compound_returns(src.quote_ticks(spark, root))
 

@@ -195,3 +195,39 @@ def resume_settle_days(
     publish_settlement(spark, orders, quotes, root, todo, True, seed, engine_version)
     summary = published_summary(spark, root, dates)
     return summary.withColumn("resumed", F.col("trade_date").isin(*todo) if todo else F.lit(False))
+
+
+def settle_late_orders(
+    spark: SparkSession,
+    orders: DataFrame,
+    quotes: DataFrame,
+    root: str,
+    seed: int | None = None,
+    engine_version: str = ENGINE_VERSION,
+) -> DataFrame:
+    """Take in the orders that arrived since ``root`` was published.
+
+    ``orders`` is everything received so far. A date with orders that ``root`` lacks is
+    settled again from all of its orders, late ones included; other published dates keep
+    their files. A resent copy of a published order is nothing new. Afterwards ``root``
+    holds what one settlement of all orders would publish.
+
+    Returns the day summary with ``new_orders`` and ``action`` for every date: NEW,
+    RESETTLED or KEPT. A run that is broken off leaves changed dates without a manifest, so
+    the next one settles them.
+    """
+    dates = sinks.dates_of([orders])
+    complete = sinks.manifest_dates(spark, root)
+    published = [d for d in dates if d in complete]
+    keys = orders.select(*ORDER_KEY).distinct()
+    if published:
+        # Only the keys are compared; nothing else of the published orders is read.
+        keys = keys.join(_read(spark, root, "orders", published).select(*ORDER_KEY), ORDER_KEY, "left_anti")
+    new = {r["trade_date"]: r["count"] for r in keys.groupBy("trade_date").count().collect()}
+    publish_settlement(spark, orders, quotes, root, [d for d in dates if new.get(d)], True, seed, engine_version)
+
+    def action(d: dt.date) -> str:
+        return "NEW" if d not in complete else "RESETTLED" if new.get(d) else "KEPT"
+
+    actions = spark.createDataFrame([(d, new.get(d, 0), action(d)) for d in dates], "trade_date date, new_orders bigint, action string")
+    return actions.join(published_summary(spark, root, dates), "trade_date")

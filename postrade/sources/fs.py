@@ -44,3 +44,11 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder this process created earlier in the same run."""
     fs, p = _fs_path(spark, path)
     fs.delete(p, True)
+
+
+def unused(spark: SparkSession, path: str) -> str:
+    """``path``, or with the first free number behind it if something is there."""
+    free, n = path, 1
+    while exists(spark, free):
+        free, n = f"{path}-{n}", n + 1
+    return free

@@ -79,16 +79,24 @@ def _read_csv_by_name(spark: SparkSession, paths: list[str], schema: T.StructTyp
     return reduce(DataFrame.unionAll, parts)
 
 
+def day_folders(spark: SparkSession, root: str) -> list[str]:
+    """Names of the day folders under ``root``, in order."""
+    return [name for name in fs.list_dir_names(spark, root) if _DAY_FOLDER.match(name)]
+
+
 def _read_day_folders(spark: SparkSession, root: str, table: str, first: dt.date, last: dt.date) -> DataFrame:
-    schema = schemas.DAY_TABLES[table]
     days = [
         name
-        for name in fs.list_dir_names(spark, root)
-        if _DAY_FOLDER.match(name)
-        and first <= dt.date.fromisoformat(name) <= last
-        and fs.exists(spark, f"{root}/{name}/meta.json")
-        and fs.exists(spark, f"{root}/{name}/{DAY_FILES[table]}")
+        for name in day_folders(spark, root)
+        if first <= dt.date.fromisoformat(name) <= last and fs.exists(spark, f"{root}/{name}/meta.json")
     ]
+    return read_folders(spark, root, table, days)
+
+
+def read_folders(spark: SparkSession, root: str, table: str, names: list[str]) -> DataFrame:
+    """Rows of ``table`` in the given day folders, those without its file left out."""
+    schema = schemas.DAY_TABLES[table]
+    days = [name for name in names if fs.exists(spark, f"{root}/{name}/{DAY_FILES[table]}")]
     if not days:
         return spark.createDataFrame([], schema)
     paths = [f"{root}/{name}/{DAY_FILES[table]}" for name in days]
