@@ -19,7 +19,7 @@ from postrade.llm.stages import stored
 from postrade.llm.words import ALPHANUMERIC, Words, slices, words_of
 
 PHRASE_WORDS = 10
-SHARD_BYTES = 3_000_000
+SHARD_BYTES = 1_500_000
 # Test items are searched in sets of about this much text.
 ITEM_BYTES = 8_000_000
 SEPARATOR = 1

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from itertools import chain
 
 # Pieces of words that one worker process remembers, about 200 bytes each.
-MAX_KNOWN_PIECES = 600_000
+MAX_KNOWN_PIECES = 300_000
 # A split pattern whose pieces hold no white space, so that words are encoded apart.
 _PIECES_WITHOUT_SPACES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _SPACE_SAFE_NORMALIZERS = {"NFC", "Lowercase"}

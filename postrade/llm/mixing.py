@@ -119,7 +119,8 @@ def mix_sources(
     all, which by default are as many as there are. No target exceeds ``max_copies``
     times its source's size.
 
-    Returns the documents with ``copies`` (0 to ``max_copies``), and the targets as
+    Returns the documents with ``copies`` (0 to ``max_copies``; an input column of that name
+    is replaced), and the targets as
     ``source, source_size, target``. A source misses its target by half a document at
     most for each set of sources it shares in. The choice depends on ids, sizes and the
     seed alone, so reruns agree; rows with equal ids and sizes may differ in their copies
@@ -130,8 +131,13 @@ def mix_sources(
     """
     spark = docs.sparkSession
     sources = F.coalesce("sources", F.array(F.lit(None).cast("string")))
-    drawn = docs.withColumns(
-        {"group": F.to_json(F.array_sort(F.array_distinct(sources))), "draw": F.xxhash64(F.lit(seed), "doc_id", "size")}
+    # The documents' own columns travel as one, so that none clashes with those used here.
+    drawn = docs.select(
+        F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "copies")).alias("row"),
+        "doc_id",
+        "size",
+        F.to_json(F.array_sort(F.array_distinct(sources))).alias("group"),
+        F.xxhash64(F.lit(seed), "doc_id", "size").alias("draw"),
     )
     # Sizes often come from whole texts, so they are worked out once.
     drawn = stored(drawn.withColumn("slot", F.shiftrightunsigned("draw", 52)), "mix-sizes")
@@ -156,10 +162,10 @@ def mix_sources(
     placed = drawn.join(by_slot, ["group", "slot"]).withColumn("open", (F.col("left") > 0) & (F.col("left") < F.col("in_slot")))
     order = Window.partitionBy("group").orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     before = F.sum("size").over(order) - F.col("size")
-    kept = [*docs.columns, "whole"]
+    kept = ["row", "whole"]
     chosen = placed.where("NOT open").select(*kept, (F.col("left") > 0).alias("more")).unionAll(
         placed.where("open").select(*kept, (before + F.col("size") / 2 <= F.col("left")).alias("more"))
     )
-    chosen = chosen.withColumn("copies", (F.col("whole") + F.col("more").cast("long")).cast("int")).drop("whole", "more")
+    chosen = chosen.withColumn("copies", (F.col("whole") + F.col("more").cast("long")).cast("int")).select("row.*", "copies")
     rows = [(s, source_sizes[s], float(t)) for s, t in targets.items()]
     return chosen, spark.createDataFrame(rows, "source string, source_size long, target double")

@@ -33,7 +33,7 @@ MIN_SIMILARITY_PERCENT = 75
 COORDINATES = 64
 MIN_MATCHES = 30
 # Shingles of the documents that one task compares with each other, about 8 bytes each.
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 500_000
 
 _random = np.random.default_rng(3)
 _FACTORS = _random.integers(0, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
