@@ -7,7 +7,9 @@ result to the shared folder, so a lost executor repeats at most one stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postrade.llm.decontamination import PHRASE_WORDS, find_benchmark_phrases
@@ -23,6 +25,14 @@ SIZE_POWER = 0.7
 BENCHMARK_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
+def _kept(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], condition: Column) -> DataFrame:
+    """The documents whose row meets a condition on what an operator adds to them. Their own
+    columns pass under other names, so that none is replaced."""
+    names = {c: "text" if c == "text" else f"own_{i}" for i, c in enumerate(docs.columns)}
+    found = operator(docs.select(*(F.col(f"`{c}`").alias(own) for c, own in names.items())))
+    return found.where(condition).select(*(F.col(own).alias(c) for c, own in names.items()))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a recognisable language: those without text or letters.
 
@@ -33,8 +43,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     model = fit_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identify_language(docs, model)
-    return found.where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    return _kept(docs, lambda rows: identify_language(rows, model), F.col("lang_pred") != UNKNOWN)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -56,8 +65,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
     a yes, also stand in clean documents and drop none."""
     items = spark.read.parquet(f"{folder}/benchmark.parquet")
     long = items.where(F.regexp_count("text", F.lit(BENCHMARK_WORD)) >= PHRASE_WORDS)
-    found = find_benchmark_phrases(docs, long)
-    return found.where(F.size("spans") == 0).select(docs.columns)
+    return _kept(docs, lambda rows: find_benchmark_phrases(rows, long), F.size("spans") == 0)
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
