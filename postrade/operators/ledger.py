@@ -370,6 +370,15 @@ _VALUED_HISTORY_SCHEMA = T.StructType(
 )
 
 
+def book_trade(s: int, b: float, r: float, is_buy: bool, q: int, p: float) -> tuple[int, float, float]:
+    """Shares, basis and realised P&L after one more trade."""
+    if is_buy:
+        held = s + q
+        return held, b if held == 0 else (b * s + p * q) / held, r
+    held = s - q
+    return held, 0.0 if held == 0 else b, r + (p - b) * q
+
+
 def _replay_partition(batches):
     """State after every trade, for a partition sorted by key, chunk and seq.
 
@@ -397,17 +406,7 @@ def _replay_partition(batches):
             if valued:
                 marked = cols["has_mark"][i]
                 value_before = s * (cols["mark"][i] if marked else b)
-            q, p = cols["q"][i], cols["p"][i]
-            if cols["is_buy"][i]:
-                s2 = s + q
-                if s2 != 0:
-                    b = (b * s + p * q) / s2
-            else:
-                s2 = s - q
-                r = r + (p - b) * q
-                if s2 == 0:
-                    b = 0.0
-            s = s2
+            s, b, r = book_trade(s, b, r, cols["is_buy"][i], cols["q"][i], cols["p"][i])
             keep.append(i)
             shares.append(s)
             basis.append(b + 0.0)

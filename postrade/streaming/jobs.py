@@ -3,23 +3,27 @@ position ledger and the desk P&L snapshot.
 
 Orders and executions are read as file streams with their declared schemas; quotes
 and marks are static. Each micro-batch first enters a log of what arrived, by booking
-date. Results then follow from the log: new rows are those whose (trade_date, seq) no
-earlier batch has, and dates that a batch touched are worked out anew by the batch
-operators. So late and resent rows need no time limit, nothing is kept in memory
-between batches, and results don't depend on batch boundaries or the order of arrival.
+date. Fills, status counts and P&L then follow from the log: new rows are those whose
+(trade_date, seq) no earlier batch has, and dates that a batch touched are worked out anew
+by the batch operators, however many batches came before. Positions are kept in Spark's
+state store while their day is open and need the log only for trades that come late. So
+late and resent rows need no time limit, and results don't depend on batch boundaries or
+the order of arrival.
 
-A batch costs as much as the dates that it touches, however many batches came before.
 Progress lives in each query's checkpoint; a batch that is delivered again after a
 restart replaces its own part of the log.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import datetime as dt
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from postrade import schemas
 from postrade.functions import orders as fo
@@ -61,36 +65,43 @@ def _run(query) -> None:
         raise exc
 
 
+def _replace_parts(rows: DataFrame, path: str) -> None:
+    """Write rows by date and batch in place of what the same date and batch held."""
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("trade_date", "batch_id")
+        .parquet(path)
+    )
+
+
+def _read_dates(spark: SparkSession, path: str, dates: list, schema: T.StructType) -> DataFrame:
+    folders = [f"{path}/trade_date={d.isoformat()}" for d in dates]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.fieldNames())
+
+
 class ArrivalLog:
     """Rows as they arrived: one for each (trade_date, seq) of a batch, with ``arrivals``,
-    the number of its copies there. Stored by batch, then by date."""
+    the number of its copies there. Stored by date, then by batch, so that a date's rows are
+    found without looking through the folders of others."""
 
     def __init__(self, path: str, schema: T.StructType):
         self.path = path
         self.schema = T.StructType([*schema.fields, T.StructField("arrivals", T.LongType()), T.StructField("batch_id", T.LongType())])
 
     def add(self, batch: DataFrame, batch_id: int) -> list:
-        """Store a batch and return its dates."""
+        """Store a batch and return its dates. A batch delivered again replaces itself."""
         rest = [c for c in batch.columns if c not in KEY]
         rows = batch.groupBy(*KEY).agg(F.first(F.struct(*rest)).alias("row"), F.count(F.lit(1)).alias("arrivals"))
-        folder = f"{self.path}/batch_id={batch_id}"
-        (
-            rows.select(*KEY, "row.*", "arrivals")
-            .repartition("trade_date", F.pmod("seq", F.lit(8)))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy("trade_date")
-            .parquet(folder)
-        )
-        names = fs.list_dir_names(batch.sparkSession, folder)
-        return [n.partition("=")[2] for n in names if n.startswith("trade_date=")]
+        rows = rows.select(*KEY, "row.*", "arrivals").repartition("trade_date", F.pmod("seq", F.lit(8)))
+        _replace_parts(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), self.path)
+        return [r.trade_date for r in batch.select("trade_date").distinct().collect()]
 
     def rows(self, spark: SparkSession, dates: list) -> DataFrame:
         """All arrivals of some dates, read from these dates' files."""
-        if not dates:
-            return spark.createDataFrame([], self.schema)
-        log = spark.read.schema(self.schema).parquet(self.path)
-        return log.where(F.col("trade_date").isin([F.lit(d).cast("date") for d in dates]))
+        return _read_dates(spark, self.path, dates, self.schema)
 
     def new_rows(self, spark: SparkSession, dates: list, batch_id: int) -> DataFrame:
         """Rows of a batch that no earlier batch had."""
@@ -182,9 +193,118 @@ def current_positions(arrived: DataFrame) -> DataFrame:
     return positions.join(seen, same).drop(*[f"_{c}" for c in key])
 
 
-def stream_positions(executions: DataFrame, output: str, checkpoint: str, available_now: bool = True):
-    """One row per position key in ``output``, corrected by late trades at any time."""
-    return _refreshed(executions, schemas.EXECUTIONS, f"{output}-arrived", output, checkpoint, current_positions, available_now)
+POSITION_STATE = "shares long, cost_basis double, realised_pnl double, last_seq long, skipped long, late boolean"
+STATE_FIELDS = ["shares", "cost_basis", "realised_pnl", "last_seq", "skipped", "late"]
+POSITIONS = T.StructType(
+    [*schemas.POSITIONS.fields, T.StructField("last_seq", T.LongType()), T.StructField("skipped", T.LongType()), T.StructField("batch_id", T.LongType())]
+)
+# How far trades of a later date may run ahead before a day counts as over.
+DAY_GRACE = "1 day"
+# How long a key rests before its state is looked at again to see whether its day is over.
+IDLE_MS = 60_000
+_DAY_MS = 86_400_000
+EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+
+def _book_trades(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, idle_ms: int = IDLE_MS) -> Iterator[pd.DataFrame]:
+    """Apply a batch's trades of one position to its state.
+
+    Passes the trades on, and then one row with the new state. Where a trade doesn't come
+    after all earlier ones, or its day is over, ``late`` tells that the state can't say what
+    the position is; it stays so until the day is over.
+    """
+    day = (key[0] - dt.date(1970, 1, 1)).days * _DAY_MS
+    over = state.getCurrentWatermarkMs() >= day + _DAY_MS
+    if state.hasTimedOut:
+        if over:
+            state.remove()
+        else:
+            state.setTimeoutDuration(idle_ms)
+        return
+    shares, basis, realised, last, skipped, late = state.get if state.exists else (0, 0.0, 0.0, None, 0, over)
+    trades = []
+    for batch in batches:
+        trades.append(batch[["seq", "side", "qty_exec", "px_exec"]])
+        yield batch[schemas.EXECUTIONS.fieldNames()].assign(**dict.fromkeys(STATE_FIELDS))
+    ordered = pd.concat(trades).sort_values("seq")
+    first = int(ordered["seq"].iloc[0])
+    late = bool(late or (last is not None and first <= last))
+    if not late:
+        for seq, side, q, p in ordered.itertuples(index=False, name=None):
+            if seq == last:
+                skipped += 1
+                continue
+            last = int(seq)
+            shares, basis, realised = ledger.book_trade(shares, basis, realised, side == "BUY", int(q), p)
+    now = (shares, basis, realised, last if last is not None else first, skipped, late)
+    if over and state.exists:
+        state.remove()
+    elif not over:
+        state.update(now)
+        state.setTimeoutDuration(idle_ms)
+    held = dict.fromkeys(schemas.EXECUTIONS.fieldNames()) | dict(zip(STATE_FIELDS, now))
+    yield pd.DataFrame([held | dict(zip(ledger.POS_KEY, key))])
+
+
+def stream_positions(executions: DataFrame, output: str, checkpoint: str, available_now: bool = True, grace: str = DAY_GRACE, idle_ms: int = IDLE_MS):
+    """One row per position key in ``output``, corrected by late trades at any time.
+
+    Spark's state store holds the position of every key of an open day, so trades in order
+    cost only themselves. A day's state goes once the day is over. Trades that come late, or
+    copies of earlier ones, have their key worked out anew from the log of arrivals.
+    ``grace`` is how far later dates may run ahead before a day is over.
+    """
+    log = ArrivalLog(f"{output}-arrived", schemas.EXECUTIONS)
+    updates = f"{output}-updates"
+    key = ledger.POS_KEY
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            dates = log.add(batch.where("late IS NULL").select(*schemas.EXECUTIONS.fieldNames()), batch_id)
+            if not dates:
+                return
+            states = batch.where("late IS NOT NULL")
+            late = states.where("late").select(*key)
+            arrived = log.rows(spark, dates)
+            # The log keeps desks as they came; the state's keys have the default desk.
+            of_late_keys = arrived.withColumn("_desk", F.col("desk_id")).withColumn("desk_id", fo.desk_or_default()).join(late, key, "left_semi")
+            corrected = current_positions(of_late_keys.withColumn("desk_id", F.col("_desk")).drop("_desk"))
+            columns = [c for c in POSITIONS.fieldNames() if c != "batch_id"]
+            now = states.where("NOT late").select(*columns).unionByName(corrected.select(*columns))
+            now = now.repartition("trade_date").withColumn("batch_id", F.lit(batch_id).cast("long"))
+            _replace_parts(now, updates)
+            latest = _read_dates(spark, updates, dates, POSITIONS).groupBy(*key).agg(
+                F.max_by(F.struct(*[c for c in columns if c not in key]), "batch_id").alias("row")
+            )
+            _replace_dates(latest.select(*key, "row.*").repartition("trade_date"), output)
+        finally:
+            batch.unpersist()
+
+    dated = executions.withColumn("day", F.col("trade_date").cast("timestamp")).withWatermark("day", grace)
+    booked = (
+        dated.withColumn("booked_by", fo.desk_or_default())
+        .groupBy("trade_date", "booked_by", "symbol")
+        .applyInPandasWithState(
+            lambda key, batches, state: _book_trades(key, batches, state, idle_ms),
+            T.StructType([*schemas.EXECUTIONS.fields, *T._parse_datatype_string(POSITION_STATE).fields]),
+            POSITION_STATE,
+            "update",
+            GroupStateTimeout.ProcessingTimeTimeout,
+        )
+    )
+    writer = booked.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
+    if not available_now:
+        return writer.start()
+    # Timers would keep a run over what is there from ending: each asks for one more batch.
+    conf = executions.sparkSession.conf
+    before = conf.get(EMPTY_BATCHES)
+    conf.set(EMPTY_BATCHES, "false")
+    try:
+        return writer.trigger(availableNow=True).start()
+    finally:
+        conf.set(EMPTY_BATCHES, before)
 
 
 def run_stream_positions(spark: SparkSession, executions: DataFrame, output: str, checkpoint: str) -> DataFrame:

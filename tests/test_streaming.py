@@ -113,3 +113,21 @@ def test_orders_that_arrive_months_late_still_count(spark, data_dir, out_dir):
     _same(trades, fills.fill_orders(everything, prices).select(*schemas.TRADES.fieldNames()))
     _same(status, order_status_counts(fills.label_orders(everything, prices)))
     assert trades.where("trade_date = DATE'2026-03-02'").count() > 0
+
+
+def test_state_goes_when_its_day_is_over_and_late_trades_still_count(spark, data_dir, out_dir):
+    trades = src.executions_once(spark, f"{data_dir}/odd")
+    days = [r.trade_date for r in trades.select("trade_date").distinct().orderBy("trade_date").collect()][:5]
+    late = (F.col("trade_date") == days[0]) & (F.col("seq") % 7 == 0)
+    batches = [trades.where(F.col("trade_date").isin(*d) & ~late) for d in (days[:1], days[1:4], days[4:])] + [trades.where(late)]
+    open_days = []
+    for batch in batches:
+        batch.select(*schemas.EXECUTIONS.fieldNames()).coalesce(1).write.mode("append").parquet(f"{out_dir}/executions")
+        stream = jobs.read_stream(spark, f"{out_dir}/executions", schemas.EXECUTIONS)
+        query = jobs.stream_positions(stream, f"{out_dir}/positions", f"{out_dir}/ck", grace="0 days", idle_ms=1)
+        query.awaitTermination()
+        state = spark.read.format("statestore").load(f"{out_dir}/ck")
+        open_days.append({r.trade_date for r in state.select("key.trade_date").distinct().collect()})
+    assert open_days[0] == {days[0]} and days[0] not in open_days[2] and open_days[3] <= set(days[3:])
+    want = ledger.daily_positions(trades.where(F.col("trade_date").isin(*days)))
+    _same(spark.read.parquet(f"{out_dir}/positions").select(*want.columns), want)
