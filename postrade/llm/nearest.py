@@ -17,10 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-N_PROJECTIONS = 8
-LEAF_ROWS = 64
+N_PROJECTIONS = 32
+LEAF_ROWS = 128
+# Vectors verified between two stopping tests.
+STEP_ROWS = 64
 # Probability with which a nearer vector would already have been seen.
-CONFIDENCE = 0.99
+CONFIDENCE = 0.95
 # Vectors in one tree, and queries searched in it together.
 BLOCK_ROWS = 8192
 QUERY_ROWS = 4096
@@ -68,21 +70,38 @@ class ProjectionTree:
         return node
 
     def neighbours(self, query: np.ndarray) -> Iterator[tuple[float, np.ndarray]]:
-        """Leaves of rows in order of the least squared projected distance they can have.
-        Each comes with that distance, a bound for all rows still to come."""
+        """All rows in order of their squared projected distance, a few at a time. Each few
+        come with the least of these distances, a bound for all rows still to come."""
 
         def distance(node: int) -> float:
             gap = np.maximum(0, np.maximum(self.low[node] - query, query - self.high[node]))
             return float(gap @ gap)
 
         waiting = [(distance(0), 0)]
-        while waiting:
-            bound, node = heapq.heappop(waiting)
+        # Rows of opened leaves that something still in the tree may come before.
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+        nearest = np.inf
+        while waiting or held:
+            bound = waiting[0][0] if waiting else np.inf
+            if held and nearest <= bound:
+                distances, rows = map(np.concatenate, zip(*held))
+                ready = distances <= bound
+                order = np.argsort(distances[ready])
+                near, near_rows = distances[ready][order], rows[ready][order]
+                held = [] if ready.all() else [(distances[~ready], rows[~ready])]
+                nearest = held[0][0].min() if held else np.inf
+                for i in range(0, len(near), STEP_ROWS):
+                    yield float(near[i]), near_rows[i : i + STEP_ROWS]
+                continue
+            _, node = heapq.heappop(waiting)
             if isinstance(self.below[node], tuple):
                 for child in self.below[node]:
                     heapq.heappush(waiting, (distance(child), child))
             else:
-                yield bound, self.below[node]
+                gaps = self.points[self.below[node]] - query
+                distances = np.einsum("ij,ij->i", gaps, gaps)
+                held.append((distances, self.below[node]))
+                nearest = min(nearest, distances.min())
 
 
 def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int, confidence: float = CONFIDENCE) -> Iterator[tuple[int, int, float]]:

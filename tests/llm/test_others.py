@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postrade.llm.language_id import codewords, fit_languages, identify_language
 from postrade.llm.mixing import capped_targets, mix_sources, words_per_group
+from postrade.llm import nearest
 from postrade.llm.nearest import nearest_neighbours
 from postrade.llm.page_text import extract_main_text, page_lines, shared_lines
 from postrade.llm.secret_scan import find_secrets, max_window_entropy
@@ -204,3 +205,24 @@ def test_pages_without_markup_lose_what_their_neighbours_share(spark):
     article = "A & b\n\nOne two three\n\n<four> 1 < 2"
     assert found == {i: f"Item {i}\n\nIt costs {i}" for i in range(6)} | {10: "Only page", 11: "", 12: "", 13: article, 14: article}
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_neighbour_search_ends_before_all_vectors_are_verified(monkeypatch):
+    vectors = np.random.default_rng(2).normal(size=(3000, 64))
+    ids, queries = np.arange(3000), np.arange(0, 3000, 50)
+    verified = []
+    in_order = nearest.ProjectionTree.neighbours
+
+    def counted(tree, query):
+        before = 0.0
+        for bound, rows in in_order(tree, query):
+            assert bound >= before
+            before = bound
+            verified.append(len(rows))
+            yield bound, rows
+
+    monkeypatch.setattr(nearest.ProjectionTree, "neighbours", counted)
+    found = {(q, i) for q, i, _ in nearest.search_block(ids, vectors, queries, vectors[queries], 10)}
+    assert sum(verified) < 0.7 * len(queries) * len(ids)
+    true = {(q, i) for q in queries.tolist() for i in np.argsort(np.linalg.norm(vectors - vectors[q], axis=1))[1:11].tolist()}
+    assert len(found & true) >= 0.95 * len(true)
