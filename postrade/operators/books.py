@@ -16,8 +16,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postrade.functions.money import exact_sum, from_parts
-from postrade.functions.orders import no_negative_zero
+from postrade.functions.money import exact_sum, from_parts, money_parts
+from postrade.functions.orders import cash_flow, no_negative_zero
 from postrade.operators import ledger
 from postrade.operators.joins import sized_lookup
 from postrade.operators.market import usable
@@ -127,3 +127,68 @@ def value_at_risk(trades: DataFrame, marks: DataFrame, chunk_rows: int | None =
     return books.join(risks, ["trade_date", "desk_id"], "left").select(
         "trade_date", "desk_id", F.coalesce("scenarios", F.lit(0)).cast("bigint").alias("scenarios"), "worst_loss", "worst_date", "var_90"
     )
+
+
+def _quotes_for_each_date(quotes: DataFrame, earliest: dict[dt.date, dt.date]) -> DataFrame:
+    """(trade_date, symbol, ts, mid): for each date the quotes from its ``earliest`` day on,
+    and every symbol's latest quote before that day."""
+    spark = quotes.sparkSession
+    known = quotes.where(usable(F.col("mid"))).groupBy("trade_date", "symbol", "ts").agg(F.max("mid").alias("mid"))
+    quoted = dates_of([quotes])
+    same, before = [], []
+    for date, first in earliest.items():
+        same += [(q, date) for q in quoted if first <= q <= date]
+        before += [(max(q for q in quoted if q < first), date)] if any(q < first for q in quoted) else []
+
+    def on_their_dates(frame: DataFrame, pairs: list[tuple[dt.date, dt.date]]) -> DataFrame:
+        # A calendar's worth of pairs.
+        for_date = F.broadcast(spark.createDataFrame(pairs, "trade_date date, for_date date"))
+        return frame.join(for_date, "trade_date").select(F.col("for_date").alias("trade_date"), "symbol", "ts", "mid")
+
+    last = known.groupBy("trade_date", "symbol").agg(F.max(F.struct("ts", "mid")).alias("last"))
+    carried = on_every_date(last, ["symbol"], quoted).select("trade_date", "symbol", "last.*")
+    return on_their_dates(known, same).unionByName(on_their_dates(carried, before))
+
+
+def desk_drawdown_as_of(trades: DataFrame, quotes: DataFrame) -> DataFrame:
+    """The worst intraday fall of each desk's net P&L, its whole book revalued at the latest
+    quotes after every trade.
+
+    A trade's moment is the latest execution time among it and the desk's earlier trades of
+    the day, so late reports never turn time back. Trades and quotes of each position are
+    put in one order of time, in which each changes the position's value by a little; the
+    desk's net P&L is the running sum of these changes and its cash. So the work grows with
+    trades and quotes, not with trades times symbols. ``trades`` must be one row per
+    trade_date and seq. Without a quote a position counts at its cost basis.
+    """
+    desk = ["trade_date", "desk_id"]
+    so_far = (Window.unboundedPreceding, 0)
+    moment = F.max("ts_exec").over(Window.partitionBy(*desk).orderBy("seq").rowsBetween(*so_far))
+    flows = trades.select("trade_date", "seq", cash_flow().alias("flow"), "ts_exec")
+    states = ledger.position_history(trades).select(*ledger.POS_KEY, "seq", "shares", "cost_basis")
+    booked = states.join(flows, ["trade_date", "seq"]).withColumn("at", moment).drop("ts_exec")
+
+    day = F.to_date(F.least(F.min("ts_exec"), F.max("trade_date").cast("timestamp_ntz")))
+    earliest = {r.trade_date: r.day for r in trades.groupBy("trade_date").agg(day.alias("day")).collect()}
+    traded = booked.select(*ledger.POS_KEY).distinct()
+    quoted = _quotes_for_each_date(quotes, earliest).join(traded, ["trade_date", "symbol"])
+    events = booked.unionByName(quoted.select(*ledger.POS_KEY, F.col("ts").alias("at"), "mid"), allowMissingColumns=True)
+
+    # Of equal times the quote comes first; trades follow in seq order.
+    order = [F.asc_nulls_first("at"), F.asc_nulls_first("seq")]
+    position = Window.partitionBy(*ledger.POS_KEY).orderBy(*order)
+
+    def latest(column: str) -> Column:
+        return F.last(column, ignorenulls=True).over(position.rowsBetween(*so_far))
+
+    value = F.coalesce(latest("shares") * F.coalesce(latest("mid"), latest("cost_basis")), F.lit(0.0))
+    valued = events.withColumn("value", value)
+    change = F.col("value") - F.coalesce(F.lag("value").over(position), F.lit(0.0)) + F.coalesce("flow", F.lit(0.0))
+    units, billionths, odd = money_parts(F.col("change"))
+    changes = valued.withColumn("change", change).select(*desk, "at", "seq", units.alias("u"), billionths.alias("b"), odd.alias("o"))
+    running = Window.partitionBy(*desk).orderBy(*order).rowsBetween(*so_far)
+    net = changes.withColumn("net", from_parts(*(F.sum(c).over(running) for c in "ubo"))).where("seq IS NOT NULL")
+    peak = F.greatest(F.lit(0.0), F.max("net").over(Window.partitionBy(*desk).orderBy("seq").rowsBetween(*so_far)))
+    return net.withColumn("fall", peak - F.col("net")).groupBy(*desk).agg(
+        F.min("net").alias("low_net_pnl"), F.max_by("net", "seq").alias("close_net_pnl"), F.max("fall").alias("max_drawdown")
+    )

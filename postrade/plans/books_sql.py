@@ -11,6 +11,7 @@ from postrade.plans.reference_sql import (
     _ledger_steps,
     _pnl,
     CALIBRATE_SEGMENTS,
+    POSITION_HISTORY,
     TRADE_CASH_FLOW,
 )
 
@@ -160,3 +161,20 @@ COST_SCENARIOS = " UNION ALL ".join(
         _scenario("tiered", _OWN, "greatest(CAST(0.0025 AS DOUBLE) * least(qty, 1000) + CAST(0.001 AS DOUBLE) * greatest(qty - 1000, 0), 1)"),
     ]
 )
+
+# Every trade meets every symbol that its desk trades that day.
+DESK_DRAWDOWN_AS_OF = f"""
+WITH h AS (SELECT * FROM ({POSITION_HISTORY})),
+q AS (SELECT symbol, ts, max(mid) AS mid FROM quote_ticks WHERE mid IS NOT NULL AND NOT isnan(mid) GROUP BY ALL),
+t AS (SELECT f.trade_date, f.seq, f.desk_id, sum(f.flow) OVER w AS cash, max(e.ts_exec) OVER w AS moment
+      FROM ({TRADE_CASH_FLOW}) f JOIN ({_EXEC_ONCE}) e ON e.trade_date = f.trade_date AND e.seq = f.seq
+      WINDOW w AS (PARTITION BY f.trade_date, f.desk_id ORDER BY f.seq)),
+grid AS (SELECT t.*, s.symbol FROM t JOIN (SELECT DISTINCT trade_date, desk_id, symbol FROM h) s USING (trade_date, desk_id)),
+held AS (SELECT g.*, h.shares, h.cost_basis FROM grid g ASOF JOIN h
+         ON h.trade_date = g.trade_date AND h.desk_id = g.desk_id AND h.symbol = g.symbol AND h.seq <= g.seq),
+priced AS (SELECT held.*, q.mid FROM held ASOF LEFT JOIN q ON q.symbol = held.symbol AND q.ts <= held.moment),
+net AS (SELECT trade_date, desk_id, seq, any_value(cash) + sum(shares * coalesce(mid, cost_basis)) AS net FROM priced GROUP BY ALL),
+peaks AS (SELECT *, greatest(0, max(net) OVER (PARTITION BY trade_date, desk_id ORDER BY seq)) AS peak FROM net)
+SELECT trade_date, desk_id, min(net) AS low_net_pnl, arg_max(net, seq) AS close_net_pnl, max(peak - net) AS max_drawdown
+FROM peaks GROUP BY ALL
+"""

@@ -271,6 +271,10 @@ def value_at_risk(spark, root):
     return books.value_at_risk(src.executions(spark, root), src.eod_marks_once(spark, root))
 
 
+def desk_drawdown_as_of(spark, root):
+    return books.desk_drawdown_as_of(src.executions_once(spark, root), src.quote_ticks(spark, root))
+
+
 def cost_scenarios(spark, root):
     """The usual costs beside slippage that always hurts and a fee that falls with size."""
     against = F.abs(F.coalesce("slippage", F.lit(0.0)))
