@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from postrade.functions import orders as fo
 from postrade.functions.money import exact_sum
+from postrade.operators.fills import normalize_orders
 from postrade.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, sized_lookup
-from postrade.operators.market import SESSION_MINUTES, SESSION_OPEN_MINUTE, minute_of_day
+from postrade.operators.market import SESSION_MINUTES, SESSION_OPEN_MINUTE, latest_mids, minute_of_day
 
 DESK_KEY = ["trade_date", "desk_id"]
 
@@ -135,6 +136,40 @@ def execution_slippage(
     )
 
 
+def implementation_shortfall(orders: DataFrame, executions: DataFrame, quotes: DataFrame, marks: DataFrame) -> DataFrame:
+    """What every order cost against the price when it was sent.
+
+    ``exec_cost`` is what its executions lost against that price, ``missed_cost`` what the
+    part left unfilled would have earned until the close; gains are negative. An order id
+    sent several times counts as first sent. Executions must be one row per trade_date and
+    seq. Both costs are null without any quote, the second also without a closing mark.
+    """
+    rest = [c for c in orders.columns if c not in ("order_id", "trade_date", "seq")]
+    sent = orders.groupBy("order_id").agg(F.min_by(F.struct("trade_date", "seq", *rest), F.struct("trade_date", "seq")).alias("row"))
+    sent = normalize_orders(sent.select("order_id", "row.*")).select("order_id", "trade_date", "client_id", "symbol", "side", "qty", "ts_created")
+    done = executions.where("order_id IS NOT NULL").groupBy("order_id").agg(
+        F.sum("qty_exec").cast("bigint").alias("filled"),
+        exact_sum(F.col("fee")).alias("fees"),
+        exact_sum(F.col("px_exec") * F.col("qty_exec")).alias("paid"),
+    )
+    close = sized_lookup(marks.select("trade_date", "symbol", F.col("mid").alias("close")))
+    costed = latest_mids(sent, quotes, "ts_created", "arrival_mid").join(close, ["trade_date", "symbol"], "left").join(done, "order_id", "left")
+    filled = F.coalesce("filled", F.lit(0).cast("bigint"))
+    arrival = F.col("arrival_mid")
+    sign = F.when(F.col("side") == "BUY", 1).otherwise(-1)
+    lost = F.when(F.col("paid").isNull(), arrival * 0.0).otherwise(F.col("paid") - arrival * filled)
+    return costed.select(
+        "order_id",
+        "trade_date",
+        "client_id",
+        "arrival_mid",
+        filled.alias("filled"),
+        F.coalesce("fees", F.lit(0.0)).alias("fees"),
+        fo.no_negative_zero(sign * lost).alias("exec_cost"),
+        fo.no_negative_zero(sign * F.greatest(F.col("qty") - filled, F.lit(0)) * (F.col("close") - arrival)).alias("missed_cost"),
+    )
+
+
 def reconcile_executions(engine: DataFrame, reported: DataFrame) -> DataFrame:
     """Engine fills against reported executions per order id, with break status."""
 

@@ -12,6 +12,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postrade.operators.joins import sized_lookup
+
 DAY_KEY = ["trade_date", "symbol"]
 SESSION_OPEN_MINUTE = 9 * 60 + 30
 SESSION_MINUTES = 390
@@ -225,3 +227,38 @@ def price_bars(quotes: DataFrame) -> DataFrame:
         F.col("quote.mid").alias("mid"),
         F.col("quote.ts").alias("quoted_at"),
     )
+
+
+def latest_mids(rows: DataFrame, quotes: DataFrame, time: str, name: str) -> DataFrame:
+    """``rows`` with ``name``: the latest usable mid of their trade_date and symbol at or
+    before ``time``; without one, or without a time, the date's first usable mid.
+
+    Of quotes at the same time the largest mid counts. A symbol may hold a large share of a
+    day's rows and quotes, so each minute is searched by itself, starting from the last mid
+    of the minutes before it.
+    """
+    quotes = quotes.where(usable(F.col("mid"))).select(*DAY_KEY, "ts", "mid")
+    nothing = F.lit(None)
+    asked = rows.where(F.col(time).isNotNull())
+    events = quotes.select(*DAY_KEY, "ts", F.lit(1).alias("kind"), "mid", nothing.cast(rows.schema).alias("row")).unionByName(
+        asked.select(*DAY_KEY, F.col(time).alias("ts"), F.lit(2).alias("kind"), nothing.cast("double").alias("mid"), F.struct(*rows.columns).alias("row"))
+    )
+    minute = F.date_trunc("minute", "ts").cast("timestamp_ntz")
+    ends = events.groupBy(*DAY_KEY, minute.alias("ts")).agg(F.max(F.when(F.col("kind") == 1, F.struct(F.col("ts").alias("at"), "mid"))).alias("end"))
+    before = Window.partitionBy(*DAY_KEY).orderBy("ts").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(
+        *DAY_KEY, "ts", F.lit(0).alias("kind"), F.last("end", ignorenulls=True).over(before)["mid"].alias("mid"), nothing.cast(rows.schema).alias("row")
+    )
+    so_far = Window.partitionBy(*DAY_KEY, "minute").orderBy("ts", "kind", "mid").rowsBetween(Window.unboundedPreceding, 0)
+    found = (
+        events.unionByName(carried)
+        .withColumn("minute", minute)
+        .withColumn("latest", F.last("mid", ignorenulls=True).over(so_far))
+        .where("kind = 2")
+        .select("row.*", F.col("latest").alias(name))
+    )
+    unasked = rows.where(F.col(time).isNull()).withColumn(name, nothing.cast("double"))
+    first = quotes.groupBy(*DAY_KEY).agg(F.min(F.struct("ts", (-F.col("mid")).alias("down"))).alias("first"))
+    first = sized_lookup(first.select(*DAY_KEY, (-F.col("first.down")).alias("_first")))
+    joined = found.unionByName(unasked).join(first, DAY_KEY, "left")
+    return joined.select(*rows.columns, F.coalesce(name, "_first").alias(name))

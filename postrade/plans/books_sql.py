@@ -15,9 +15,12 @@ from postrade.plans.reference_sql import (
     TRADE_CASH_FLOW,
 )
 
-PRICE_BARS = """
+# A mid that is neither null nor NaN. DuckDB's isnan may miss a NaN read from Parquet.
+_NUMBER = "CAST(mid AS VARCHAR) <> 'nan'"
+
+PRICE_BARS = f"""
 WITH q AS (SELECT trade_date, symbol, ts, max(mid) AS mid FROM quote_ticks
-           WHERE mid IS NOT NULL AND NOT isnan(mid) GROUP BY ALL),
+           WHERE {_NUMBER} GROUP BY ALL),
 days AS (SELECT trade_date, symbol, min(ts) AS first_ts, arg_min(mid, ts) AS first_mid FROM q GROUP BY ALL),
 bars AS (SELECT *, CAST(trade_date AS TIMESTAMP) + to_minutes(570 + m) AS ts FROM days, range(390) r(m))
 SELECT b.trade_date, b.symbol, b.ts, coalesce(q.mid, b.first_mid) AS mid, coalesce(q.ts, b.first_ts) AS quoted_at
@@ -40,7 +43,7 @@ keys AS (SELECT DISTINCT desk_id, symbol FROM changes),
 held AS (SELECT d.trade_date, k.desk_id, k.symbol, c.shares, c.basis
          FROM (SELECT * FROM days, keys) k JOIN days d ON d.trade_date = k.trade_date
          ASOF JOIN changes c ON c.desk_id = k.desk_id AND c.symbol = k.symbol AND c.trade_date <= k.trade_date),
-marks AS (SELECT * FROM ({_MARKS_ONCE}) WHERE NOT isnan(mid))
+marks AS (SELECT * FROM ({_MARKS_ONCE}) WHERE {_NUMBER})
 SELECT h.*, m.mid AS mark
 FROM held h ASOF LEFT JOIN marks m ON m.symbol = h.symbol AND m.trade_date <= h.trade_date
 """
@@ -60,7 +63,7 @@ SELECT *, net_pnl - coalesce(lag(net_pnl) OVER (PARTITION BY desk_id ORDER BY tr
 VALUE_AT_RISK = f"""
 WITH days AS (SELECT trade_date, lag(trade_date) OVER (ORDER BY trade_date) AS prior
               FROM (SELECT DISTINCT trade_date FROM executions)),
-marks AS (SELECT * FROM ({_MARKS_ONCE}) WHERE NOT isnan(mid)),
+marks AS (SELECT * FROM ({_MARKS_ONCE}) WHERE {_NUMBER}),
 filled AS (SELECT d.trade_date, s.symbol, m.mid
            FROM (SELECT d.trade_date, s.symbol FROM days d, (SELECT DISTINCT symbol FROM marks) s) d
            JOIN (SELECT DISTINCT symbol FROM marks) s ON s.symbol = d.symbol
@@ -119,7 +122,7 @@ o AS (SELECT *, order_type = 'MKT' OR (order_type = 'LMT' AND limit_px IS NULL)
 fills AS (SELECT o.trade_date, o.seq, min(b.ts) AS ts, arg_min(b.mid, b.ts) AS mid
           FROM o JOIN bars b ON b.trade_date = o.trade_date AND b.symbol = o.symbol
                AND (o.ts_created IS NULL OR b.ts >= date_trunc('minute', o.ts_created))
-          WHERE o.at_market OR (o.order_type = 'LMT' AND NOT isnan(o.limit_px)
+          WHERE o.at_market OR (o.order_type = 'LMT' AND CAST(o.limit_px AS VARCHAR) <> 'nan'
                 AND ((o.side = 'BUY' AND b.mid <= o.limit_px) OR (o.side = 'SELL' AND b.mid >= o.limit_px)))
           GROUP BY ALL),
 s AS (SELECT o.*, f.ts, f.mid,
@@ -165,7 +168,7 @@ COST_SCENARIOS = " UNION ALL ".join(
 # Every trade meets every symbol that its desk trades that day.
 DESK_DRAWDOWN_AS_OF = f"""
 WITH h AS (SELECT * FROM ({POSITION_HISTORY})),
-q AS (SELECT symbol, ts, max(mid) AS mid FROM quote_ticks WHERE mid IS NOT NULL AND NOT isnan(mid) GROUP BY ALL),
+q AS (SELECT symbol, ts, max(mid) AS mid FROM quote_ticks WHERE {_NUMBER} GROUP BY ALL),
 t AS (SELECT f.trade_date, f.seq, f.desk_id, sum(f.flow) OVER w AS cash, max(e.ts_exec) OVER w AS moment
       FROM ({TRADE_CASH_FLOW}) f JOIN ({_EXEC_ONCE}) e ON e.trade_date = f.trade_date AND e.seq = f.seq
       WINDOW w AS (PARTITION BY f.trade_date, f.desk_id ORDER BY f.seq)),
@@ -178,3 +181,53 @@ peaks AS (SELECT *, greatest(0, max(net) OVER (PARTITION BY trade_date, desk_id
 SELECT trade_date, desk_id, min(net) AS low_net_pnl, arg_max(net, seq) AS close_net_pnl, max(peak - net) AS max_drawdown
 FROM peaks GROUP BY ALL
 """
+
+# Trades on the line of share numbers; matched where a purchase and a sale overlap.
+TAX_LOTS = f"""
+WITH t AS (SELECT coalesce(desk_id, 'US_AGENCY') AS desk_id, symbol, trade_date, seq, px_exec,
+                  CASE WHEN side = 'BUY' THEN qty_exec ELSE -qty_exec END AS q FROM ({_EXEC_ONCE})),
+l AS (SELECT *, q > 0 AS bought, abs(q) AS n,
+             sum(abs(q)) OVER (PARTITION BY desk_id, symbol, q > 0 ORDER BY trade_date, seq) AS upto FROM t WHERE q <> 0),
+pairs AS (SELECT b.desk_id, b.symbol, b.trade_date AS bd, b.seq AS bs, s.trade_date AS sd, s.seq AS ss,
+                 least(b.upto, s.upto) - greatest(b.upto - b.n, s.upto - s.n) AS shares, s.px_exec - b.px_exec AS up
+          FROM l b JOIN l s ON s.desk_id = b.desk_id AND s.symbol = b.symbol AND b.bought AND NOT s.bought
+               AND s.upto - s.n < b.upto AND b.upto - b.n < s.upto),
+totals AS (SELECT desk_id, symbol, coalesce(sum(n) FILTER (bought), 0) AS buys, coalesce(sum(n) FILTER (NOT bought), 0) AS sales
+           FROM l GROUP BY ALL)
+SELECT desk_id, symbol, CASE WHEN (bd, bs) < (sd, ss) THEN bd ELSE sd END AS open_date, CASE WHEN (bd, bs) < (sd, ss) THEN bs ELSE ss END AS open_seq,
+       CASE WHEN (bd, bs) < (sd, ss) THEN sd ELSE bd END AS close_date, CASE WHEN (bd, bs) < (sd, ss) THEN ss ELSE bs END AS close_seq,
+       CASE WHEN (bd, bs) < (sd, ss) THEN 'LONG' ELSE 'SHORT' END AS side, CAST(shares AS BIGINT) AS shares, shares * up AS gain
+FROM pairs
+UNION ALL
+SELECT l.desk_id, l.symbol, trade_date, seq, NULL, NULL, CASE WHEN bought THEN 'LONG' ELSE 'SHORT' END,
+       CAST(least(n, upto - least(buys, sales)) AS BIGINT), NULL
+FROM l JOIN totals USING (desk_id, symbol) WHERE upto > least(buys, sales)
+"""
+
+IMPLEMENTATION_SHORTFALL = f"""
+WITH q AS (SELECT trade_date, symbol, ts, max(mid) AS mid FROM quote_ticks
+           WHERE {_NUMBER} GROUP BY ALL),
+f AS (SELECT trade_date, symbol, arg_min(mid, ts) AS mid FROM q GROUP BY ALL),
+o AS (SELECT DISTINCT ON (order_id) * FROM ({_NORMALIZED}) ORDER BY order_id, trade_date, seq),
+a AS (SELECT o.*, coalesce(q.mid, f.mid) AS arrival_mid
+      FROM o ASOF LEFT JOIN q ON q.trade_date = o.trade_date AND q.symbol = o.symbol AND q.ts <= o.ts_created
+      LEFT JOIN f ON f.trade_date = o.trade_date AND f.symbol = o.symbol),
+e AS (SELECT a.order_id, sum(x.qty_exec) AS filled, sum(x.fee) AS fees, sum(x.qty_exec * (x.px_exec - a.arrival_mid)) AS lost
+      FROM a JOIN ({_EXEC_ONCE}) x ON x.order_id = a.order_id GROUP BY ALL)
+SELECT a.order_id, a.trade_date, a.client_id, a.arrival_mid, CAST(coalesce(e.filled, 0) AS BIGINT) AS filled, coalesce(e.fees, 0) AS fees,
+       CASE WHEN a.arrival_mid IS NOT NULL THEN CASE WHEN a.side = 'BUY' THEN 1 ELSE -1 END * coalesce(e.lost, 0) END AS exec_cost,
+       CASE WHEN a.side = 'BUY' THEN 1 ELSE -1 END * greatest(a.qty - coalesce(e.filled, 0), 0) * (m.mid - a.arrival_mid) AS missed_cost
+FROM a LEFT JOIN e ON e.order_id = a.order_id
+LEFT JOIN ({_MARKS_ONCE}) m ON m.trade_date = a.trade_date AND m.symbol = a.symbol
+"""
+
+STREAM_ORDER_PROGRESS = f"""
+WITH o AS (SELECT DISTINCT ON (order_id) order_id, coalesce(qty, 0) AS ordered FROM order_flow
+           WHERE order_id IS NOT NULL ORDER BY order_id, trade_date DESC, seq DESC),
+e AS (SELECT order_id, count(*) AS fills, sum(qty_exec) AS executed, max(ts_exec) AS last_exec
+      FROM ({_EXEC_ONCE}) WHERE order_id IS NOT NULL GROUP BY ALL)
+SELECT order_id, ordered, coalesce(fills, 0) AS fills, CAST(coalesce(executed, 0) AS BIGINT) AS executed, last_exec,
+       CASE WHEN ordered IS NULL THEN 'NO_ORDER' WHEN fills IS NULL THEN 'UNFILLED' WHEN executed < ordered THEN 'PARTIAL'
+            WHEN executed = ordered THEN 'FILLED' ELSE 'OVERFILLED' END AS state
+FROM o FULL JOIN e USING (order_id)
+"""

@@ -25,6 +25,7 @@ from postrade.operators import (
     digest,
     fills,
     ledger,
+    lots,
     market,
     valuation,
 )
@@ -267,6 +268,10 @@ def carried_books(spark, root):
     return books.carried_books(src.executions(spark, root), src.eod_marks_once(spark, root))
 
 
+def tax_lots(spark, root):
+    return lots.tax_lots(src.executions_once(spark, root, ["desk_id", "symbol", "side", "qty_exec", "px_exec"]))
+
+
 def value_at_risk(spark, root):
     return books.value_at_risk(src.executions(spark, root), src.eod_marks_once(spark, root))
 
@@ -332,6 +337,11 @@ def reconcile_executions(spark, root):
     )
 
 
+def implementation_shortfall(spark, root):
+    fills_of_orders = src.executions_once(spark, root, ["order_id", "qty_exec", "px_exec", "fee"])
+    return activity.implementation_shortfall(src.order_flow(spark, root), fills_of_orders, src.quote_ticks(spark, root), src.eod_marks_once(spark, root))
+
+
 # ---------------------------------------------------------------- clients
 
 
@@ -523,6 +533,13 @@ def stream_order_status(spark, root):
     return streams.run_stream_order_status(spark, orders, _prices(spark, root), out, ck)
 
 
+def stream_order_progress(spark, root):
+    out, ck, _ = _stream_folders(spark, "stream_order_progress")
+    orders = streams.read_stream(spark, f"{root}/order_flow.parquet", schemas.ORDER_FLOW)
+    execs = streams.read_stream(spark, f"{root}/executions.parquet", schemas.EXECUTIONS)
+    return streams.run_stream_order_progress(spark, orders, execs, out, ck)
+
+
 def stream_positions(spark, root):
     out, ck, _ = _stream_folders(spark, "stream_positions")
     execs = streams.read_stream(spark, f"{root}/executions.parquet", schemas.EXECUTIONS)

@@ -1,5 +1,5 @@
 """Structured Streaming versions of the fill step, the order-status counts, the
-position ledger and the desk P&L snapshot.
+position ledger and the desk P&L snapshot, and the progress of orders as they execute.
 
 Orders and executions are read as file streams with their declared schemas; quotes
 and marks are static. Each micro-batch first enters a log of what arrived, by booking
@@ -177,6 +177,82 @@ def run_stream_order_status(spark: SparkSession, orders: DataFrame, prices: Data
     return spark.read.parquet(output).select("trade_date", "desk_id", "status", "orders")
 
 
+# ---------------------------------------------------------------- order progress
+
+# Orders are dealt over this many partitions of the progress table by their id.
+PROGRESS_BUCKETS = 32
+PROGRESS = "order_id string, ordered long, fills long, executed long, last_exec timestamp_ntz, state string"
+
+
+def order_progress(orders: DataFrame, executions: DataFrame) -> DataFrame:
+    """One row per order id seen in either table: what was ordered and what is executed.
+
+    Works on streams as on stored tables. Rows sharing trade_date and seq are copies. The
+    latest row of an order tells its quantity.
+    """
+    placed = orders.select(*KEY, "order_id", F.lit(True).alias("placed"), fo.norm_qty().alias("qty"), F.lit(None).cast("timestamp_ntz").alias("ts"))
+    done = executions.select(*KEY, "order_id", F.lit(False).alias("placed"), F.col("qty_exec").alias("qty"), F.col("ts_exec").alias("ts"))
+    rows = placed.unionByName(done).where("order_id IS NOT NULL").dropDuplicates(["placed", *KEY])
+    sums = rows.groupBy("order_id").agg(
+        F.max(F.when(F.col("placed"), F.struct(*KEY, "qty")))["qty"].alias("ordered"),
+        F.count(F.when(~F.col("placed"), 1)).alias("fills"),
+        F.sum(F.when(F.col("placed"), 0).otherwise(F.col("qty"))).cast("bigint").alias("executed"),
+        F.max("ts").alias("last_exec"),
+    )
+    state = (
+        F.when(F.col("ordered").isNull(), "NO_ORDER")
+        .when(F.col("fills") == 0, "UNFILLED")
+        .when(F.col("executed") < F.col("ordered"), "PARTIAL")
+        .when(F.col("executed") == F.col("ordered"), "FILLED")
+        .otherwise("OVERFILLED")
+    )
+    return sums.withColumn("state", state)
+
+
+def stream_order_progress(orders: DataFrame, executions: DataFrame, output: str, checkpoint: str, available_now: bool = True):
+    """``order_progress`` of two streams in ``output``, kept up to date.
+
+    Spark's state store holds each order's sums and which rows have arrived, for as long as
+    the stream runs, since an order and its executions may lie any time apart. A batch
+    rewrites the partitions of ``output`` that hold its orders.
+    """
+    staged = f"{output}-staged"
+
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        spark = changed.sparkSession
+        bucket = F.pmod(F.hash("order_id"), F.lit(PROGRESS_BUCKETS))
+        changed = changed.withColumn("bucket", bucket).persist()
+        try:
+            # At most PROGRESS_BUCKETS numbers. Also makes Spark keep the batch's state.
+            touched = [r.bucket for r in changed.select("bucket").distinct().collect()]
+            if not touched:
+                return
+            # A batch that is delivered again may have left some partitions half replaced;
+            # what they were to hold is still staged.
+            ready = fs.exists(spark, f"{staged}/_SUCCESS") and not spark.read.parquet(staged).where(F.col("batch_id") == batch_id).isEmpty()
+            if not ready:
+                rows = changed
+                if fs.exists(spark, output):
+                    before = spark.read.parquet(output).where(F.col("bucket").isin(touched))
+                    rows = before.join(changed, "order_id", "left_anti").unionByName(changed)
+                rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(staged)
+        finally:
+            changed.unpersist()
+        current = spark.read.parquet(staged).drop("batch_id").repartition("bucket")
+        current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(output)
+
+    progress = order_progress(orders, executions).writeStream.outputMode("update").foreachBatch(upsert)
+    progress = progress.option("checkpointLocation", checkpoint)
+    return (progress.trigger(availableNow=True) if available_now else progress).start()
+
+
+def run_stream_order_progress(spark: SparkSession, orders: DataFrame, executions: DataFrame, output: str, checkpoint: str) -> DataFrame:
+    _run(stream_order_progress(orders, executions, output, checkpoint))
+    if not fs.exists(spark, output):
+        return spark.createDataFrame([], PROGRESS)
+    return spark.read.schema(PROGRESS).parquet(output).drop("bucket")
+
+
 # ---------------------------------------------------------------- positions
 
 

@@ -2,6 +2,7 @@
 equal to the batch jobs."""
 
 import os
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
@@ -79,6 +80,30 @@ def test_stream_order_status_equal_batch(spark, feed, out_dir):
     _same(got, want.select("trade_date", "desk_id", "status", "orders"))
 
 
+def test_order_progress_survives_a_batch_that_broke_off(spark, feed, out_dir):
+    root, make = feed
+    orders, staged_orders = make("order_flow", parts=3)
+    done, staged_done = make("executions", parts=3)
+    out, ck = f"{out_dir}/progress", f"{out_dir}/progress-ck"
+    # Executions come first; the orders of all of them follow later.
+    for upto_orders, upto_done in ((1, 3), (2, 3), (3, 3)):
+        _stage(orders, staged_orders, upto_orders)
+        _stage(done, staged_done, upto_done)
+        streams = [jobs.read_stream(spark, p, schema, 1) for p, schema in ((staged_orders, schemas.ORDER_FLOW), (staged_done, schemas.EXECUTIONS))]
+        got = jobs.run_stream_order_progress(spark, *streams, out, ck)
+        if upto_orders == 2:
+            # As if the last batch had stopped while it replaced partitions: it isn't
+            # committed, and some of its partitions are gone.
+            last = max(int(f) for f in os.listdir(f"{ck}/commits") if f.isdigit())
+            for name in (f"{last}", f".{last}.crc"):
+                os.remove(f"{ck}/commits/{name}")
+            for bucket in sorted(f for f in os.listdir(out) if f.startswith("bucket="))[:5]:
+                shutil.rmtree(f"{out}/{bucket}")
+    want = jobs.order_progress(src.order_flow(spark, root), src.executions(spark, root))
+    _same(got, want)
+    assert {r.state for r in got.select("state").distinct().collect()} >= {"UNFILLED", "FILLED"}
+
+
 def test_stream_positions_and_pnl_equal_batch(spark, feed, out_dir):
     # Executions arrive out of order and with copies here.
     root, make = feed
