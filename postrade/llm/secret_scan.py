@@ -2,8 +2,8 @@
 
 Known forms of secrets are found by patterns. Other candidate strings are judged by the
 Shannon entropy of a window that slides over them, against what random keys of their alphabet
-reach; words run together are told apart by their pairs of letters. The counts behind the entropy change by one character in
-and one out at each step.
+reach; words run together and names are told apart by their pairs of letters. The counts of
+characters behind the entropy are carried along, one character in and one out at each step.
 """
 
 from __future__ import annotations
@@ -55,11 +55,15 @@ COMMON_PAIRS = (
     "lo il ur om ol id ad do to wi so mo po pr su ul ni ig ir os ht sc"
 ).split()
 WORDLIKE_PAIRS = 8
-# Whole candidates that are no secrets: UUIDs, dated or numbered names, runs of the
-# alphabet, and placeholders.
+# Names of parts, dated or numbered, hold more short forms. Of some 1,400 such names in program
+# texts 1 in 200 has a stretch with fewer pairs than this; of random keys behind a prefix 97 in 100.
+NAME = r"[A-Za-z]+([/_=-]+([A-Za-z]+|[0-9]{1,8}))+"
+NAMELIKE_PAIRS = 6
+# Fewer letters than this tell nothing about a name, and are no key either.
+MIN_NAME_LETTERS = 12
+# Whole candidates that are no secrets: UUIDs, runs of the alphabet, and placeholders.
 ALLOWED = [
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
-    r"[A-Za-z]+([/_=-]+([A-Za-z]+|[0-9]{1,8}))+",
     r".*(?i:abcdefghij|0123456789|example|placeholder).*",
 ]
 
@@ -83,35 +87,46 @@ def max_window_entropy(text: Column, window: int = WINDOW) -> Column:
     characters; 0 for shorter text.
 
     With n(c) the count of character c, the entropy is log2(window) - sum n(c) log2 n(c)
-    / window, so one step changes two terms of the sum.
+    / window, so one step changes two counts and two terms of the sum.
     """
 
-    def count(inside: Column, char: Column) -> Column:
-        return F.length(inside) - F.length(F.replace(inside, char, F.lit("")))
+    def place(state: Column, i: Column) -> Column:
+        return F.array_position(state["chars"], F.substring(text, i, F.lit(1))).cast("int")
 
     def step(state: Column, i: Column) -> Column:
-        first = F.greatest(i - window, F.lit(1))
-        held = F.substring(text, first, i - first)
-        n_out = F.when(i > window, count(held, F.substring(text, first, F.lit(1)))).otherwise(0)
-        rest = F.when(i > window, F.substring(held, F.lit(2), F.lit(window))).otherwise(held)
-        n_in = count(rest, F.substring(text, i, F.lit(1)))
+        comes = place(state, i)
+        goes = F.when(i > window, place(state, i - window)).otherwise(0)
+        n_out = F.when(i > window, F.get(state["counts"], goes - 1)).otherwise(0)
+        n_in = F.get(state["counts"], comes - 1) - (comes == goes).cast("int")
         total = state["total"] + _n_log_n(n_out - 1) - _n_log_n(n_out) + _n_log_n(n_in + 1) - _n_log_n(n_in)
+        counts = F.transform(state["counts"], lambda n, k: n + (k + 1 == comes).cast("int") - (k + 1 == goes).cast("int"))
         least = F.when(i >= window, F.least(state["least"], total)).otherwise(state["least"])
-        return F.struct(total.alias("total"), least.alias("least"))
+        return F.struct(total.alias("total"), least.alias("least"), state["chars"].alias("chars"), counts.alias("counts"))
 
-    start = F.struct(F.lit(0.0).alias("total"), F.lit(float("inf")).alias("least"))
+    chars = F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)."), F.lit(0)))
+    start = F.struct(
+        F.lit(0.0).alias("total"), F.lit(float("inf")).alias("least"), chars.alias("chars"), F.transform(chars, lambda c: F.lit(0)).alias("counts")
+    )
     least = F.aggregate(F.sequence(F.lit(1), F.length(text)), start, step, lambda s: s["least"])
     bits = F.log2(F.lit(float(window))) - least / window
     return F.when(F.length(text) >= window, bits).otherwise(0.0)
 
 
-def reads_as_words(text: Column, window: int = WINDOW) -> Column:
-    """Whether every stretch of ``window`` characters holds many common pairs of letters,
-    so that a key between words still stands out."""
+def reads_as_words(text: Column, window: int = WINDOW, least: int = WORDLIKE_PAIRS) -> Column:
+    """Whether every stretch of ``window`` characters holds ``least`` common pairs of letters,
+    so that a key between words still stands out. Shorter text needs fewer in proportion."""
     last = F.greatest(F.length(text) - window + 1, F.lit(1))
     starts = F.array_append(F.sequence(F.lit(1), last, F.lit(window // 4)), last)
     pairs = F.lit(f"(?i)(?={'|'.join(COMMON_PAIRS)})")
-    return F.forall(starts, lambda at: F.regexp_count(F.substring(text, at, F.lit(window)), pairs) >= WORDLIKE_PAIRS)
+    needed = F.lit(least) * F.least(F.length(text) - 1, F.lit(window - 1))
+    return F.forall(starts, lambda at: F.regexp_count(F.substring(text, at, F.lit(window)), pairs) * (window - 1) >= needed)
+
+
+def is_name(text: Column) -> Column:
+    """Whether ``text`` consists of parts with separators whose letters read as words."""
+    letters = F.regexp_replace(text, "[^A-Za-z]+", "")
+    wordlike = (F.length(letters) < MIN_NAME_LETTERS) | reads_as_words(letters, least=NAMELIKE_PAIRS)
+    return text.rlike(f"^{NAME}$") & wordlike
 
 
 def _random_looking(candidates: DataFrame, allowed: list[str]) -> DataFrame:
@@ -126,7 +141,7 @@ def _random_looking(candidates: DataFrame, allowed: list[str]) -> DataFrame:
     judged = candidates.withColumn("limit", limit).where("limit IS NOT NULL")
     for form in allowed:
         judged = judged.where(~F.col("hit").rlike(f"^(?:{form})$"))
-    judged = judged.where(~reads_as_words(F.col("hit")))
+    judged = judged.where(~is_name(F.col("hit")) & ~reads_as_words(F.col("hit")))
     starts = F.sequence(F.lit(1), F.greatest(F.length("hit") - WINDOW + 1, F.lit(1)), F.lit(PIECE - WINDOW + 1))
     pieces = judged.withColumn("at", F.explode(starts)).withColumn("piece", F.substring("hit", F.col("at"), F.lit(PIECE)))
     high = pieces.where(max_window_entropy(F.col("piece")) >= F.col("limit"))

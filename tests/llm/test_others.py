@@ -53,6 +53,18 @@ def test_random_keys_of_every_alphabet_are_found(documents):
     assert {k: n for k in ((a, n) for a in alphabets for n in (20, 32)) if (n := share[k]) < 0.96 * 400} == {}
 
 
+def test_keys_behind_a_prefix_are_found_and_names_are_not(documents):
+    # Keys invented at random for this test.
+    r = random.Random(12)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    keys = ["sk-QwErTyUiOpAsDfGhJkLzXcVb"]
+    keys += ["sk-" + "".join(r.choices(letters + letters.upper(), k=24)) for _ in range(300)]
+    keys += ["".join(r.choices(letters + letters.upper(), k=12)) + "/" + "".join(r.choices(letters + letters.upper(), k=12)) for _ in range(300)]
+    names = ["quarterly_report_2026-03-16", "src/main/resources/templates", "max_files_per_trigger", "backup-20260316-0001-a", "connection-timeout-seconds"]
+    found = {f.doc_id for f in find_secrets(documents(list(enumerate(keys + names)))).collect() if f.spans}
+    assert 0 in found and len(found) >= 0.93 * len(keys) and max(found) < len(keys)
+
+
 def test_words_run_together_are_no_secrets(documents):
     words = [
         "internationalizationsupport", "getUserAccountByIdentifier", "AbstractTransactionManagerFactory", "thequickanswertoallquestions",
