@@ -596,8 +596,8 @@ def running_cash(trades: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> Dat
     """Desk cash after every trade, in seq order within each day.
 
     A desk-day can hold half of a day's trades, so the running sum is cut into seq
-    ranges of ``chunk_rows``: each range gets the exact total of the ranges before it,
-    then a bounded window adds its own trades. Sums are exact, so the last row of a
+    ranges of about ``chunk_rows`` trades: each range gets the exact total of the ranges
+    before it, then a bounded window adds its own trades. Sums are exact, so the last row of a
     desk-day equals ``desk_cash``; from a NaN price on, cash is NaN.
     """
     flows = running_total(trade_cash_flow(trades), "flow", chunk_rows)
@@ -608,31 +608,36 @@ def running_total(rows: DataFrame, value: str, chunk_rows: int = DEFAULT_CHUNK_R
     """``rows`` with ``total``, the exact running sum of ``value`` per (trade_date,
     desk_id) in seq order; rows must be one per trade_date and seq.
 
-    Cut into seq ranges of ``chunk_rows`` as ``running_cash`` is, so no window holds
-    more than one range of a desk's day. Terms are summed as exact parts, so the
-    total after the last row equals ``exact_sum`` of all terms; from the first NaN or
-    infinite term on, the total is that, too.
+    A desk's day is cut into seq ranges as ``_chunk_plan`` cuts positions, so no window holds
+    more than twice ``chunk_rows`` rows, wherever the seqs lie; ``_chunk`` tells a row's range.
+    Terms are summed as exact parts, so the total after the last row equals ``exact_sum`` of
+    all terms; from the first NaN or infinite term on, the total is that, too.
     """
     units, billionths, odd = money_parts(F.col(value))
     parts = rows.withColumns(
         {
-            "_chunk": F.floor(F.col("seq") / F.lit(chunk_rows)).cast("bigint"),
+            "_slot": F.floor(F.col("seq") / F.lit(chunk_rows)).cast("bigint"),
             "_u": units,
             "_b": billionths,
             "_o": odd,
         }
     )
-    sums = parts.groupBy(*DESK_KEY, "_chunk").agg(
-        F.sum("_u").alias("tu"), F.sum("_b").alias("tb"), F.sum("_o").alias("to")
+    sums = parts.groupBy(*DESK_KEY, "_slot").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("_u").alias("tu"), F.sum("_b").alias("tb"), F.sum("_o").alias("to")
     )
-    earlier = Window.partitionBy(*DESK_KEY).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sums.select(
+    earlier = Window.partitionBy(*DESK_KEY).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("n").over(earlier), F.lit(0))
+    slots = sums.select(
         *DESK_KEY,
-        "_chunk",
+        "_slot",
+        F.floor(before / F.lit(chunk_rows)).cast("bigint").alias("_chunk"),
         F.sum("tu").over(earlier).alias("ou"),
         F.sum("tb").over(earlier).alias("ob"),
         F.sum("to").over(earlier).alias("oo"),
     )
+    # A range starts from the total before its first slot.
+    chunk = Window.partitionBy(*DESK_KEY, "_chunk").orderBy("_slot").rowsBetween(Window.unboundedPreceding, 0)
+    offsets = slots.withColumns({c: F.first(c).over(chunk) for c in ("ou", "ob", "oo")})
     within = Window.partitionBy(*DESK_KEY, "_chunk").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
     zero = F.lit(0).cast("decimal(38,0)")
     odd_in = F.sum("_o").over(within)
@@ -644,4 +649,4 @@ def running_total(rows: DataFrame, value: str, chunk_rows: int = DEFAULT_CHUNK_R
         F.coalesce(F.col("ob"), zero) + F.coalesce(F.sum("_b").over(within), zero),
         odd_total,
     )
-    return parts.join(offsets, DESK_KEY + ["_chunk"], "inner").select(*rows.columns, total.alias("total"))
+    return parts.join(offsets, DESK_KEY + ["_slot"], "inner").select(*rows.columns, "_chunk", total.alias("total"))

@@ -164,9 +164,7 @@ def desk_drawdown(
     steps = ledger.position_history(trades, chunk_rows=chunk_rows, marks=marks).select(
         "trade_date", "seq", "desk_id", (F.col("flow") + F.col("mv_change")).alias("v")
     )
-    net = ledger.running_total(steps, "v", chunk_rows).withColumn(
-        "_chunk", F.floor(F.col("seq") / F.lit(chunk_rows)).cast("bigint")
-    )
+    net = ledger.running_total(steps, "v", chunk_rows)
     highs = net.groupBy(*DESK_KEY, "_chunk").agg(F.max("total").alias("high"))
     earlier = Window.partitionBy(*DESK_KEY).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     prior = highs.select(*DESK_KEY, "_chunk", F.max("high").over(earlier).alias("prior_high"))

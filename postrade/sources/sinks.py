@@ -94,7 +94,7 @@ def begin_publish(
     clash = sorted(published_dates(spark, root, tables) & set(dates))
     if clash and not overwrite:
         raise FileExistsError(
-            f"{root} already holds {', '.join(d.isoformat() for d in clash)} (use overwrite=True)"
+            f"dates published before stay as they are unless overwrite is set: {', '.join(d.isoformat() for d in clash)} in {root}"
         )
     manifest_fields = schemas.without(schemas.MANIFEST, "trade_date")
     _empty_existing(spark, [partition_path(root, MANIFEST, d) for d in clash], manifest_fields, "json")

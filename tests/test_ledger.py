@@ -158,6 +158,18 @@ def test_history_last_rows_equal_positions_and_running_cash_ends_at_desk_cash(sp
     assert {(r["trade_date"], r["desk_id"]): r["cash"] for r in running} == cash
 
 
+def test_running_totals_are_cut_by_trades_wherever_their_seqs_lie(spark):
+    r = random.Random(4)
+    # 200 trades a million seqs apart, then 100 next to each other.
+    seqs = [i * 1_000_000 for i in range(200)] + [10**9 + i for i in range(100)]
+    values = [r.randint(-50, 50) / 4 for _ in seqs]
+    rows = spark.createDataFrame([(DAY, s, "D", v) for s, v in zip(seqs, values)], "trade_date date, seq long, desk_id string, v double")
+    found = ledger.running_total(rows, "v", chunk_rows=40).orderBy("seq").collect()
+    assert [x.total for x in found] == [sum(values[: i + 1]) for i in range(len(values))]
+    sizes = Counter(x["_chunk"] for x in found).values()
+    assert 5 <= len(sizes) <= 9 and max(sizes) <= 80
+
+
 def test_pnl_identity_holds_without_exact_short_closes(spark, data_dir):
     from postrade.plans import queries as q
 
