@@ -156,3 +156,34 @@ def test_state_goes_when_its_day_is_over_and_late_trades_still_count(spark, data
     assert open_days[0] == {days[0]} and days[0] not in open_days[2] and open_days[3] <= set(days[3:])
     want = ledger.daily_positions(trades.where(F.col("trade_date").isin(*days)))
     _same(spark.read.parquet(f"{out_dir}/positions").select(*want.columns), want)
+
+
+def test_positions_are_booked_many_at_a_time(spark, out_dir, monkeypatch):
+    """2,000 positions of one day take no more calls into Python than the day has parts."""
+    calls = spark.sparkContext.accumulator(0)
+    book = jobs._book_trades
+
+    def counted(*args):
+        calls.add(1)
+        yield from book(*args)
+
+    monkeypatch.setattr(jobs, "_book_trades", counted)
+    ids = spark.range(0, 4000, 1, 2)
+    values = {
+        "trade_id": F.col("id").cast("string"),
+        "trade_date": F.lit("2026-03-02").cast("date"),
+        "seq": F.col("id"),
+        "desk_id": F.when(F.col("id") % 2 == 0, "EU_CASH"),
+        "symbol": F.concat(F.lit("S"), (F.col("id") % 2000).cast("string")),
+        "side": F.when(F.col("id") < 2000, "BUY").otherwise("SELL"),
+        "qty_exec": F.lit(3),
+        "px_exec": F.col("id") / 7,
+        "fee": F.lit(1.0),
+    }
+    trades = ids.select(*[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schemas.EXECUTIONS])
+    trades.write.parquet(f"{out_dir}/executions")
+    stream = jobs.read_stream(spark, f"{out_dir}/executions", schemas.EXECUTIONS)
+    got = jobs.run_stream_positions(spark, stream, f"{out_dir}/positions", f"{out_dir}/ck")
+    want = ledger.daily_positions(trades)
+    _same(got.select(*want.columns), want)
+    assert 0 < calls.value <= jobs.POSITION_PARTS and got.count() == 2000
