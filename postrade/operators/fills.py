@@ -234,25 +234,38 @@ def replay_orders(orders: DataFrame, bars: DataFrame, max_broadcast_rows: int =
     mid reaches the limit. Returns each order's ``status`` (NO_PRICE, BAD_TYPE, BAD_SIDE,
     FILLED or EXPIRED) and, where it filled, its price, fee and time.
 
-    A symbol-day's bars travel as one array of about 390 prices, so each order meets one
-    row, not every bar.
+    A symbol-day's bars travel as one row, in quarters of an hour with their lowest and
+    highest mid. An order passes over the quarters that can't fill it and looks at the bars
+    of the first two that may: only the one it was created in can turn out too early.
     """
-    paths = bars.groupBy(*PRICE_KEY).agg(F.sort_array(F.collect_list(F.struct("ts", "mid"))).alias("path"))
-    priced = normalize_orders(orders).join(sized_lookup(paths, max_broadcast_rows), PRICE_KEY, "left")
-    minute = F.date_trunc("minute", F.col("ts_created")).cast("timestamp_ntz")
-    unseen = F.when(F.col("ts_created").isNull(), 0).otherwise(F.size(F.filter("path", lambda b: b["ts"] < F.col("minute"))))
+    quarter = F.window("ts", "15 minutes")["start"]
+    quarters = bars.groupBy(*PRICE_KEY, quarter.alias("start")).agg(
+        F.max("ts").alias("last"), F.min("mid").alias("low"), F.max("mid").alias("high"), F.sort_array(F.collect_list(F.struct("ts", "mid"))).alias("bars")
+    )
+    paths = quarters.groupBy(*PRICE_KEY).agg(F.sort_array(F.collect_list(F.struct("start", "last", "low", "high", "bars"))).alias("path"))
     limit = F.col("limit_px")
+    at_market = (F.col("order_type") == "MKT") | ((F.col("order_type") == "LMT") & limit.isNull())
+    # Without a time an order sees every bar.
+    minute = F.coalesce(F.date_trunc("minute", "ts_created").cast("timestamp_ntz"), F.lit("0001-01-01").cast("timestamp_ntz"))
+    # What the mids are compared with is worked out once for an order, not for every bar.
+    asked = normalize_orders(orders).withColumns(
+        {
+            "at_market": at_market,
+            "minute": minute,
+            "buy_at": F.when(~at_market & (F.col("side") == "BUY") & ~F.isnan(limit), limit),
+            "sell_at": F.when(~at_market & ~F.col("side").eqNullSafe("BUY") & ~F.isnan(limit), limit),
+        }
+    )
+    priced = asked.join(sized_lookup(paths, max_broadcast_rows), PRICE_KEY, "left")
 
-    def reached(bar: Column) -> Column:
-        at_limit = F.when(F.col("side") == "BUY", bar["mid"] <= limit).otherwise(bar["mid"] >= limit)
-        return F.when(F.col("at_market"), True).otherwise(~F.isnan(limit) & at_limit)
+    def reached(last: Column, low: Column, high: Column) -> Column:
+        return (last >= F.col("minute")) & (F.col("at_market") | (low <= F.col("buy_at")) | (high >= F.col("sell_at")))
 
-    seen = priced.withColumn("minute", minute).withColumns(
-        {"seen": F.slice("path", unseen + 1, F.size("path")), "at_market": (F.col("order_type") == "MKT") | ((F.col("order_type") == "LMT") & limit.isNull())}
-    )
-    bar = seen.withColumn("bar", F.get(F.filter("seen", reached), F.lit(0)))
+    may_fill = F.slice(F.filter("path", lambda q: reached(q["last"], q["low"], q["high"])), 1, 2)
+    fills = F.filter(F.flatten(F.transform(may_fill, lambda q: q["bars"])), lambda b: reached(b["ts"], b["mid"], b["mid"]))
+    bar = priced.select(*ORDER_COLUMNS, "at_market", F.col("path").isNotNull().alias("has_bars"), F.get(fills, F.lit(0)).alias("bar"))
     status = (
-        F.when(F.col("path").isNull(), "NO_PRICE")
+        F.when(~F.col("has_bars"), "NO_PRICE")
         .when(~F.col("at_market") & (F.col("order_type") != "LMT"), "BAD_TYPE")
         .when(~F.col("at_market") & ~F.col("side").isin("BUY", "SELL"), "BAD_SIDE")
         .when(F.col("bar").isNull(), "EXPIRED")

@@ -1,6 +1,7 @@
 """Fill rules on small orders built here, including odd rows."""
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -102,3 +103,30 @@ def test_fills_do_not_depend_on_partitioning(spark, data_dir):
     a = fills.fill_orders(orders, prices).collect()
     b = fills.fill_orders(orders.repartition(13, F.rand(3)), prices.repartition(5)).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_replay_looks_at_few_bars(spark):
+    """Limits around the price of a zigzag day fill as a plain search says, and a day of 390
+    bars takes little longer than a day with one."""
+    day, opening = dt.date(2026, 3, 2), dt.datetime(2026, 3, 2, 9, 30)
+    mids = [100 + (i * 37 % 101) / 10 - i / 60 for i in range(390)]
+    bars = spark.createDataFrame([(day, "A", opening + dt.timedelta(minutes=i), m) for i, m in enumerate(mids)], "trade_date date, symbol string, ts timestamp_ntz, mid double")
+    made = {
+        "order_id": F.lit("o"), "trade_date": F.lit(day), "seq": F.col("id"), "symbol": F.lit("A"), "qty": F.lit(1), "order_type": F.lit("LMT"),
+        "side": F.when(F.col("id") % 2 == 0, "BUY").otherwise("SELL"), "limit_px": 92 + F.col("id") * 7 % 200 / 10,
+        "ts_created": F.lit(opening).cast("timestamp_ntz") + F.make_dt_interval(mins=(F.col("id") * 13 % 390).cast("int"), secs=F.lit(5)),
+    }
+    orders = spark.range(100_000).select(*[made.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schemas.ORDER_FLOW])
+    for r in fills.replay_orders(orders.where("seq < 800"), bars).collect():
+        limit, seen = 92 + r.seq * 7 % 200 / 10, range(r.seq * 13 % 390, 390)
+        hit = next((i for i in seen if (mids[i] <= limit if r.seq % 2 == 0 else mids[i] >= limit)), None)
+        assert (r.status, r.px_exec) == (("EXPIRED", None) if hit is None else ("FILLED", mids[hit]))
+
+    def seconds(path):
+        replayed = fills.replay_orders(orders, path)
+        started = time.perf_counter()
+        replayed.write.format("noop").mode("overwrite").save()
+        return time.perf_counter() - started
+
+    whole, one = (min(seconds(path) for _ in range(3)) for path in (bars, bars.where("minute(ts) = 59 AND hour(ts) = 15")))
+    assert whole < 1 + 6 * one
