@@ -50,7 +50,7 @@ def import_day_folders(
     found: dict[tuple[str, str], int] = {}
     for table in sinks.TABLE_ORDER:
         found |= {(name, table): 0 for name in names if fs.exists(spark, f"{folders}/{name}/{sinks.DAY_FILES[table]}")}
-        counts = published.read_folders(spark, folders, table, names).groupBy("trade_date").count()
+        counts = published.read_folders(spark, folders, table, names, numbered=False).groupBy("trade_date").count()
         found |= {(r["trade_date"].isoformat(), table): r["count"] for r in counts.collect()}
     accepted = {name for name in names if all(found.get((name, t)) is not None and found[name, t] == promised.get((name, t)) for t in sinks.TABLE_ORDER)}
 
@@ -59,8 +59,8 @@ def import_day_folders(
     if dates:
         for table in sinks.TABLE_ORDER:
             rows = published.read_folders(spark, folders, table, sorted(accepted))
-            order = [c for c in ("seq", "desk_id", "symbol") if c in rows.columns]
-            sinks.write_table(spark, rows, root, table, dates, cluster_by=order)
+            # A file holds one date, so its rows go straight into that date's partition.
+            sinks.write_table(spark, rows, root, table, dates)
         sinks.finish_publish(spark, root, dates, None, engine_version)
     for name in names:
         if name not in accepted:

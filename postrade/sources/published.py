@@ -93,8 +93,12 @@ def _read_day_folders(spark: SparkSession, root: str, table: str, first: dt.date
     return read_folders(spark, root, table, days)
 
 
-def read_folders(spark: SparkSession, root: str, table: str, names: list[str]) -> DataFrame:
-    """Rows of ``table`` in the given day folders, those without its file left out."""
+def read_folders(spark: SparkSession, root: str, table: str, names: list[str], numbered: bool = True) -> DataFrame:
+    """Rows of ``table`` in the given day folders, those without its file left out.
+
+    Orders and trades without a seq take their line number, unless ``numbered`` is false.
+    Only files with such rows are numbered, since that takes a shuffle of all their rows.
+    """
     schema = schemas.DAY_TABLES[table]
     days = [name for name in names if fs.exists(spark, f"{root}/{name}/{DAY_FILES[table]}")]
     if not days:
@@ -105,9 +109,14 @@ def read_folders(spark: SparkSession, root: str, table: str, names: list[str]) -
     )
     if DAY_FILES[table].endswith(".jsonl"):
         raw = spark.read.schema(schemas.without(schema, "trade_date")).json(paths)
-        raw = raw.withColumn("_folder_date", folder_date)
-        raw = line_numbers(raw, F.col("_metadata.file_path"), "_line")
-        out = raw.withColumn("seq", F.coalesce(F.col("seq"), F.col("_line")))
+        out = raw.withColumn("_folder_date", folder_date)
+        file = F.col("_metadata.file_path")
+        # The driver sees one name for each file without seqs.
+        bare = [r.file for r in raw.where("seq IS NULL").select(file.alias("file")).distinct().collect()] if numbered else []
+        if bare:
+            lines = line_numbers(out.where(file.isin(bare)), file, "_line")
+            lines = lines.withColumn("seq", F.coalesce("seq", "_line")).drop("_line")
+            out = out.where(~file.isin(bare)).unionByName(lines)
     else:
         out = _read_csv_by_name(spark, paths, schema).withColumn("_folder_date", folder_date)
     out = out.withColumn("trade_date", F.col("_folder_date"))

@@ -62,3 +62,16 @@ def test_only_sound_day_folders_are_published(spark, day_folders, out_dir):
     assert [(p.desk_id, p.symbol, p.shares, p.cost_basis) for p in position] == [("D", "A", 3, None)]
     assert sorted(os.listdir(f"{day_folders}/rejected")) == ["2026-03-03", "2026-03-04"]
     assert sorted(os.listdir(day_folders)) == ["2026-03-02", "rejected"]
+
+
+def test_only_files_without_seqs_are_numbered(spark, out_dir, capsys):
+    lines = {"2026-03-02": [{"seq": 7}, {"seq": 5}], "2026-03-03": [{"order_id": "first"}, {"order_id": "second"}]}
+    for day, rows in lines.items():
+        os.makedirs(f"{out_dir}/{day}")
+        with open(f"{out_dir}/{day}/orders.jsonl", "w") as f:
+            f.writelines(json.dumps(row) + "\n" for row in rows)
+    found = published.read_folders(spark, out_dir, "orders", list(lines)).orderBy("trade_date", "seq").collect()
+    assert [(r.seq, r.order_id) for r in found] == [(5, None), (7, None), (1, "first"), (2, "second")]
+    capsys.readouterr()
+    published.read_folders(spark, out_dir, "orders", ["2026-03-02"]).explain()
+    assert "Exchange" not in capsys.readouterr().out
