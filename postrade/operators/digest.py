@@ -4,11 +4,14 @@ Each row is written in one canonical text form: JSON of its columns in name orde
 nulls written out, times to the microsecond, -0.0 read as 0.0. A table-date's digest combines the row count
 with two sums of 60-bit slices of the rows' SHA-256, so row order, files and
 partitioning never matter while different multisets collide with negligible
-chance. ``compare_runs`` compares the canonical rows themselves, exactly.
+chance. ``compare_runs`` counts each distinct row in both runs, rows being told apart by
+their whole SHA-256.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,36 +73,27 @@ def table_digest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compare_runs(spark: SparkSession, root_a: str, root_b: str) -> DataFrame:
-    """Per date and table: row counts in each run and whether the multisets are equal."""
-
-    def tagged(root: str, side: str) -> DataFrame | None:
-        frames = []
-        for table, df in _published(spark, root):
-            frames.append(
-                df.select(
-                    "trade_date",
-                    F.lit(table).alias("table_name"),
-                    canonical_row(df).alias("row"),
-                    F.lit(1 if side == "a" else 0).alias("in_a"),
-                    F.lit(1 if side == "b" else 0).alias("in_b"),
-                )
-            )
-        if not frames:
-            return None
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+    """Per date and table: row counts in each run and whether the multisets are equal.
 
-    sides = [t for t in (tagged(root_a, "a"), tagged(root_b, "b")) if t is not None]
+    A row crosses the network as its 32-byte SHA-256, not as text.
+    """
+    report = "trade_date date, table_name string, rows_a bigint, rows_b bigint, same boolean"
+    sides = [
+        df.select(
+            "trade_date",
+            F.lit(TABLE_ORDER.index(table)).cast("byte").alias("table"),
+            F.unhex(F.sha2(canonical_row(df), 256)).alias("row"),
+            F.lit(in_a).alias("in_a"),
+        )
+        for root, in_a in ((root_a, True), (root_b, False))
+        for table, df in _published(spark, root)
+    ]
     if not sides:
-        return spark.createDataFrame([], "trade_date date, table_name string, rows_a bigint, rows_b bigint, same boolean")
-    rows = sides[0] if len(sides) == 1 else sides[0].unionByName(sides[1])
-    per_row = rows.groupBy("trade_date", "table_name", "row").agg(
-        F.sum("in_a").alias("na"), F.sum("in_b").alias("nb")
-    )
-    return per_row.groupBy("trade_date", "table_name").agg(
-        F.sum("na").cast("bigint").alias("rows_a"),
-        F.sum("nb").cast("bigint").alias("rows_b"),
-        (F.count(F.when(F.col("na") != F.col("nb"), F.lit(1))) == 0).alias("same"),
+        return spark.createDataFrame([], report)
+    per_row = reduce(DataFrame.unionByName, sides).groupBy("trade_date", "table", "row").agg(
+        F.count_if("in_a").alias("na"), F.count_if(~F.col("in_a")).alias("nb")
     )
+    name = F.element_at(F.array(*map(F.lit, TABLE_ORDER)), F.col("table") + 1)
+    return per_row.groupBy("trade_date", "table").agg(
+        F.sum("na").alias("rows_a"), F.sum("nb").alias("rows_b"), (F.count_if(F.col("na") != F.col("nb")) == 0).alias("same")
+    ).select("trade_date", name.alias("table_name"), "rows_a", "rows_b", "same")

@@ -217,3 +217,17 @@ def test_trade_date_text_ends_with_the_day():
     for text in ("2026-3-5\n", " 2026-3-5", "2026-3-5 "):
         with pytest.raises(ValueError):
             settle.parse_trade_date(text)
+
+
+def test_rows_are_compared_by_their_digest(spark, out_dir, capsys):
+    for run, copies in (("a", 2), ("b", 3)):
+        tables = _day_tables(spark, [D1])
+        tables["orders"] = tables["orders"].crossJoin(spark.range(copies)).drop("id")
+        sinks.publish_days(spark, tables, f"{out_dir}/{run}")
+    compared = digest.compare_runs(spark, f"{out_dir}/a", f"{out_dir}/b")
+    assert {r.table_name: (r.rows_a, r.rows_b, r.same) for r in compared.collect()} == {
+        "orders": (2, 3, False), "trades": (1, 1, True), "positions": (1, 1, True), "pnl": (1, 1, True)
+    }
+    capsys.readouterr()
+    compared.explain()
+    assert "sha2(" in capsys.readouterr().out
