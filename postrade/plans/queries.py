@@ -72,14 +72,22 @@ def _stored(frame: DataFrame, label: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def _settle_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Orders, trades, positions and P&L as a settlement run builds them."""
-    orders = src.orders_once(spark, root)
+def _settle_tables(spark: SparkSession, root: str, copies: bool = False) -> dict[str, DataFrame]:
+    """Orders, trades, positions and P&L as a settlement run builds them.
+
+    With ``copies``, orders and trades keep the rows that were sent again, for a writer that
+    drops them itself: then neither crosses the network before it is written.
+    """
+    orders = src.order_flow(spark, root) if copies else src.orders_once(spark, root)
     prices = _prices(spark, root)
     # Several tables and the list of dates are worked out from these, so they are stored.
-    trades = _stored(fills.fill_orders(orders, prices, seed=SEED), "trades")
+    trades = fills.fill_orders(orders, prices, seed=SEED)
+    if copies:
+        booked = trades.dropDuplicates(src.ORDER_KEY)
+    else:
+        booked = trades = _stored(trades, "trades")
     positions = _stored(ledger.daily_positions(trades), "positions")
-    pnl = settle.settled_pnl(trades, positions, prices, settle.desk_spine(orders))
+    pnl = _stored(settle.settled_pnl(booked, positions, prices, settle.desk_spine(orders)), "pnl")
     return {
         "orders": orders.select(*schemas.ORDERS.fieldNames()),
         "trades": trades,
@@ -496,7 +504,7 @@ def write_csv(spark, root):
 
 def export_day_folders(spark, root):
     out = fresh_folder(spark, "export_day_folders")
-    return sinks.export_day_folders(spark, _settle_tables(spark, root), out, seed=SEED)
+    return sinks.export_day_folders(spark, _settle_tables(spark, root, copies=True), out, seed=SEED, copies=True)
 
 
 def table_digest(spark, root):

@@ -219,6 +219,18 @@ def test_trade_date_text_ends_with_the_day():
             settle.parse_trade_date(text)
 
 
+def test_export_writes_resent_rows_once(spark, out_dir):
+    tables = _day_tables(spark, [D1, D2, D2])
+    for t in ("orders", "trades"):
+        tables[t] = tables[t].unionByName(tables[t])
+    tables |= {t: tables[t].distinct() for t in ("positions", "pnl")}
+    found = sinks.export_day_folders(spark, tables, out_dir, copies=True).collect()
+    assert {(r.trade_date, r.file_name): r.rows for r in found if r.file_name.endswith("jsonl")} == {
+        (d, f): n for d, n in ((D1, 1), (D2, 2)) for f in ("orders.jsonl", "trades.jsonl")
+    }
+    assert [r.seq for r in published.read_days(spark, out_dir, "orders", D1, D2).orderBy("seq").collect()] == [0, 1, 2]
+
+
 def test_rows_are_compared_by_their_digest(spark, out_dir, capsys):
     for run, copies in (("a", 2), ("b", 3)):
         tables = _day_tables(spark, [D1])
