@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postrade.llm.encoders import TokenizerFile
+from postrade.llm.encoders import ENCODED_BYTES, TokenizerFile
 from postrade.llm.stages import stored
 from postrade.llm.words import slices
 
@@ -62,7 +62,7 @@ def count_tokens(
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tokenizer.encoder()
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, max_bytes=ENCODED_BYTES):
             counts = encoder.counts(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column("digest"), pa.array(counts, pa.int64())], ["digest", "n_tokens"])
 

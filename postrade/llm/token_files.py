@@ -27,7 +27,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postrade.llm.encoders import TokenizerFile
+from postrade.llm.encoders import ENCODED_BYTES, TokenizerFile
 from postrade.llm.stages import stored
 from postrade.llm.words import slices
 
@@ -140,7 +140,7 @@ def write_token_files(docs: DataFrame, tokenizer: TokenizerFile, folder: str, en
         encoder, end = tokenizer.encoder(), b"" if end_id is None else struct.pack("<I", end_id)
         store, root = fs.FileSystem.from_uri(folder)
         writer, path, ids, n_docs, n_tokens = None, f"{uuid.uuid4().hex}.tokens", [], 0, 0
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=ENCODED_BYTES):
             if writer is None:
                 store.create_dir(root, recursive=True)
                 writer = FileWriter(store.open_output_stream(f"{root}/{path}"))

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from postrade.llm import encoders
 from postrade.llm.encoders import TokenizerFile
 from postrade.llm.token_counts import count_tokens
 from postrade.llm.token_files import FileReader, read_token_files, write_token_files
@@ -32,6 +33,38 @@ def test_ids_equal_the_plain_encoding(name, odd_texts):
     assert [np.frombuffer(i, "<u4").tolist() for i in found] == plain_ids(name, texts)
 
 
+def test_split_pieces_have_the_ids_of_whole_texts():
+    # Random text made up for the test, of what normalising and splitting treat specially.
+    parts = [*("'" * 4 + "asStTmdDrevElL019.!<|>  \t\n"), "'LL", "'re", *"éÉ×÷ÿÞßœ漢Σςİ\u0301\x85\xa0\x00\x7f½Ж’", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    chosen = random.Random(5)
+    texts = ["".join(chosen.choices(parts[: chosen.choice([20, 34, len(parts)])], k=chosen.randrange(25))) for _ in range(20_000)]
+    found = TokenizerFile.read(path(FILES[0])).encoder().ids(texts)
+    assert [np.frombuffer(i, "<u4").tolist() for i in found] == plain_ids(FILES[0], texts)
+
+
+def test_new_words_are_encoded_together_and_only_once(monkeypatch):
+    encoder = encoders.Encoder(TokenizerFile.read(path(FILES[0])))
+    asked, encode = [], encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: asked.extend(texts) or encode(texts))
+    # Words made up for the test.
+    texts = [" ".join(f"{a}{b}{c}x" for b in "abcdefghij" for c in "klmnopqrst") for a in "uvwxyz"]
+    expected = plain_ids(FILES[0], texts)
+    assert [np.frombuffer(i, "<u4").tolist() for i in encoder.ids(texts)] == expected
+    assert 0 < len(asked) < 10
+    asked.clear()
+    assert [np.frombuffer(i, "<u4").tolist() for i in encoder.ids(texts)] == expected
+    assert asked == []
+
+
+def test_ids_stay_right_when_pieces_are_forgotten(monkeypatch):
+    monkeypatch.setattr(encoders, "KNOWN_BYTES", 2000)
+    encoder = encoders.Encoder(TokenizerFile.read(path(FILES[0])))
+    for i in range(30):
+        texts = [f"common words and word{chr(97 + i % 26)}{chr(97 + j)} 漢{i}" for j in range(20)]
+        assert [np.frombuffer(t, "<u4").tolist() for t in encoder.ids(texts)] == plain_ids(FILES[0], texts)
+        assert encoder._pieces.nbytes + encoder._ids.nbytes <= 2000
+
+
 def test_sentencepiece_counts():
     from sentencepiece import SentencePieceProcessor
 
